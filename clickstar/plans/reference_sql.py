@@ -1,0 +1,583 @@
+"""Reference SQL for the reports, written for DuckDB over the same tables.
+
+Each constant states independently, in plain SQL, what one report returns.
+The tables are visible as views named ``shop_events``, ``event_lines`` and
+``load_runs``. Times are taken in UTC via ``AT TIME ZONE 'UTC'``; money is
+summed as DECIMAL; half-up rounding uses integer arithmetic, like the
+library. The test suite runs each constant and compares it with the Spark
+result.
+"""
+
+from __future__ import annotations
+
+# Clean rows of the January 2024 export: copies once, required fields
+# present, price not NaN, UTC time inside January 2024.
+CLEAN_JANUARY_2024 = """
+WITH raw AS (
+  SELECT event_time, event_type, product_id, category_id, category_code, brand, price,
+         user_id, user_session
+  FROM shop_events WHERE source_file = '2024-Jan.csv'
+), dedup AS (SELECT DISTINCT * FROM raw),
+clean AS (
+  SELECT *, event_time AT TIME ZONE 'UTC' AS ts,
+         CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS d,
+         CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS h,
+         CAST(round(price * 100) AS BIGINT) AS cents,
+         string_split(category_code, '.')[1] AS category_level_1,
+         string_split(category_code, '.')[2] AS category_level_2,
+         string_split(category_code, '.')[3] AS category_level_3,
+         string_split(category_code, '.')[4] AS category_level_4
+  FROM dedup
+  WHERE event_time IS NOT NULL AND product_id IS NOT NULL AND category_id IS NOT NULL
+    AND category_code IS NOT NULL AND brand IS NOT NULL AND price IS NOT NULL
+    AND NOT isnan(price) AND user_id IS NOT NULL AND user_session IS NOT NULL
+    AND event_time AT TIME ZONE 'UTC' >= TIMESTAMP '2024-01-01'
+    AND event_time AT TIME ZONE 'UTC' < TIMESTAMP '2024-02-01'
+)
+"""
+
+# Clean rows of every export, each against the month its file name gives.
+CLEAN_ALL_MONTHS = """
+WITH raw AS (
+  SELECT *, CAST(substr(source_file, 1, 4) AS INTEGER) AS fy,
+         CAST(list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                            substr(source_file, 6, 3)) AS INTEGER) AS fm
+  FROM shop_events
+), dedup AS (SELECT DISTINCT * FROM raw),
+clean AS (
+  SELECT *, event_time AT TIME ZONE 'UTC' AS ts,
+         CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS d,
+         CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS h,
+         CAST(round(price * 100) AS BIGINT) AS cents
+  FROM dedup
+  WHERE event_time IS NOT NULL AND product_id IS NOT NULL AND category_id IS NOT NULL
+    AND category_code IS NOT NULL AND brand IS NOT NULL AND price IS NOT NULL
+    AND NOT isnan(price) AND user_id IS NOT NULL AND user_session IS NOT NULL
+    AND year(event_time AT TIME ZONE 'UTC') = fy AND month(event_time AT TIME ZONE 'UTC') = fm
+)
+"""
+
+
+def _pct(num: str, den: str) -> str:
+    """SQL for 100 * num / den rounded half up to 2 places (non-negative counts)."""
+    return (f"CASE WHEN ({den}) = 0 THEN NULL ELSE "
+            f"CAST((2 * 10000 * ({num}) + ({den})) // (2 * ({den})) AS DOUBLE) / 100 END")
+
+
+FACT_SUMMARY = CLEAN_JANUARY_2024 + f"""
+, f AS (
+  SELECT product_id,
+         CAST(count(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS "view",
+         CAST(count(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS cart,
+         CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchase,
+         CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0)
+              AS DOUBLE) AS total_revenue
+  FROM clean GROUP BY product_id
+)
+SELECT product_id, "view", cart, purchase, "view" + cart + purchase AS total_events,
+       {_pct('purchase', '"view" + cart')} AS purchase_conversion, total_revenue
+FROM f
+"""
+
+PRODUCT_FUNNEL = CLEAN_JANUARY_2024 + """
+SELECT product_id,
+       CAST(count(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS "view",
+       CAST(count(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS cart,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchase
+FROM clean GROUP BY product_id
+"""
+
+PRODUCT_CONVERSION = CLEAN_JANUARY_2024 + f"""
+, f AS (
+  SELECT product_id,
+         CAST(count(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS "view",
+         CAST(count(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS cart,
+         CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchase
+  FROM clean GROUP BY product_id
+)
+SELECT product_id, "view", cart, purchase, "view" + cart + purchase AS total_events,
+       {_pct('purchase', '"view" + cart')} AS purchase_conversion
+FROM f
+"""
+
+PRODUCT_REVENUE = CLEAN_JANUARY_2024 + """
+SELECT product_id, CAST(sum(CAST(price AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue
+FROM clean WHERE event_type = 'purchase' GROUP BY product_id
+"""
+
+PRODUCT_EVENT_COUNTS = CLEAN_JANUARY_2024 + """
+SELECT product_id, event_type, CAST(count(*) AS BIGINT) AS count FROM clean GROUP BY 1, 2
+"""
+
+DEDUP_EVENTS = """
+SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session
+FROM shop_events WHERE source_file = '2024-Jan.csv'
+"""
+
+DROP_INCOMPLETE_EVENTS = """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM shop_events
+WHERE source_file = '2024-Jan.csv' AND event_time IS NOT NULL AND product_id IS NOT NULL
+  AND category_id IS NOT NULL AND category_code IS NOT NULL AND brand IS NOT NULL
+  AND price IS NOT NULL AND NOT isnan(price) AND user_id IS NOT NULL AND user_session IS NOT NULL
+"""
+
+FILTER_EVENT_MONTH = """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM shop_events
+WHERE source_file = '2024-Jan.csv' AND month(event_time AT TIME ZONE 'UTC') = 1
+"""
+
+SPLIT_CATEGORY_LEVELS = """
+SELECT event_time, event_type, product_id, category_id, brand, price, user_id, user_session,
+       string_split(category_code, '.')[1] AS category_level_1,
+       string_split(category_code, '.')[2] AS category_level_2,
+       string_split(category_code, '.')[3] AS category_level_3,
+       string_split(category_code, '.')[4] AS category_level_4
+FROM shop_events WHERE source_file = '2024-Jan.csv'
+"""
+
+CLEAN_EVENTS = CLEAN_ALL_MONTHS + """
+SELECT event_time, event_type, product_id, category_id, brand, price, user_id, user_session,
+       string_split(category_code, '.')[1] AS category_level_1,
+       string_split(category_code, '.')[2] AS category_level_2,
+       string_split(category_code, '.')[3] AS category_level_3,
+       string_split(category_code, '.')[4] AS category_level_4,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day
+FROM clean
+"""
+
+PURCHASE_EVENTS = CLEAN_JANUARY_2024 + """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM clean WHERE event_type = 'purchase'
+"""
+
+DIM_DATE = CLEAN_JANUARY_2024 + """
+SELECT DISTINCT d AS date_id, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+       dayname(d) AS day_name
+FROM clean
+"""
+
+DIM_TIME = CLEAN_JANUARY_2024 + """
+SELECT DISTINCT h AS hour, lpad(CAST(h AS VARCHAR), 2, '0') || ':00' AS hour_label,
+       h BETWEEN 6 AND 11 AS is_morning, h BETWEEN 12 AND 17 AS is_afternoon,
+       h BETWEEN 18 AND 21 AS is_evening, (h >= 22 OR h <= 5) AS is_night,
+       CASE WHEN h BETWEEN 6 AND 11 THEN 'Morning' WHEN h BETWEEN 12 AND 17 THEN 'Afternoon'
+            WHEN h BETWEEN 18 AND 21 THEN 'Evening' ELSE 'Night' END AS hour_group
+FROM clean
+"""
+
+DIM_CATEGORY = CLEAN_JANUARY_2024 + """
+SELECT DISTINCT category_id, category_level_1, category_level_2, category_level_3, category_level_4
+FROM clean
+"""
+
+PRODUCT_AVG_PRICE = CLEAN_JANUARY_2024 + """
+, p AS (SELECT DISTINCT product_id, category_id, brand, cents FROM clean),
+g AS (SELECT product_id, category_id, brand, sum(cents) AS s, count(*) AS n FROM p GROUP BY 1, 2, 3)
+SELECT product_id, category_id, brand,
+       CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100 AS price
+FROM g
+"""
+
+DIM_PRODUCT = CLEAN_JANUARY_2024 + """
+, p AS (SELECT DISTINCT product_id, category_id, brand, cents FROM clean),
+g AS (SELECT product_id, category_id, brand, sum(cents) AS s, count(*) AS n FROM p GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id, category_id ORDER BY brand) AS rn FROM g)
+SELECT product_id, category_id, brand,
+       CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100 AS price
+FROM r WHERE rn = 1
+"""
+
+LOOKUP_PRODUCT = "SELECT * FROM (" + DIM_PRODUCT + ") WHERE product_id = '1000013'"
+
+PRODUCT_PRICE_LIST = CLEAN_JANUARY_2024 + """
+SELECT DISTINCT product_id, brand, category_id, price AS price_current FROM clean
+"""
+
+FACT_EVENTS_NO_ID = CLEAN_JANUARY_2024 + """
+SELECT d AS date_id, h AS hour, user_id, user_session, product_id,
+       CAST(CASE event_type WHEN 'view' THEN 1 WHEN 'cart' THEN 2 WHEN 'purchase' THEN 3 END AS INTEGER)
+         AS event_type_id,
+       CASE WHEN event_type = 'purchase' THEN price ELSE 0.0 END AS revenue,
+       CAST(1 AS INTEGER) AS quantity
+FROM clean
+"""
+
+DAILY_REVENUE = CLEAN_JANUARY_2024 + """
+SELECT d AS date_id,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS total_revenue
+FROM clean GROUP BY d
+"""
+
+HOURLY_REVENUE = CLEAN_JANUARY_2024 + """
+SELECT h AS hour,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS total_revenue
+FROM clean GROUP BY h
+"""
+
+DAILY_EVENT_COUNTS = CLEAN_JANUARY_2024 + """
+SELECT d AS date_id, CAST(count(*) AS BIGINT) AS count FROM clean GROUP BY d
+"""
+
+DAILY_REVENUE_FEATURES = CLEAN_JANUARY_2024 + """
+SELECT d AS date_id,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS total_revenue,
+       CAST(day(d) AS INTEGER) AS day_index, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+       CAST(CASE WHEN dayofweek(d) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
+FROM clean GROUP BY d
+"""
+
+CATEGORY_EVENT_COUNTS = CLEAN_JANUARY_2024 + """
+SELECT category_id, event_type, CAST(count(*) AS BIGINT) AS counts FROM clean GROUP BY 1, 2
+"""
+
+CATEGORY_VIEW_CART = CLEAN_JANUARY_2024 + """
+SELECT category_id,
+       CAST(nullif(count(*) FILTER (WHERE event_type = 'view'), 0) AS BIGINT) AS "view",
+       CAST(nullif(count(*) FILTER (WHERE event_type = 'cart'), 0) AS BIGINT) AS cart
+FROM clean GROUP BY category_id
+"""
+
+BRAND_EVENT_COUNTS = CLEAN_JANUARY_2024 + """
+SELECT brand, CAST(count(*) AS BIGINT) AS count FROM clean GROUP BY brand
+"""
+
+TOP_BRANDS = CLEAN_JANUARY_2024 + """
+, b AS (SELECT brand, count(*) AS n FROM clean GROUP BY brand)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, brand) AS INTEGER) AS rank, brand, CAST(n AS BIGINT) AS count
+FROM b ORDER BY n DESC, brand LIMIT 20
+"""
+
+CATEGORIES_PER_PRODUCT = CLEAN_JANUARY_2024 + """
+SELECT product_id, CAST(count(DISTINCT category_id) AS BIGINT) AS count FROM clean GROUP BY product_id
+"""
+
+BRAND_ROWS_PER_PRODUCT = CLEAN_JANUARY_2024 + """
+SELECT product_id, CAST(count(DISTINCT category_id) AS BIGINT) AS brand_count FROM clean GROUP BY product_id
+"""
+
+TOP_PRODUCTS_BY_EVENTS = CLEAN_JANUARY_2024 + """
+, p AS (SELECT product_id, count(*) FILTER (WHERE event_type IN ('view', 'cart', 'purchase')) AS n
+        FROM clean GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, product_id) AS INTEGER) AS rank, product_id,
+       CAST(n AS BIGINT) AS total_events
+FROM p ORDER BY n DESC, product_id LIMIT 20
+"""
+
+TOP_KEY_CONFLICTS = CLEAN_JANUARY_2024 + """
+, p AS (SELECT product_id, count(DISTINCT category_id) AS n FROM clean GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, product_id) AS INTEGER) AS rank, product_id,
+       CAST(n AS BIGINT) AS n_categories
+FROM p ORDER BY n DESC, product_id LIMIT 20
+"""
+
+CATEGORY_REVENUE_ROLLUP = CLEAN_JANUARY_2024 + """
+SELECT CAST(4 - (grouping(category_level_1) + grouping(category_level_2) + grouping(category_level_3)
+                 + grouping(category_level_4)) AS INTEGER) AS depth,
+       category_level_1, category_level_2, category_level_3, category_level_4,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS revenue
+FROM clean
+GROUP BY ROLLUP (category_level_1, category_level_2, category_level_3, category_level_4)
+"""
+
+BRAND_REVENUE_SHARE = CLEAN_JANUARY_2024 + """
+, b AS (SELECT brand, sum(cents) AS c FROM clean WHERE event_type = 'purchase' GROUP BY brand),
+t AS (SELECT sum(c) AS total FROM b)
+SELECT brand, CAST(c AS DOUBLE) / 100 AS revenue,
+       CASE WHEN total = 0 THEN NULL
+            ELSE CAST(sign(c) * sign(total) * ((2 * 10000 * abs(c) + abs(total)) // (2 * abs(total))) AS DOUBLE) / 100
+       END AS share_pct,
+       CAST(row_number() OVER (ORDER BY c DESC, brand) AS INTEGER) AS rank
+FROM b, t
+"""
+
+TOP_PRODUCTS_PER_CATEGORY = CLEAN_JANUARY_2024 + """
+, s AS (SELECT category_level_1, product_id, count(*) AS purchases, sum(cents) AS c
+        FROM clean WHERE event_type = 'purchase' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY category_level_1 ORDER BY purchases DESC, c DESC, product_id) AS rk
+      FROM s)
+SELECT category_level_1, CAST(rk AS INTEGER) AS rank, product_id, CAST(purchases AS BIGINT) AS purchases,
+       CAST(c AS DOUBLE) / 100 AS revenue
+FROM r WHERE rk <= 5
+"""
+
+CONVERSION_BY_PRICE_BAND = CLEAN_JANUARY_2024 + f"""
+, b AS (
+  SELECT CASE WHEN price <= 0 THEN 'non_positive' WHEN price < 10 THEN '0-10' WHEN price < 50 THEN '10-50'
+              WHEN price < 100 THEN '50-100' WHEN price < 500 THEN '100-500' ELSE '500+' END AS band,
+         event_type, price FROM clean
+), g AS (
+  SELECT band, count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(*) FILTER (WHERE event_type = 'cart') AS carts,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+           AS revenue
+  FROM b GROUP BY band
+)
+SELECT band, CAST(views AS BIGINT) AS views, CAST(carts AS BIGINT) AS carts,
+       CAST(purchases AS BIGINT) AS purchases, revenue,
+       {_pct('purchases', 'views')} AS purchase_per_view_pct
+FROM g
+"""
+
+SEGMENT_FUNNEL_INPUT = CLEAN_JANUARY_2024 + """
+, pavg AS (
+  SELECT product_id, category_id, brand, sum(cents) AS s, count(*) AS n
+  FROM (SELECT DISTINCT product_id, category_id, brand, cents FROM clean) GROUP BY 1, 2, 3
+), dimp AS (
+  SELECT product_id, category_id, brand FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, category_id ORDER BY brand) AS rn FROM pavg)
+  WHERE rn = 1
+), p1 AS (
+  SELECT product_id, category_id, brand FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY category_id) AS rn FROM dimp) WHERE rn = 1
+), cat AS (
+  SELECT category_id, category_level_1 FROM (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY category_level_1 NULLS FIRST,
+             category_level_2 NULLS FIRST, category_level_3 NULLS FIRST, category_level_4 NULLS FIRST) AS rn
+    FROM (SELECT DISTINCT category_id, category_level_1, category_level_2, category_level_3, category_level_4
+          FROM clean)) WHERE rn = 1
+), wide AS (
+  SELECT c.d AS date_id, c.h AS hour, p1.brand, cat.category_level_1,
+         CASE c.event_type WHEN 'view' THEN 1 WHEN 'cart' THEN 2 WHEN 'purchase' THEN 3 END AS t,
+         c.cents
+  FROM clean c LEFT JOIN p1 ON c.product_id = p1.product_id LEFT JOIN cat ON p1.category_id = cat.category_id
+)
+"""
+
+SEGMENT_FUNNEL = SEGMENT_FUNNEL_INPUT + """
+SELECT date_id, hour, brand, category_level_1,
+       CAST(count(*) FILTER (WHERE t = 1) AS BIGINT) AS view_count,
+       CAST(count(*) FILTER (WHERE t = 2) AS BIGINT) AS cart_count,
+       CAST(count(*) FILTER (WHERE t = 3) AS BIGINT) AS purchase_count,
+       CAST(sum(cents) FILTER (WHERE t = 3) AS DOUBLE) / 100 AS revenue
+FROM wide GROUP BY 1, 2, 3, 4
+"""
+
+SEGMENT_CONVERSION = SEGMENT_FUNNEL_INPUT + f"""
+, s AS (
+  SELECT date_id, hour, brand, category_level_1,
+         count(*) FILTER (WHERE t = 1) AS view_count, count(*) FILTER (WHERE t = 2) AS cart_count,
+         count(*) FILTER (WHERE t = 3) AS purchase_count,
+         CAST(sum(cents) FILTER (WHERE t = 3) AS DOUBLE) / 100 AS revenue
+  FROM wide GROUP BY 1, 2, 3, 4
+)
+SELECT date_id, hour, brand, category_level_1, CAST(view_count AS BIGINT) AS view_count,
+       CAST(cart_count AS BIGINT) AS cart_count, CAST(purchase_count AS BIGINT) AS purchase_count, revenue,
+       {_pct('purchase_count', 'view_count')} AS conversion_rate_view_to_purchase,
+       {_pct('purchase_count', 'cart_count')} AS conversion_rate_cart_to_purchase
+FROM s
+"""
+
+MONTHLY_KPIS = CLEAN_ALL_MONTHS + f"""
+, g AS (
+  SELECT fy AS year, fm AS month, count(*) AS events, count(DISTINCT user_id) AS users,
+         count(DISTINCT user_session) AS sessions, count(DISTINCT product_id) AS products,
+         count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers,
+         CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+           AS revenue
+  FROM clean GROUP BY 1, 2
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(events AS BIGINT) AS events,
+       CAST(users AS BIGINT) AS users, CAST(sessions AS BIGINT) AS sessions, CAST(products AS BIGINT) AS products,
+       CAST(views AS BIGINT) AS views, CAST(purchases AS BIGINT) AS purchases, CAST(buyers AS BIGINT) AS buyers,
+       revenue, {_pct('purchases', 'views')} AS view_to_purchase_pct
+FROM g
+"""
+
+WEEKDAY_HOUR_HEATMAP = CLEAN_ALL_MONTHS + """
+SELECT CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, h AS hour, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS revenue
+FROM clean GROUP BY 1, 2
+"""
+
+DAILY_ACTIVE_USERS = CLEAN_ALL_MONTHS + """
+SELECT d AS date_id, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT user_session) AS BIGINT) AS sessions,
+       CAST(count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS buyers
+FROM clean GROUP BY d
+"""
+
+NEW_VS_RETURNING_USERS = CLEAN_ALL_MONTHS + """
+, a AS (SELECT DISTINCT user_id, d FROM clean),
+f AS (SELECT user_id, min(d) AS first_d FROM a GROUP BY user_id)
+SELECT a.d AS date_id, CAST(count(*) AS BIGINT) AS active_users,
+       CAST(count(*) FILTER (WHERE a.d = f.first_d) AS BIGINT) AS new_users,
+       CAST(count(*) FILTER (WHERE a.d <> f.first_d) AS BIGINT) AS returning_users
+FROM a JOIN f USING (user_id) GROUP BY a.d
+"""
+
+USER_PURCHASE_SUMMARY = CLEAN_ALL_MONTHS + """
+SELECT user_id, CAST(count(*) AS BIGINT) AS purchases,
+       CAST(sum(CAST(price AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       min(event_time) AS first_purchase, max(event_time) AS last_purchase,
+       CAST(count(DISTINCT user_session) AS BIGINT) AS purchase_sessions,
+       count(DISTINCT user_session) >= 2 AS repeat_buyer
+FROM clean WHERE event_type = 'purchase' GROUP BY user_id
+"""
+
+PRICE_CHANGE_EVENTS = CLEAN_ALL_MONTHS + """
+, dp AS (SELECT product_id, d AS date_id, min(price) AS day_price FROM clean GROUP BY 1, 2),
+l AS (SELECT *, lag(date_id) OVER (PARTITION BY product_id ORDER BY date_id) AS previous_date,
+             lag(day_price) OVER (PARTITION BY product_id ORDER BY date_id) AS previous_price FROM dp),
+c AS (SELECT *, CAST(round(day_price * 100) AS BIGINT) AS dc, CAST(round(previous_price * 100) AS BIGINT) AS pc
+      FROM l WHERE previous_date IS NOT NULL AND day_price <> previous_price)
+SELECT product_id, date_id, day_price, previous_date, previous_price,
+       CASE WHEN pc = 0 THEN NULL
+            ELSE CAST(sign(dc - pc) * sign(pc) * ((2 * 10000 * abs(dc - pc) + abs(pc)) // (2 * abs(pc))) AS DOUBLE)
+                 / 100 END AS change_pct
+FROM c
+"""
+
+SESSION_SUMMARY = CLEAN_JANUARY_2024 + """
+SELECT user_session, min(user_id) AS user_id, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users,
+       min(event_time) AS first_event, max(event_time) AS last_event,
+       CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS duration_seconds,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS views,
+       CAST(count(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS carts,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS revenue,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS products
+FROM clean GROUP BY user_session
+"""
+
+SESSION_FUNNEL = CLEAN_JANUARY_2024 + f"""
+, s AS (SELECT user_session, CAST(min(ts) AS DATE) AS date_id,
+               bool_or(event_type = 'view') AS v, bool_or(event_type = 'cart') AS c,
+               bool_or(event_type = 'purchase') AS p
+        FROM clean GROUP BY user_session),
+g AS (SELECT date_id, count(*) AS sessions, count(*) FILTER (WHERE v) AS with_view,
+             count(*) FILTER (WHERE c) AS with_cart, count(*) FILTER (WHERE p) AS with_purchase
+      FROM s GROUP BY date_id)
+SELECT date_id, CAST(sessions AS BIGINT) AS sessions, CAST(with_view AS BIGINT) AS with_view,
+       CAST(with_cart AS BIGINT) AS with_cart, CAST(with_purchase AS BIGINT) AS with_purchase,
+       {_pct('with_purchase', 'with_cart')} AS cart_to_purchase_pct
+FROM g
+"""
+
+CART_ABANDONMENT = CLEAN_JANUARY_2024 + f"""
+, p AS (SELECT user_session, product_id, bool_or(event_type = 'cart') AS carted,
+               bool_or(event_type = 'purchase') AS bought
+        FROM clean GROUP BY 1, 2),
+g AS (SELECT product_id, count(*) AS cart_sessions, count(*) FILTER (WHERE NOT bought) AS abandoned
+      FROM p WHERE carted GROUP BY product_id)
+SELECT product_id, CAST(cart_sessions AS BIGINT) AS cart_sessions, CAST(abandoned AS BIGINT) AS abandoned,
+       {_pct('abandoned', 'cart_sessions')} AS abandonment_pct
+FROM g
+"""
+
+USER_SESSIONS_BY_GAP = CLEAN_JANUARY_2024 + """
+, o AS (SELECT user_id, event_time, ts, user_session,
+               lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM clean),
+f AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END AS brk
+      FROM o),
+n AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_session) AS BIGINT) AS logged_sessions
+FROM n GROUP BY user_id, sid
+"""
+
+TIME_TO_PURCHASE = CLEAN_JANUARY_2024 + """
+SELECT p.user_session, p.product_id, p.event_time, p.price,
+       (SELECT CAST(epoch(p.ts) - epoch(min(v.ts)) AS BIGINT) FROM clean v
+        WHERE v.user_session = p.user_session AND v.product_id = p.product_id
+          AND v.event_type = 'view' AND v.ts <= p.ts) AS seconds_from_first_view
+FROM clean p WHERE p.event_type = 'purchase'
+"""
+
+CATEGORY_ID_CONFLICTS = """
+WITH p AS (SELECT category_id, category_code, count(*) AS n FROM shop_events
+           WHERE category_id IS NOT NULL AND category_code IS NOT NULL GROUP BY 1, 2)
+SELECT category_id, CAST(count(*) AS BIGINT) AS n_paths, list_sort(list(category_code)) AS paths,
+       CAST(sum(n) AS BIGINT) AS n_rows
+FROM p GROUP BY category_id HAVING count(*) >= 2
+"""
+
+BRAND_CONFLICTS = """
+WITH p AS (SELECT DISTINCT product_id, brand FROM shop_events WHERE product_id IS NOT NULL AND brand IS NOT NULL)
+SELECT product_id, CAST(count(*) AS BIGINT) AS n_brands, list_sort(list(brand)) AS brands,
+       CAST(count(DISTINCT lower(regexp_replace(brand, '^\\s+|\\s+$', '', 'g'))) AS BIGINT) AS n_normalised
+FROM p GROUP BY product_id HAVING count(*) >= 2
+"""
+
+LATE_EVENT_REPORT = """
+WITH r AS (
+  SELECT source_file, event_time,
+         CAST(substr(source_file, 1, 4) AS INTEGER) * 12 +
+         list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                       substr(source_file, 6, 3)) AS fidx,
+         year(event_time AT TIME ZONE 'UTC') * 12 + month(event_time AT TIME ZONE 'UTC') AS ridx
+  FROM shop_events
+), k AS (
+  SELECT source_file, event_time,
+         CASE WHEN event_time IS NULL THEN 'no_time' WHEN ridx < fidx THEN 'earlier'
+              WHEN ridx > fidx THEN 'later' END AS kind
+  FROM r
+)
+SELECT source_file, kind, CAST(count(*) AS BIGINT) AS n_rows, min(event_time) AS min_event_time,
+       max(event_time) AS max_event_time
+FROM k WHERE kind IS NOT NULL GROUP BY 1, 2
+"""
+
+DATA_QUALITY_REPORT = """
+WITH f AS (SELECT source_file, count(*) AS n_rows FROM shop_events GROUP BY 1),
+dr AS (SELECT source_file, count(*) AS nd FROM (
+         SELECT DISTINCT source_file, event_time, event_type, product_id, category_id, category_code, brand,
+                price, user_id, user_session FROM shop_events) GROUP BY 1),
+l AS (
+  SELECT source_file, 'event_time' AS column_name, CAST(epoch_us(event_time) AS VARCHAR) AS v FROM shop_events
+  UNION ALL SELECT source_file, 'event_type', event_type FROM shop_events
+  UNION ALL SELECT source_file, 'product_id', product_id FROM shop_events
+  UNION ALL SELECT source_file, 'category_id', category_id FROM shop_events
+  UNION ALL SELECT source_file, 'category_code', category_code FROM shop_events
+  UNION ALL SELECT source_file, 'brand', brand FROM shop_events
+  UNION ALL SELECT source_file, 'price', CASE WHEN NOT isnan(price) THEN CAST(price AS VARCHAR) END FROM shop_events
+  UNION ALL SELECT source_file, 'user_id', user_id FROM shop_events
+  UNION ALL SELECT source_file, 'user_session', user_session FROM shop_events
+), c AS (SELECT source_file, column_name, count(*) FILTER (WHERE v IS NULL) AS n_null,
+                count(DISTINCT v) AS n_distinct FROM l GROUP BY 1, 2)
+SELECT c.source_file, c.column_name, CAST(f.n_rows AS BIGINT) AS n_rows,
+       CAST(f.n_rows - dr.nd AS BIGINT) AS n_copies, CAST(c.n_null AS BIGINT) AS n_null,
+       CAST(c.n_distinct AS BIGINT) AS n_distinct
+FROM c JOIN f USING (source_file) JOIN dr USING (source_file)
+"""
+
+PENDING_MONTHS = """
+WITH files AS (
+  SELECT CAST(substr(source_file, 1, 4) AS INTEGER) AS year,
+         CAST(list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                            substr(source_file, 6, 3)) AS INTEGER) AS month,
+         count(*) AS n
+  FROM shop_events GROUP BY 1, 2
+), loaded AS (SELECT DISTINCT year, month FROM load_runs WHERE task = 'transform_load' AND state = 'success')
+SELECT f.year, f.month, CAST(f.n AS BIGINT) AS n_events
+FROM files f ANTI JOIN loaded l ON f.year = l.year AND f.month = l.month
+WHERE f.year * 12 + f.month >= 2023 * 12 + 10
+"""
+
+MONTHS_TO_RESTART = """
+WITH r AS (SELECT DISTINCT * FROM load_runs),
+l AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY started_at DESC, attempt_id DESC) AS rn
+      FROM r)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, task, state, started_at
+FROM l
+WHERE rn = 1 AND (state = 'failed'
+                  OR (state = 'running' AND started_at < TIMESTAMPTZ '2024-04-15 00:00:00+00' - INTERVAL 6 HOUR))
+"""
