@@ -23,8 +23,7 @@ from clickstar.functions.money import cents_to_money, to_cents
 
 MERGE_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType(), False),
-    T.StructField("year", T.IntegerType(), False),
-    T.StructField("month", T.IntegerType(), False),
+    T.StructField("tag", T.StringType(), False),
     T.StructField("merged_at", T.TimestampType(), False),
 ])
 
@@ -43,7 +42,12 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
 
 class VersionedTable:
     """A Parquet table whose versions live in ``<root>/data/v=<n>`` with a merge log
-    in ``<root>/log``."""
+    in ``<root>/log``.
+
+    Every merge is named by a tag (a month such as ``2024-01``, or a stream
+    batch); a tag already in the log is not applied again, which makes
+    replays and reruns no-ops.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
@@ -54,8 +58,8 @@ class VersionedTable:
         log = _read_or_none(self.spark, os.path.join(self.root, "log"), MERGE_LOG_SCHEMA)
         return [] if log is None else log.collect()
 
-    def merged_months(self) -> set[tuple[int, int]]:
-        return {(r.year, r.month) for r in self._log()}
+    def applied(self) -> set[str]:
+        return {r.tag for r in self._log()}
 
     def current_version(self) -> int:
         return max((r.version for r in self._log()), default=0)
@@ -66,22 +70,26 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, "data", f"v={version}"))
 
-    def commit(self, df: DataFrame, year: int, month: int) -> int:
+    def commit(self, df: DataFrame, tag: str) -> int:
+        """Write ``df`` as the next version, then log it (the log row is the commit)."""
         version = self.current_version() + 1
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             os.path.join(self.root, "data", f"v={version}"))
-        entry = self.spark.createDataFrame(
-            [(version, year, month, datetime.now(timezone.utc))], MERGE_LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(version, tag, datetime.now(timezone.utc))], MERGE_LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "log"))
         return version
 
-    def merge_month(self, year: int, month: int, build) -> bool:
-        """Apply ``build(current) -> next`` for a month not merged yet; False if it was."""
-        if (year, month) in self.merged_months():
+    def merge(self, tag: str, build) -> bool:
+        """Apply ``build(current) -> next`` unless ``tag`` was applied; False if it was."""
+        if tag in self.applied():
             return False
-        self.commit(build(self.read()), year, month)
+        self.commit(build(self.read()), tag)
         return True
 
+    def merge_month(self, year: int, month: int, build) -> bool:
+        """:meth:`merge` tagged with the month, e.g. ``2024-01``."""
+        return self.merge(f"{year:04d}-{month:02d}", build)
+
 
 PRODUCT_DIMENSION_SCHEMA = T.StructType([
     T.StructField("product_id", T.StringType()),

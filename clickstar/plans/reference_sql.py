@@ -581,3 +581,121 @@ FROM l
 WHERE rn = 1 AND (state = 'failed'
                   OR (state = 'running' AND started_at < TIMESTAMPTZ '2024-04-15 00:00:00+00' - INTERVAL 6 HOUR))
 """
+
+# Daily training rows of January 2024 as (x1 day of month, x2 weekday with
+# Sunday 1, x3 weekend flag, y revenue), then ordinary least squares in
+# closed form: the centred normal equations solved by Cramer's rule.
+_TRAIN = "(" + DAILY_REVENUE_FEATURES + ")"
+
+_DAILY_COEFFICIENTS = f"""
+WITH train AS (
+  SELECT CAST(day_index AS DOUBLE) AS x1, CAST(day_of_week AS DOUBLE) AS x2, CAST(is_weekend AS DOUBLE) AS x3,
+         total_revenue AS y FROM {_TRAIN}
+), m AS (
+  SELECT avg(x1) m1, avg(x2) m2, avg(x3) m3, avg(y) my, count(*) AS n,
+         var_pop(x1) a, covar_pop(x1, x2) b, covar_pop(x1, x3) c,
+         var_pop(x2) d, covar_pop(x2, x3) e, var_pop(x3) f,
+         covar_pop(x1, y) p, covar_pop(x2, y) q, covar_pop(x3, y) r
+  FROM train
+), s AS (
+  SELECT *, a*(d*f - e*e) - b*(b*f - c*e) + c*(b*e - c*d) AS det FROM m
+), w AS (
+  SELECT *, (p*(d*f - e*e) - b*(q*f - e*r) + c*(q*e - d*r)) / det AS w1,
+            (a*(q*f - e*r) - p*(b*f - c*e) + c*(b*r - c*q)) / det AS w2,
+            (a*(d*r - e*q) - b*(b*r - c*q) + p*(b*e - c*d)) / det AS w3
+  FROM s
+)
+"""
+
+FIT_DAILY_REVENUE_MODEL = _DAILY_COEFFICIENTS + """
+SELECT w1 AS w_day_index, w2 AS w_day_of_week, w3 AS w_is_weekend, my - w1*m1 - w2*m2 - w3*m3 AS intercept,
+       CAST(n AS BIGINT) AS n_days
+FROM w
+"""
+
+FORECAST_DAILY_REVENUE = _DAILY_COEFFICIENTS + """
+, days AS (SELECT CAST(g AS DATE) AS forecast_date
+           FROM generate_series(DATE '2024-02-01', DATE '2024-02-29', INTERVAL 1 DAY) t(g))
+SELECT forecast_date, CAST(dayofweek(forecast_date) + 1 AS INTEGER) AS day_of_week,
+       CAST(CASE WHEN dayofweek(forecast_date) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       (my - w1*m1 - w2*m2 - w3*m3) + w1 * day(forecast_date) + w2 * (dayofweek(forecast_date) + 1)
+         + w3 * (CASE WHEN dayofweek(forecast_date) IN (0, 6) THEN 1 ELSE 0 END) AS predicted_revenue,
+       CAST(day(forecast_date) AS BIGINT) AS day
+FROM w, days
+"""
+
+FORECAST_HOURLY_REVENUE = "WITH hr AS (" + HOURLY_REVENUE + """
+), fit AS (SELECT regr_slope(total_revenue, hour) AS slope, regr_intercept(total_revenue, hour) AS icpt FROM hr)
+SELECT CAST(h AS INTEGER) AS hour, icpt + slope * h AS predicted_revenue
+FROM fit, range(24) t(h)
+"""
+
+CLEAN_MONTH_TO_LAKE = CLEAN_JANUARY_2024 + """
+SELECT event_time, event_type, product_id, category_id, brand, price, user_id, user_session,
+       category_level_1, category_level_2, category_level_3, category_level_4,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day
+FROM clean
+"""
+
+MONTHLY_STAR_LOAD = CLEAN_JANUARY_2024 + """
+SELECT 'dim_date' AS table_name, CAST(count(DISTINCT d) AS BIGINT) AS row_count FROM clean
+UNION ALL SELECT 'dim_time', CAST(count(DISTINCT h) AS BIGINT) FROM clean
+UNION ALL SELECT 'dim_event_type', CAST(3 AS BIGINT)
+UNION ALL SELECT 'dim_category', CAST(count(*) AS BIGINT) FROM (
+  SELECT DISTINCT category_id, category_level_1, category_level_2, category_level_3, category_level_4 FROM clean)
+UNION ALL SELECT 'dim_product', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT product_id, category_id FROM clean)
+UNION ALL SELECT 'fact_events', CAST(count(*) AS BIGINT) FROM clean
+UNION ALL SELECT 'fact_summary', CAST(count(DISTINCT product_id) AS BIGINT) FROM clean
+UNION ALL SELECT 'predicted_revenue', CAST(29 AS BIGINT)
+"""
+
+STREAM_DEDUP_EVENTS = """
+SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM shop_events WHERE event_time IS NOT NULL
+"""
+
+STREAM_PRODUCT_FUNNEL = CLEAN_ALL_MONTHS + """
+SELECT product_id,
+       CAST(count(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS "view",
+       CAST(count(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS cart,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchase,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS revenue
+FROM clean GROUP BY product_id
+"""
+
+CUMULATIVE_PRODUCT_SUMMARY = CLEAN_ALL_MONTHS + """
+SELECT product_id,
+       CAST(count(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS "view",
+       CAST(count(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS cart,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchase,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS total_revenue,
+       CAST(count(DISTINCT fy * 100 + fm) AS BIGINT) AS months_active
+FROM clean GROUP BY product_id
+"""
+
+STREAM_HOURLY_REVENUE = CLEAN_ALL_MONTHS + """
+SELECT date_trunc('hour', ts) AT TIME ZONE 'UTC' AS window_start,
+       (date_trunc('hour', ts) + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS revenue
+FROM clean GROUP BY date_trunc('hour', ts)
+"""
+
+STREAM_USER_SESSIONS = CLEAN_ALL_MONTHS + """
+, o AS (SELECT user_id, event_time, ts, event_type, price,
+               lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM clean),
+f AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END AS brk
+      FROM o),
+n AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS revenue
+FROM n GROUP BY user_id, sid
+"""
