@@ -1,0 +1,82 @@
+"""Every report with reference SQL returns exactly what DuckDB computes from the SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+import oracle
+from clickstar.plans import jobs, reference_sql, reports
+from clickstar.streaming import jobs as stream_jobs
+
+CASES = {
+    "dedup_events": (reports.dedup_events, reference_sql.DEDUP_EVENTS),
+    "drop_incomplete_events": (reports.drop_incomplete_events, reference_sql.DROP_INCOMPLETE_EVENTS),
+    "filter_event_month": (reports.filter_event_month, reference_sql.FILTER_EVENT_MONTH),
+    "split_category_levels": (reports.split_category_levels, reference_sql.SPLIT_CATEGORY_LEVELS),
+    "clean_events": (reports.clean_events, reference_sql.CLEAN_EVENTS),
+    "purchase_events": (reports.purchase_events, reference_sql.PURCHASE_EVENTS),
+    "dim_date": (reports.dim_date, reference_sql.DIM_DATE),
+    "dim_time": (reports.dim_time, reference_sql.DIM_TIME),
+    "dim_category": (reports.dim_category, reference_sql.DIM_CATEGORY),
+    "dim_product": (reports.dim_product, reference_sql.DIM_PRODUCT),
+    "product_avg_price": (reports.product_avg_price, reference_sql.PRODUCT_AVG_PRICE),
+    "product_price_list": (reports.product_price_list, reference_sql.PRODUCT_PRICE_LIST),
+    "lookup_product": (reports.lookup_product, reference_sql.LOOKUP_PRODUCT),
+    "fact_summary": (reports.fact_summary, reference_sql.FACT_SUMMARY),
+    "product_event_counts": (reports.product_event_counts, reference_sql.PRODUCT_EVENT_COUNTS),
+    "product_funnel": (reports.product_funnel, reference_sql.PRODUCT_FUNNEL),
+    "product_conversion": (reports.product_conversion, reference_sql.PRODUCT_CONVERSION),
+    "product_revenue": (reports.product_revenue, reference_sql.PRODUCT_REVENUE),
+    "categories_per_product": (reports.categories_per_product, reference_sql.CATEGORIES_PER_PRODUCT),
+    "brand_rows_per_product": (reports.brand_rows_per_product, reference_sql.BRAND_ROWS_PER_PRODUCT),
+    "top_products_by_events": (reports.top_products_by_events, reference_sql.TOP_PRODUCTS_BY_EVENTS),
+    "top_key_conflicts": (reports.top_key_conflicts, reference_sql.TOP_KEY_CONFLICTS),
+    "daily_revenue": (reports.daily_revenue, reference_sql.DAILY_REVENUE),
+    "hourly_revenue": (reports.hourly_revenue, reference_sql.HOURLY_REVENUE),
+    "daily_event_counts": (reports.daily_event_counts, reference_sql.DAILY_EVENT_COUNTS),
+    "category_event_counts": (reports.category_event_counts, reference_sql.CATEGORY_EVENT_COUNTS),
+    "category_view_cart": (reports.category_view_cart, reference_sql.CATEGORY_VIEW_CART),
+    "brand_event_counts": (reports.brand_event_counts, reference_sql.BRAND_EVENT_COUNTS),
+    "top_brands": (reports.top_brands, reference_sql.TOP_BRANDS),
+    "segment_funnel": (reports.segment_funnel, reference_sql.SEGMENT_FUNNEL),
+    "segment_conversion": (reports.segment_conversion, reference_sql.SEGMENT_CONVERSION),
+    "category_revenue_rollup": (reports.category_revenue_rollup, reference_sql.CATEGORY_REVENUE_ROLLUP),
+    "brand_revenue_share": (reports.brand_revenue_share, reference_sql.BRAND_REVENUE_SHARE),
+    "top_products_per_category": (reports.top_products_per_category, reference_sql.TOP_PRODUCTS_PER_CATEGORY),
+    "conversion_by_price_band": (reports.conversion_by_price_band, reference_sql.CONVERSION_BY_PRICE_BAND),
+    "monthly_kpis": (reports.monthly_kpis, reference_sql.MONTHLY_KPIS),
+    "weekday_hour_heatmap": (reports.weekday_hour_heatmap, reference_sql.WEEKDAY_HOUR_HEATMAP),
+    "daily_active_users": (reports.daily_active_users, reference_sql.DAILY_ACTIVE_USERS),
+    "new_vs_returning_users": (reports.new_vs_returning_users, reference_sql.NEW_VS_RETURNING_USERS),
+    "user_purchase_summary": (reports.user_purchase_summary, reference_sql.USER_PURCHASE_SUMMARY),
+    "price_change_events": (reports.price_change_events, reference_sql.PRICE_CHANGE_EVENTS),
+    "session_summary": (reports.session_summary, reference_sql.SESSION_SUMMARY),
+    "session_funnel": (reports.session_funnel, reference_sql.SESSION_FUNNEL),
+    "cart_abandonment": (reports.cart_abandonment, reference_sql.CART_ABANDONMENT),
+    "user_sessions_by_gap": (reports.user_sessions_by_gap, reference_sql.USER_SESSIONS_BY_GAP),
+    "time_to_purchase": (reports.time_to_purchase, reference_sql.TIME_TO_PURCHASE),
+    "category_id_conflicts": (reports.category_id_conflicts, reference_sql.CATEGORY_ID_CONFLICTS),
+    "brand_conflicts": (reports.brand_conflicts, reference_sql.BRAND_CONFLICTS),
+    "late_event_report": (reports.late_event_report, reference_sql.LATE_EVENT_REPORT),
+    "data_quality_report": (reports.data_quality_report, reference_sql.DATA_QUALITY_REPORT),
+    "daily_revenue_features": (jobs.daily_revenue_features, reference_sql.DAILY_REVENUE_FEATURES),
+    "fit_daily_revenue_model": (jobs.fit_daily_revenue_model, reference_sql.FIT_DAILY_REVENUE_MODEL),
+    "forecast_daily_revenue": (jobs.forecast_daily_revenue, reference_sql.FORECAST_DAILY_REVENUE),
+    "forecast_hourly_revenue": (jobs.forecast_hourly_revenue, reference_sql.FORECAST_HOURLY_REVENUE),
+    "clean_month_to_lake": (jobs.clean_month_to_lake, reference_sql.CLEAN_MONTH_TO_LAKE),
+    "monthly_star_load": (jobs.monthly_star_load, reference_sql.MONTHLY_STAR_LOAD),
+    "pending_months": (jobs.pending_months, reference_sql.PENDING_MONTHS),
+    "months_to_restart": (jobs.months_to_restart, reference_sql.MONTHS_TO_RESTART),
+    "cumulative_product_summary": (jobs.cumulative_product_summary, reference_sql.CUMULATIVE_PRODUCT_SUMMARY),
+    "stream_clean_to_lake": (stream_jobs.stream_clean_to_lake, reference_sql.CLEAN_EVENTS),
+    "stream_dedup_events": (stream_jobs.stream_dedup_events, reference_sql.STREAM_DEDUP_EVENTS),
+    "stream_product_funnel": (stream_jobs.stream_product_funnel, reference_sql.STREAM_PRODUCT_FUNNEL),
+    "stream_hourly_revenue": (stream_jobs.stream_hourly_revenue, reference_sql.STREAM_HOURLY_REVENUE),
+    "stream_user_sessions": (stream_jobs.stream_user_sessions, reference_sql.STREAM_USER_SESSIONS),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf001, name):
+    run, sql = CASES[name]
+    assert oracle.diff(run(spark, sf001), sql, sf001) is None
