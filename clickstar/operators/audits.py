@@ -75,8 +75,8 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
     """Per export file and event column: rows, exact copies, NULL and distinct-value counts.
 
     The nine columns are unpivoted into (file, column, value) so one
-    aggregation with map-side combining counts NULLs and distinct values of
-    all columns.
+    aggregation with map-side combining counts rows, NULLs and distinct values
+    of all columns; a second pass counts distinct rows. Two scans in all.
     """
     types = dict(raw.dtypes)
     cells = F.explode(F.array(*[
@@ -85,13 +85,12 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
     ])).alias("cell")
     long = raw.select("source_file", cells).select("source_file", "cell.column_name", "cell.value")
     per_column = long.groupBy("source_file", "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("value").isNull()).alias("n_null"),
         F.count_distinct("value").alias("n_distinct"),
     )
-    per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
     distinct_rows = (raw.select("source_file", *EVENT_COLUMNS).distinct()
                      .groupBy("source_file").agg(F.count(F.lit(1)).alias("_distinct_rows")))
-    files = (per_file.join(distinct_rows, "source_file")
-             .select("source_file", "n_rows", (F.col("n_rows") - F.col("_distinct_rows")).alias("n_copies")))
-    return (per_column.join(files, "source_file")
-            .select("source_file", "column_name", "n_rows", "n_copies", "n_null", "n_distinct"))
+    return (per_column.join(distinct_rows, "source_file")
+            .select("source_file", "column_name", "n_rows",
+                    (F.col("n_rows") - F.col("_distinct_rows")).alias("n_copies"), "n_null", "n_distinct"))
