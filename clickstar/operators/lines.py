@@ -15,10 +15,10 @@ from clickstar.functions.calendar import file_month, file_year, utc_date
 from clickstar.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA
 from clickstar.sources.events import EXPORT_HEADER
 
-# One CSV field at the start of the line or after a comma: a quoted field
-# (a double quote as its first character, doubled quotes inside) or any run
-# of characters up to the next comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma (the line is given a leading comma, so every
+# field has one): a quoted field (a double quote as its first character,
+# doubled quotes inside) or any run of characters up to the next comma.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 # The two accepted time layouts and the accepted number layout.
 _TIME_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
 _TIME_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
@@ -66,7 +66,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line",
     staged = (lines
               .select(*keep, line.alias("_line"))
               .where((F.col("_line") != "") & (F.col("_line") != EXPORT_HEADER))
-              .withColumn("_fields", F.regexp_extract_all(F.col("_line"), F.lit(_FIELD), 1)))
+              .withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("_line")), F.lit(_FIELD), 1)))
     field = [_unquote(F.get(F.col("_fields"), i)) for i in range(len(EVENT_COLUMNS))]
     typed = []
     for i, spec in enumerate(RAW_EVENT_SCHEMA.fields):
