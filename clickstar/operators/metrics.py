@@ -277,15 +277,15 @@ def daily_active_users(clean: DataFrame) -> DataFrame:
 def new_vs_returning_users(clean: DataFrame) -> DataFrame:
     """Each date's active shoppers split into first-time and returning.
 
-    Works on (user, date) pairs, at most one per shopper and day, so a
-    shopper with millions of events adds only a few hundred rows.
+    Works on (user, date) pairs, at most one per shopper and day, so the
+    per-shopper window that finds the first date holds a few hundred rows
+    even for a shopper with millions of events; no self-join is needed.
     """
     active = clean.select("user_id", utc_date("event_time").alias("date_id")).distinct()
-    first = active.groupBy("user_id").agg(F.min("date_id").alias("first_date"))
-    flagged = active.join(first, "user_id")
+    first = F.min("date_id").over(Window.partitionBy("user_id"))
+    flagged = active.withColumn("_new", F.col("date_id") == first)
     return (flagged.groupBy("date_id")
-            .agg(F.count(F.lit(1)).alias("active_users"),
-                 F.count_if(F.col("date_id") == F.col("first_date")).alias("new_users"))
+            .agg(F.count(F.lit(1)).alias("active_users"), F.count_if("_new").alias("new_users"))
             .withColumn("returning_users", F.col("active_users") - F.col("new_users")))
 
 

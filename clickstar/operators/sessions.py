@@ -78,7 +78,8 @@ def cart_abandonment(clean: DataFrame) -> DataFrame:
 
 
 def assign_gap_sessions(events: DataFrame, user: str = "user_id", ts: str = "event_time",
-                        gap_seconds: int = 1800, slice_seconds: int = 3600) -> DataFrame:
+                        gap_seconds: int = 1800, slice_seconds: int = 3600,
+                        stage=None) -> DataFrame:
     """Add ``session_start``: the start of the activity session each row belongs to.
 
     A shopper's rows in time order are split wherever two consecutive times
@@ -89,6 +90,10 @@ def assign_gap_sessions(events: DataFrame, user: str = "user_id", ts: str = "eve
     window, over one summary row per (shopper, slice), carries the session in
     effect across slice borders; that window holds at most one row per slice
     of the span for each shopper, however many events the shopper has.
+
+    ``stage``, if given, receives the rows after the in-slice window and
+    returns the DataFrame both later branches read (for example a written
+    copy), so the window is computed once.
     """
     gap = gap_seconds * _MICROS
     width = slice_seconds * _MICROS
@@ -102,6 +107,8 @@ def assign_gap_sessions(events: DataFrame, user: str = "user_id", ts: str = "eve
     rows = rows.withColumn("_inner_start", F.when(F.col("_m") - F.col("_prev") > gap, F.col("_m")))
     running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_last_inner", F.max("_inner_start").over(running))
+    if stage is not None:
+        rows = stage(rows)
 
     slices = rows.groupBy(user, "_slice").agg(
         F.min("_m").alias("_first"), F.max("_m").alias("_last"),
@@ -121,10 +128,10 @@ def assign_gap_sessions(events: DataFrame, user: str = "user_id", ts: str = "eve
             .drop("_m", "_slice", "_prev", "_inner_start", "_last_inner", "_begin"))
 
 
-def user_sessions_by_gap(clean: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def user_sessions_by_gap(clean: DataFrame, gap_seconds: int = 1800, stage=None) -> DataFrame:
     """Activity sessions rebuilt by an inactivity gap, compared with logged session ids."""
     assigned = assign_gap_sessions(clean.select("user_id", "event_time", "user_session"),
-                                   gap_seconds=gap_seconds)
+                                   gap_seconds=gap_seconds, stage=stage)
     return assigned.groupBy("user_id", "session_start").agg(
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),

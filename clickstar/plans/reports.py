@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickstar.operators import approx, audits, clean, dimensions, facts, metrics, sessions
 from clickstar.schemas import EVENT_COLUMNS
+from clickstar.session import materialize
 from clickstar.sources.events import read_export, read_shop_events
 
 #: The month the monthly reports describe unless told otherwise.
@@ -118,7 +119,8 @@ def fact_summary(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
 
 
 def star_join_events(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
-    cleaned = month_clean(spark, tables_dir, year, month)
+    # The fact and all four dimensions come from the same clean month: clean it once.
+    cleaned = materialize(spark, month_clean(spark, tables_dir, year, month), "clean_month")
     return facts.star_join(facts.fact_events(cleaned), dimensions.dim_product(cleaned),
                            dimensions.dim_category(cleaned), dimensions.dim_time(cleaned),
                            dimensions.dim_date(cleaned))
@@ -260,11 +262,16 @@ def cart_abandonment(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
 
 
 def user_sessions_by_gap(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
-    return sessions.user_sessions_by_gap(month_clean(spark, tables_dir, year, month))
+    return sessions.user_sessions_by_gap(month_clean(spark, tables_dir, year, month),
+                                         stage=lambda rows: materialize(spark, rows, "gap_rows"))
 
 
 def time_to_purchase(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
-    return sessions.time_to_purchase(month_clean(spark, tables_dir, year, month))
+    # Views and purchases are read in two branches: clean the month once.
+    relevant = (month_clean(spark, tables_dir, year, month)
+                .where(F.col("event_type").isin("view", "purchase"))
+                .select("user_session", "product_id", "event_time", "event_type", "price"))
+    return sessions.time_to_purchase(materialize(spark, relevant, "view_purchase_rows"))
 
 
 def sampled_session_funnel(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
@@ -282,7 +289,9 @@ def approx_price_quantiles(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MON
 
 
 def approx_heavy_products(spark, tables_dir):
-    return approx.approx_heavy_products(span_clean(spark, tables_dir))
+    # The summary pass and the counting pass both read the views: clean once.
+    views = span_clean(spark, tables_dir).where(F.col("event_type") == "view").select("event_type", "product_id")
+    return approx.approx_heavy_products(materialize(spark, views, "views"))
 
 
 # --- audits ------------------------------------------------------------------

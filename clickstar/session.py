@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every clickstar job expects: UTC calendar, adaptive execution
 #: (coalesces small shuffles, splits skewed join partitions at run time).
@@ -65,3 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register :func:`work_dir` as the RDD checkpoint folder if none is set."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_dir(spark))
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh run folder and read it back.
+
+    For plans that use the same intermediate result in several branches: each
+    branch then reads the written table (with column pruning) instead of
+    recomputing it, and the lineage is cut, so a lost executor costs a re-read
+    rather than a recomputation from the raw input.
+    """
+    path = os.path.join(new_run_dir(spark, name), "data")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
