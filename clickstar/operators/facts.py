@@ -25,23 +25,41 @@ def is_type(name: str, event_type: str = "event_type") -> Column:
     return F.col(event_type) == name
 
 
+def add_event_id(df: DataFrame, name: str = "event_id") -> DataFrame:
+    """Append a unique 64-bit surrogate key.
+
+    Built from the partition number and the row's position in it: unique
+    within one run, not consecutive, and dependent on the input partitioning.
+    """
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def encode_event_type(df: DataFrame, event_type: str = "event_type") -> DataFrame:
+    """Append ``event_type_id``: 1, 2, 3 for the recognised types, NULL otherwise."""
+    return df.withColumn("event_type_id", event_type_id(event_type))
+
+
+def add_measures(df: DataFrame) -> DataFrame:
+    """Append ``revenue`` (the price of a purchase, else 0.0) and ``quantity`` (1 on every row)."""
+    return df.withColumns({
+        "revenue": F.when(F.col("event_type_id") == 3, F.col("price")).otherwise(F.lit(0.0)),
+        "quantity": F.lit(1),
+    })
+
+
 def fact_events(clean: DataFrame) -> DataFrame:
     """One row per clean event with a unique 64-bit ``event_id``, UTC date and hour, keys,
     event type id, revenue (price of purchases, else 0.0) and quantity 1.
 
-    A single projection: no shuffle. ``event_id`` is unique within one run but
-    depends on the input partitioning.
+    Projections only: no shuffle.
     """
-    type_id = event_type_id()
-    return clean.select(
-        F.monotonically_increasing_id().alias("event_id"),
-        utc_date("event_time").alias("date_id"),
-        utc_hour("event_time").alias("hour"),
-        "user_id", "user_session", "product_id",
-        type_id.alias("event_type_id"),
-        F.when(type_id == 3, F.col("price")).otherwise(F.lit(0.0)).alias("revenue"),
-        F.lit(1).alias("quantity"),
-    )
+    return (clean
+            .transform(add_event_id)
+            .withColumns({"date_id": utc_date("event_time"), "hour": utc_hour("event_time")})
+            .transform(encode_event_type)
+            .transform(add_measures)
+            .select("event_id", "date_id", "hour", "user_id", "user_session", "product_id",
+                    "event_type_id", "revenue", "quantity"))
 
 
 def funnel_counts() -> list[Column]:

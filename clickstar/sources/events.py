@@ -50,5 +50,7 @@ def read_events_csv(spark: SparkSession, root: str, year: int, month: int) -> Da
             .option("header", "true")
             .option("mode", "PERMISSIVE")
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss z")
             .csv(os.path.join(root, export_file_name(year, month))))
