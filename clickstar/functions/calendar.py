@@ -67,17 +67,29 @@ def in_utc_month(ts: Column | str, year: int, month: int) -> Column:
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 
+def _file_base(source_file: Column | str) -> Column:
+    """The file name without folders, e.g. ``2024-Jan.csv``."""
+    return F.substring_index(_col(source_file), "/", -1)
+
+
+def _well_formed(base: Column) -> Column:
+    # ``<4 digits>-<Mon>.csv``: checked with plain string functions, which are
+    # much cheaper per row than a regular expression.
+    return ((F.length(base) == 12) & (F.substring(base, 5, 1) == "-") & base.endswith(".csv")
+            & F.substring(base, 1, 4).rlike("^[0-9]{4}$"))
+
+
 def file_year(source_file: Column | str) -> Column:
     """Year named by an export file name such as ``2024-Jan.csv``; NULL if none."""
-    y = F.regexp_extract(_col(source_file), r"(\d{4})-([A-Za-z]{3})\.csv$", 1)
-    return F.when(y != "", y.cast("int"))
+    base = _file_base(source_file)
+    return F.when(_well_formed(base), F.substring(base, 1, 4).cast("int"))
 
 
 def file_month(source_file: Column | str) -> Column:
     """Month number named by an export file name; NULL if none."""
-    abbr = F.regexp_extract(_col(source_file), r"(\d{4})-([A-Za-z]{3})\.csv$", 2)
-    pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBR]), abbr).cast("int")
-    return F.when(pos > 0, pos)
+    base = _file_base(source_file)
+    pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBR]), F.substring(base, 6, 3)).cast("int")
+    return F.when(_well_formed(base) & (pos > 0), pos)
 
 
 def in_file_month(ts: Column | str, source_file: Column | str) -> Column:

@@ -321,3 +321,40 @@ def price_change_events(clean: DataFrame) -> DataFrame:
         ratio_half_up(to_cents("day_price") - to_cents("previous_price"), to_cents("previous_price"),
                       percent=True).alias("change_pct"),
     )
+
+
+def category_conversion_trend(clean: DataFrame) -> DataFrame:
+    """Per top-level category and month: views, purchases, exact revenue, the
+    view-to-purchase rate, and its change in percentage points from the
+    category's previous month with data.
+
+    The month-over-month window runs per category over one row per month.
+    """
+    monthly = clean.groupBy("year", "month", "category_level_1").agg(
+        F.count_if(is_type("view")).alias("views"),
+        F.count_if(is_type("purchase")).alias("purchases"),
+        money_sum("price", where=is_type("purchase")).alias("revenue"),
+    ).withColumn("view_to_purchase_pct", ratio_half_up("purchases", "views", percent=True))
+    w = Window.partitionBy("category_level_1").orderBy("year", "month")
+    previous = F.lag("view_to_purchase_pct").over(w)
+    # Rates have two decimals: subtract them as whole hundredths, exactly.
+    return monthly.withColumn("previous_pct", previous).withColumn(
+        "change_points",
+        (to_cents("view_to_purchase_pct") - to_cents("previous_pct")).cast("double") / 100.0)
+
+
+def repeat_purchase_interval(clean: DataFrame) -> DataFrame:
+    """Per buyer: purchases, first and last purchase, and the mean number of days
+    between consecutive purchases (NULL with a single purchase).
+
+    The mean gap of consecutive purchases is (last - first) / (n - 1), so one
+    aggregation suffices and no buyer's purchases are ordered in one task.
+    """
+    buys = clean.where(is_type("purchase")).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.min("event_time").alias("first_purchase"),
+        F.max("event_time").alias("last_purchase"),
+    )
+    span_days = (F.unix_micros("last_purchase") - F.unix_micros("first_purchase")) / F.lit(86_400_000_000.0)
+    return buys.withColumn(
+        "mean_days_between", F.when(F.col("purchases") > 1, span_days / (F.col("purchases") - 1)))

@@ -699,3 +699,92 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end
          AS revenue
 FROM n GROUP BY user_id, sid
 """
+
+STAR_JOIN_EVENTS = CLEAN_JANUARY_2024 + """
+, pavg AS (
+  SELECT product_id, category_id, brand, sum(cents) AS s, count(*) AS n
+  FROM (SELECT DISTINCT product_id, category_id, brand, cents FROM clean) GROUP BY 1, 2, 3
+), dimp AS (
+  SELECT product_id, category_id, brand,
+         CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100 AS price
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id, category_id ORDER BY brand) AS rn FROM pavg)
+  WHERE rn = 1
+), p1 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY category_id) AS rn FROM dimp)
+  WHERE rn = 1
+), cat AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY category_level_1 NULLS FIRST,
+             category_level_2 NULLS FIRST, category_level_3 NULLS FIRST, category_level_4 NULLS FIRST) AS rn
+    FROM (SELECT DISTINCT category_id, category_level_1, category_level_2, category_level_3, category_level_4
+          FROM clean)) WHERE rn = 1
+)
+SELECT c.d AS date_id, c.h AS hour, dayname(c.d) AS day_name,
+       CASE WHEN c.h BETWEEN 6 AND 11 THEN 'Morning' WHEN c.h BETWEEN 12 AND 17 THEN 'Afternoon'
+            WHEN c.h BETWEEN 18 AND 21 THEN 'Evening' ELSE 'Night' END AS hour_group,
+       c.user_id, c.user_session, c.product_id,
+       CAST(CASE c.event_type WHEN 'view' THEN 1 WHEN 'cart' THEN 2 WHEN 'purchase' THEN 3 END AS INTEGER)
+         AS event_type_id,
+       CASE WHEN c.event_type = 'purchase' THEN c.price ELSE 0.0 END AS revenue,
+       p1.category_id, p1.brand, p1.price,
+       cat.category_level_1, cat.category_level_2, cat.category_level_3, cat.category_level_4
+FROM clean c LEFT JOIN p1 ON c.product_id = p1.product_id LEFT JOIN cat ON p1.category_id = cat.category_id
+"""
+
+LOAD_MONTH = CLEAN_JANUARY_2024 + """
+SELECT 'lake' AS target, CAST(count(*) AS BIGINT) AS row_count FROM clean
+UNION ALL SELECT 'dim_date', CAST(count(DISTINCT d) AS BIGINT) FROM clean
+UNION ALL SELECT 'dim_time', CAST(count(DISTINCT h) AS BIGINT) FROM clean
+UNION ALL SELECT 'dim_event_type', CAST(3 AS BIGINT)
+UNION ALL SELECT 'dim_category', CAST(count(*) AS BIGINT) FROM (
+  SELECT DISTINCT category_id, category_level_1, category_level_2, category_level_3, category_level_4 FROM clean)
+UNION ALL SELECT 'dim_product', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT product_id, category_id FROM clean)
+UNION ALL SELECT 'fact_events', CAST(count(*) AS BIGINT) FROM clean
+UNION ALL SELECT 'fact_summary', CAST(count(DISTINCT product_id) AS BIGINT) FROM clean
+UNION ALL SELECT 'predicted_revenue', CAST(29 AS BIGINT)
+UNION ALL SELECT 'load_log', CAST(1 AS BIGINT)
+"""
+
+BACKFILL_MONTHS = CLEAN_ALL_MONTHS + """
+, loaded AS (SELECT DISTINCT year, month FROM load_runs WHERE task = 'transform_load' AND state = 'success'),
+pending AS (
+  SELECT DISTINCT fy, fm FROM raw
+  WHERE fy * 12 + fm >= 2023 * 12 + 10
+    AND NOT EXISTS (SELECT 1 FROM loaded l WHERE l.year = fy AND l.month = fm)
+)
+SELECT CAST(p.fy AS INTEGER) AS year, CAST(p.fm AS INTEGER) AS month, CAST(count(c.fy) AS BIGINT) AS clean_rows,
+       CAST(coalesce(sum(CAST(c.price AS DECIMAL(18,2))) FILTER (WHERE c.event_type = 'purchase'), 0) AS DOUBLE)
+         AS total_revenue,
+       CAST(count(DISTINCT c.product_id) AS BIGINT) AS products
+FROM pending p LEFT JOIN clean c ON c.fy = p.fy AND c.fm = p.fm
+GROUP BY p.fy, p.fm
+"""
+
+CATEGORY_CONVERSION_TREND = CLEAN_ALL_MONTHS + f"""
+, g AS (
+  SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+         string_split(category_code, '.')[1] AS category_level_1,
+         count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+           AS revenue
+  FROM clean GROUP BY 1, 2, 3
+), r AS (
+  SELECT year, month, category_level_1, CAST(views AS BIGINT) AS views, CAST(purchases AS BIGINT) AS purchases,
+         revenue, {_pct('purchases', 'views')} AS view_to_purchase_pct
+  FROM g
+)
+SELECT *, lag(view_to_purchase_pct) OVER (PARTITION BY category_level_1 ORDER BY year, month) AS previous_pct,
+       round(view_to_purchase_pct
+             - lag(view_to_purchase_pct) OVER (PARTITION BY category_level_1 ORDER BY year, month), 2)
+         AS change_points
+FROM r
+"""
+
+REPEAT_PURCHASE_INTERVAL = CLEAN_ALL_MONTHS + """
+SELECT user_id, CAST(count(*) AS BIGINT) AS purchases, min(event_time) AS first_purchase,
+       max(event_time) AS last_purchase,
+       CASE WHEN count(*) > 1
+            THEN (epoch_us(max(ts)) - epoch_us(min(ts))) / 86400000000.0 / (count(*) - 1) END AS mean_days_between
+FROM clean WHERE event_type = 'purchase' GROUP BY user_id
+"""

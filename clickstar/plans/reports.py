@@ -310,3 +310,15 @@ def late_event_report(spark, tables_dir):
 
 def data_quality_report(spark, tables_dir):
     return audits.data_quality_report(read_shop_events(spark, tables_dir))
+
+
+# --- trends ------------------------------------------------------------------
+
+def category_conversion_trend(spark, tables_dir):
+    """Monthly view-to-purchase rate per top-level category and its change."""
+    return metrics.category_conversion_trend(span_clean(spark, tables_dir))
+
+
+def repeat_purchase_interval(spark, tables_dir):
+    """Per buyer over the span: purchases and the mean days between them."""
+    return metrics.repeat_purchase_interval(span_clean(spark, tables_dir))

@@ -68,6 +68,11 @@ CASES = {
     "pending_months": (jobs.pending_months, reference_sql.PENDING_MONTHS),
     "months_to_restart": (jobs.months_to_restart, reference_sql.MONTHS_TO_RESTART),
     "cumulative_product_summary": (jobs.cumulative_product_summary, reference_sql.CUMULATIVE_PRODUCT_SUMMARY),
+    "category_conversion_trend": (reports.category_conversion_trend, reference_sql.CATEGORY_CONVERSION_TREND),
+    "repeat_purchase_interval": (reports.repeat_purchase_interval, reference_sql.REPEAT_PURCHASE_INTERVAL),
+    "star_join_events": (reports.star_join_events, reference_sql.STAR_JOIN_EVENTS),
+    "load_month": (jobs.load_month, reference_sql.LOAD_MONTH),
+    "backfill_months": (jobs.backfill_months, reference_sql.BACKFILL_MONTHS),
     "stream_clean_to_lake": (stream_jobs.stream_clean_to_lake, reference_sql.CLEAN_EVENTS),
     "stream_dedup_events": (stream_jobs.stream_dedup_events, reference_sql.STREAM_DEDUP_EVENTS),
     "stream_product_funnel": (stream_jobs.stream_product_funnel, reference_sql.STREAM_PRODUCT_FUNNEL),
