@@ -22,8 +22,6 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +36,7 @@ from clickstar.operators.facts import is_type
 from clickstar.operators.history import VersionedTable
 from clickstar.schemas import CATEGORY_LEVELS, CLEAN_COLUMNS, EVENT_COLUMNS
 from clickstar.session import new_run_dir
+from clickstar.streaming.session_state import session_tracker
 from clickstar.sources.events import table_path
 
 #: Identity of a clean row in the stream lake.
@@ -186,51 +185,6 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
-def _merge_intervals(start, end, events, purchases, cents, gap_us: int):
-    """Merge session pieces (any order) whose gap to the pieces before them is at most ``gap_us``.
-
-    Arrays in, arrays out, one entry per resulting session in time order.
-    """
-    order = np.lexsort((end, start))
-    start, end = start[order], end[order]
-    reach = np.maximum.accumulate(end)
-    first = np.ones(len(start), dtype=bool)
-    first[1:] = start[1:] - reach[:-1] > gap_us
-    idx = np.flatnonzero(first)
-    return (start[idx], np.maximum.reduceat(end, idx), np.add.reduceat(events[order], idx),
-            np.add.reduceat(purchases[order], idx), np.add.reduceat(cents[order], idx))
-
-
-def _session_tracker(gap_us: int):
-    empty = np.zeros(0, dtype=np.int64)
-
-    def track(key, batches, state):
-        held = [np.asarray(a, dtype=np.int64) for a in state.get] if state.exists else [empty] * 5
-        pieces = [held]
-        if not state.hasTimedOut:
-            for pdf in batches:
-                t = pdf["t_us"].to_numpy(dtype=np.int64)
-                bought = pdf["event_type"].eq("purchase").fillna(False).to_numpy(dtype=bool)
-                cents = np.where(bought, np.rint(pdf["price"].to_numpy(dtype=float) * 100), 0).astype(np.int64)
-                pieces.append([t, t, np.ones(len(t), dtype=np.int64), bought.astype(np.int64), cents])
-        cols = [np.concatenate([p[k] for p in pieces]) for k in range(5)]
-        if len(cols[0]) == 0:
-            state.remove()
-            return
-        start, end, events, purchases, cents = _merge_intervals(*cols, gap_us)
-        # Sessions that can no longer grow leave the state; the others stay.
-        still_open = end + gap_us >= state.getCurrentWatermarkMs() * 1000
-        if still_open.any():
-            state.update(tuple(a[still_open].tolist() for a in (start, end, events, purchases, cents)))
-            state.setTimeoutTimestamp(int(end[still_open].max() // 1000 + gap_us // 1000 + 1))
-        else:
-            state.remove()
-        if not state.hasTimedOut:
-            yield pd.DataFrame({"user_id": key[0], "start_us": start, "end_us": end, "events": events,
-                                "purchases": purchases, "revenue_cents": cents})
-    return track
-
-
 def user_session_stream(clean: DataFrame, gap_seconds: int = 1800, lateness: str = "31 days") -> DataFrame:
     """Per-shopper activity sessions by an inactivity gap, kept in per-shopper state.
 
@@ -243,7 +197,7 @@ def user_session_stream(clean: DataFrame, gap_seconds: int = 1800, lateness: str
     tracked = (clean.withWatermark("event_time", lateness)
                .select("user_id", "event_time", F.unix_micros("event_time").alias("t_us"), "event_type", "price")
                .groupBy("user_id")
-               .applyInPandasWithState(_session_tracker(gap_seconds * 1_000_000), _EMITTED_SCHEMA,
+               .applyInPandasWithState(session_tracker(gap_seconds * 1_000_000), _EMITTED_SCHEMA,
                                        _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))
     return tracked.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
                           F.timestamp_micros("end_us").alias("session_end"),
