@@ -14,12 +14,12 @@ from __future__ import annotations
 import os
 from datetime import date, datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstar.functions.money import cents_to_money, to_cents
+from clickstar.session import read_parquet_if_exists
 
 MERGE_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType(), False),
@@ -30,16 +30,6 @@ MERGE_LOG_SCHEMA = T.StructType([
 PRODUCT_KEYS = ["product_id", "category_id"]
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
 class VersionedTable:
     """A Parquet table whose versions live in ``<root>/data/v=<n>`` with a merge log
     in ``<root>/log``.
@@ -55,7 +45,7 @@ class VersionedTable:
         self.schema = schema
 
     def _log(self) -> list:
-        log = _read_or_none(self.spark, os.path.join(self.root, "log"), MERGE_LOG_SCHEMA)
+        log = read_parquet_if_exists(self.spark, os.path.join(self.root, "log"), MERGE_LOG_SCHEMA)
         return [] if log is None else log.collect()
 
     def applied(self) -> set[str]:

@@ -78,3 +78,31 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, name), "data")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists on its file system (any Hadoop URI).
+
+    Returns None when the session gives no access to the Hadoop file system
+    (for example over Spark Connect); callers then fall back to trying a read.
+    """
+    jvm = getattr(spark, "_jvm", None) or getattr(spark.sparkContext, "_jvm", None)
+    jsc = getattr(spark.sparkContext, "_jsc", None)
+    if jvm is None or jsc is None:
+        return None
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """Read a Parquet table, or return None if it has not been written yet."""
+    if path_exists(spark, path) is False:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except Exception as err:
+        text = str(err)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return None
+        raise

@@ -22,7 +22,6 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +34,7 @@ from clickstar.operators.clean import add_date_parts, dedup_events, drop_incompl
 from clickstar.operators.facts import is_type
 from clickstar.operators.history import VersionedTable
 from clickstar.schemas import CATEGORY_LEVELS, CLEAN_COLUMNS, EVENT_COLUMNS
-from clickstar.session import new_run_dir
+from clickstar.session import new_run_dir, read_parquet_if_exists
 from clickstar.streaming.session_state import session_tracker
 from clickstar.sources.events import table_path
 
@@ -43,15 +42,6 @@ from clickstar.sources.events import table_path
 LAKE_KEYS = ("source_file", *EVENT_COLUMNS)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def _same_row(left: str, right: str, keys) -> object:
     """Null-safe equality of ``keys`` between two aliased DataFrames (NaN equals NaN)."""
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
@@ -96,7 +86,7 @@ def append_new_clean_rows(batch: DataFrame, lake: str) -> None:
         if not months:
             return
         fresh = staged
-        existing = _read_or_none(spark, lake)
+        existing = read_parquet_if_exists(spark, lake)
         if existing is not None:
             in_months = reduce(lambda a, b: a | b,
                                [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
@@ -245,7 +235,7 @@ def append_new_distinct(batch: DataFrame, out: str) -> None:
         if not dates:
             return
         fresh = staged
-        existing = _read_or_none(spark, out)
+        existing = read_parquet_if_exists(spark, out)
         if existing is not None:
             held = existing.where(F.col("date_id").isin(dates)).select(*EVENT_COLUMNS)
             fresh = staged.alias("n").join(held.alias("o"), _same_row("n", "o", EVENT_COLUMNS), "left_anti")
