@@ -35,7 +35,7 @@ from clickstar.operators.facts import is_type
 from clickstar.operators.history import VersionedTable
 from clickstar.schemas import CATEGORY_LEVELS, CLEAN_COLUMNS, EVENT_COLUMNS
 from clickstar.session import new_run_dir, read_parquet_if_exists
-from clickstar.streaming.session_state import session_tracker
+from clickstar.streaming.session_state import bucket_tracker
 from clickstar.sources.events import table_path
 
 #: Identity of a clean row in the stream lake.
@@ -155,8 +155,8 @@ SESSION_SCHEMA = T.StructType([
     T.StructField("revenue_cents", T.LongType()),
 ])
 
-# What the per-shopper state function emits: times as epoch microseconds, so
-# no time zone is involved on the Python side.
+# What the session state function emits: times as epoch microseconds, so no
+# time zone is involved on the Python side.
 _EMITTED_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("start_us", T.LongType()),
@@ -167,6 +167,7 @@ _EMITTED_SCHEMA = T.StructType([
 ])
 
 _STATE_SCHEMA = T.StructType([
+    T.StructField("users", T.ArrayType(T.StringType())),
     T.StructField("starts", T.ArrayType(T.LongType())),
     T.StructField("ends", T.ArrayType(T.LongType())),
     T.StructField("events", T.ArrayType(T.LongType())),
@@ -175,19 +176,23 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
-def user_session_stream(clean: DataFrame, gap_seconds: int = 1800, lateness: str = "31 days") -> DataFrame:
-    """Per-shopper activity sessions by an inactivity gap, kept in per-shopper state.
+def user_session_stream(clean: DataFrame, gap_seconds: int = 1800, lateness: str = "31 days",
+                        buckets: int = 64) -> DataFrame:
+    """Per-shopper activity sessions by an inactivity gap, kept in stream state.
 
-    The state holds only the shopper's sessions that can still grow (their
-    end plus the gap is after the watermark): one summary row each, not the
-    events. Each trigger emits the sessions that changed; a session leaves
-    the state once the watermark passes its end plus the gap. Rows later
-    than ``lateness`` behind the newest event time are outside the bound.
+    Shoppers are hashed into ``buckets`` state groups. A group's state holds
+    only the sessions of its shoppers that can still grow (end plus gap after
+    the watermark), one summary row each, never the events. Each trigger
+    emits the sessions that changed; a session leaves the state once the
+    watermark passes its end plus the gap. Rows later than ``lateness``
+    behind the newest event time are outside the bound.
     """
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")
     tracked = (clean.withWatermark("event_time", lateness)
-               .select("user_id", "event_time", F.unix_micros("event_time").alias("t_us"), "event_type", "price")
-               .groupBy("user_id")
-               .applyInPandasWithState(session_tracker(gap_seconds * 1_000_000), _EMITTED_SCHEMA,
+               .select(bucket, "user_id", "event_time", F.unix_micros("event_time").alias("t_us"),
+                       "event_type", "price")
+               .groupBy("bucket")
+               .applyInPandasWithState(bucket_tracker(gap_seconds * 1_000_000), _EMITTED_SCHEMA,
                                        _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))
     return tracked.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
                           F.timestamp_micros("end_us").alias("session_end"),

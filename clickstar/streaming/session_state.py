@@ -1,8 +1,14 @@
-"""Per-shopper session state for the streaming sessioniser.
+"""Session state for the streaming sessioniser.
 
-The function built here runs on executors inside ``applyInPandasWithState``.
-It needs only numpy and pandas, and this module is registered with
-cloudpickle to travel by value, so executors do not need clickstar installed.
+Shoppers are hashed into a fixed number of buckets and the state is kept per
+bucket: the still-open sessions of the bucket's shoppers, one summary each
+(user, start, end, events, purchases, cents). One call merges a trigger's new
+events of all shoppers in the bucket with numpy, so the Python work is per
+bucket rather than per shopper.
+
+The functions here run on executors inside ``applyInPandasWithState``. They
+need only numpy and pandas, and the module is registered with cloudpickle to
+travel by value, so executors do not need clickstar installed.
 """
 
 from __future__ import annotations
@@ -15,49 +21,61 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FIELDS = ("users", "starts", "ends", "events", "purchases", "cents")
+
 
-def _merge_intervals(start, end, events, purchases, cents, gap_us: int):
-    """Merge session pieces (any order) whose gap to the pieces before them is at most ``gap_us``.
+def merge_sessions_of_users(users, start, end, events, purchases, cents, changed, gap_us: int):
+    """Merge session pieces per user: consecutive pieces (by start) whose gap to
+    everything before them is at most ``gap_us`` join one session.
 
-    Arrays in, arrays out, one entry per resulting session in time order.
+    All arguments are arrays of equal length; returns the same fields for the
+    merged sessions, ``changed`` being true where any piece was new.
     """
-    order = np.lexsort((end, start))
-    start, end = start[order], end[order]
-    reach = np.maximum.accumulate(end)
-    first = np.ones(len(start), dtype=bool)
-    first[1:] = start[1:] - reach[:-1] > gap_us
+    order = np.lexsort((end, start, users))
+    users, start, end = users[order], start[order], end[order]
+    same_user = np.zeros(len(users), dtype=bool)
+    same_user[1:] = users[1:] == users[:-1]
+    reach = pd.Series(end).groupby(users).cummax().to_numpy()
+    first = np.ones(len(users), dtype=bool)
+    first[1:] = ~same_user[1:] | (start[1:] - reach[:-1] > gap_us)
     idx = np.flatnonzero(first)
-    return (start[idx], np.maximum.reduceat(end, idx), np.add.reduceat(events[order], idx),
-            np.add.reduceat(purchases[order], idx), np.add.reduceat(cents[order], idx))
+    return (users[idx], start[idx], np.maximum.reduceat(end, idx), np.add.reduceat(events[order], idx),
+            np.add.reduceat(purchases[order], idx), np.add.reduceat(cents[order], idx),
+            np.maximum.reduceat(changed[order].astype(np.int8), idx).astype(bool))
 
 
-def session_tracker(gap_us: int):
-    """The state function: merges a shopper's new events into its open sessions,
-    emits every session touched, and keeps only sessions that can still grow."""
-    empty = np.zeros(0, dtype=np.int64)
+def bucket_tracker(gap_us: int):
+    """The state function: merges a bucket's new events into its open sessions,
+    emits the sessions that changed, and keeps only sessions that can still grow."""
 
     def track(key, batches, state):
-        held = [np.asarray(a, dtype=np.int64) for a in state.get] if state.exists else [empty] * 5
-        pieces = [held]
+        if state.exists:
+            held = [np.asarray(a) for a in state.get]
+            held = [held[0].astype(object)] + [a.astype(np.int64) for a in held[1:]]
+        else:
+            held = [np.zeros(0, dtype=object)] + [np.zeros(0, dtype=np.int64)] * 5
+        pieces = [held + [np.zeros(len(held[0]), dtype=bool)]]
         if not state.hasTimedOut:
             for pdf in batches:
                 t = pdf["t_us"].to_numpy(dtype=np.int64)
                 bought = pdf["event_type"].eq("purchase").fillna(False).to_numpy(dtype=bool)
                 cents = np.where(bought, np.rint(pdf["price"].to_numpy(dtype=float) * 100), 0).astype(np.int64)
-                pieces.append([t, t, np.ones(len(t), dtype=np.int64), bought.astype(np.int64), cents])
-        cols = [np.concatenate([p[k] for p in pieces]) for k in range(5)]
+                pieces.append([pdf["user_id"].to_numpy(dtype=object), t, t, np.ones(len(t), dtype=np.int64),
+                               bought.astype(np.int64), cents, np.ones(len(t), dtype=bool)])
+        cols = [np.concatenate([p[k] for p in pieces]) for k in range(7)]
         if len(cols[0]) == 0:
             state.remove()
             return
-        start, end, events, purchases, cents = _merge_intervals(*cols, gap_us)
-        # Sessions that can no longer grow leave the state; the others stay.
+        users, start, end, events, purchases, cents, changed = merge_sessions_of_users(*cols, gap_us)
         still_open = end + gap_us >= state.getCurrentWatermarkMs() * 1000
         if still_open.any():
-            state.update(tuple(a[still_open].tolist() for a in (start, end, events, purchases, cents)))
+            kept = (users, start, end, events, purchases, cents)
+            state.update(tuple(a[still_open].tolist() for a in kept))
             state.setTimeoutTimestamp(int(end[still_open].max() // 1000 + gap_us // 1000 + 1))
         else:
             state.remove()
-        if not state.hasTimedOut:
-            yield pd.DataFrame({"user_id": key[0], "start_us": start, "end_us": end, "events": events,
-                                "purchases": purchases, "revenue_cents": cents})
+        if changed.any():
+            yield pd.DataFrame({"user_id": users[changed], "start_us": start[changed], "end_us": end[changed],
+                                "events": events[changed], "purchases": purchases[changed],
+                                "revenue_cents": cents[changed]})
     return track
