@@ -1,0 +1,58 @@
+"""The vectorised per-bucket session merge equals a plain per-user loop."""
+
+from __future__ import annotations
+
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from clickstar.streaming.session_state import merge_sessions_of_users
+
+GAP = 1800
+
+
+def brute(pieces):
+    out = []
+    by_user = {}
+    for user, start, end, changed in pieces:
+        by_user.setdefault(user, []).append((start, end, changed))
+    for user in sorted(by_user):
+        rows = sorted(by_user[user])
+        cur = list(rows[0])
+        count = 1
+        for start, end, changed in rows[1:]:
+            if start - cur[1] > GAP:
+                out.append((user, cur[0], cur[1], count, cur[2]))
+                cur, count = [start, end, changed], 1
+            else:
+                cur[1] = max(cur[1], end)
+                cur[2] = cur[2] or changed
+                count += 1
+        out.append((user, cur[0], cur[1], count, cur[2]))
+    return sorted(out)
+
+
+piece = st.tuples(st.sampled_from(["a", "b", "c", "bot"]), st.integers(0, 20_000), st.integers(0, 4000),
+                  st.booleans())
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(piece, min_size=1, max_size=60))
+def test_merge_matches_loop(raw):
+    pieces = [(u, s, s + length, ch) for u, s, length, ch in raw]
+    users = np.array([p[0] for p in pieces], dtype=object)
+    start = np.array([p[1] for p in pieces], dtype=np.int64)
+    end = np.array([p[2] for p in pieces], dtype=np.int64)
+    ones = np.ones(len(pieces), dtype=np.int64)
+    changed = np.array([p[3] for p in pieces], dtype=bool)
+    u, s, e, ev, _, _, ch = merge_sessions_of_users(users, start, end, ones, ones * 0, ones * 0, changed, GAP)
+    got = sorted(zip(u.tolist(), s.tolist(), e.tolist(), ev.tolist(), ch.tolist()))
+    assert got == brute(pieces)
+
+
+def test_exact_gap_stays_together():
+    users = np.array(["u", "u", "u"], dtype=object)
+    t = np.array([0, GAP, 2 * GAP + 1], dtype=np.int64)
+    ones = np.ones(3, dtype=np.int64)
+    u, s, e, ev, _, _, _ = merge_sessions_of_users(users, t, t, ones, ones, ones, np.ones(3, bool), GAP)
+    assert list(zip(s.tolist(), e.tolist(), ev.tolist())) == [(0, GAP, 2), (2 * GAP + 1, 2 * GAP + 1, 1)]
