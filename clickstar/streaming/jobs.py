@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -32,7 +32,6 @@ from clickstar.functions.category import category_levels
 from clickstar.functions.money import cents_to_money, to_cents
 from clickstar.operators.clean import add_date_parts, dedup_events, drop_incomplete
 from clickstar.operators.facts import is_type
-from clickstar.operators.history import VersionedTable
 from clickstar.schemas import CATEGORY_LEVELS, CLEAN_COLUMNS, EVENT_COLUMNS
 from clickstar.session import new_run_dir, read_parquet_if_exists
 from clickstar.streaming.session_state import bucket_tracker
@@ -199,22 +198,35 @@ def user_session_stream(clean: DataFrame, gap_seconds: int = 1800, lateness: str
                           "events", "purchases", "revenue_cents")
 
 
-def merge_sessions(current: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Upsert emitted sessions: a stored session of the same shopper lying inside an
-    emitted one was merged into it and is replaced."""
-    inside = ((F.col("c.user_id") == F.col("e.user_id"))
-              & (F.col("c.session_start") >= F.col("e.session_start"))
-              & (F.col("c.session_end") <= F.col("e.session_end")))
-    kept = current.alias("c").join(emitted.alias("e"), inside, "left_anti")
-    return kept.unionByName(emitted)
+def append_emitted_sessions(sink: str):
+    """foreachBatch writer: store a trigger's emitted sessions under ``batch_id=<n>``.
 
-
-def _merge_into(table: VersionedTable):
+    Each trigger writes only what it emitted, so the cost does not grow with
+    the history; a replayed trigger overwrites its own folder, so it is
+    recorded exactly once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(f"batch-{batch_id}", lambda current: merge_sessions(current, batch))
+        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
     return write
 
 
+def resolve_sessions(emitted: DataFrame) -> DataFrame:
+    """Current sessions from every emitted version.
+
+    Sessions only grow: a later version of a session spans every earlier
+    version of it (and of sessions it absorbed). Per shopper, versions sorted
+    by start, longest and newest first, are kept only when they reach past
+    every version before them. The window holds one row per emitted version
+    of the shopper's sessions, not its events.
+    """
+    w = Window.partitionBy("user_id").orderBy(
+        F.col("session_start").asc(), F.col("session_end").desc(), F.col("batch_id").desc())
+    reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return (emitted.withColumn("_reach", reach)
+            .where(F.col("_reach").isNull() | (F.col("session_end") > F.col("_reach")))
+            .drop("_reach", "batch_id"))
+
+
 # --- runnable queries ----------------------------------------------------------
 
 def _stage_lake(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
@@ -288,10 +300,10 @@ def stream_user_sessions(spark, tables_dir, run_dir=None):
     """Gap-based shopper sessions over the clean event stream."""
     run_dir = run_dir or new_run_dir(spark, "stream_sessions")
     lake = _stage_lake(spark, tables_dir, run_dir)
-    table = VersionedTable(spark, os.path.join(run_dir, "sessions"), SESSION_SCHEMA)
+    sink = os.path.join(run_dir, "sessions")
     sessions = user_session_stream(lake_stream(spark, lake))
-    _run(sessions.writeStream.outputMode("update").foreachBatch(_merge_into(table)),
+    _run(sessions.writeStream.outputMode("update").foreachBatch(append_emitted_sessions(sink)),
          os.path.join(run_dir, "checkpoints", "sessions"), None)
-    return table.read().select(
+    return resolve_sessions(spark.read.parquet(sink)).select(
         "user_id", "session_start", "session_end", "events", "purchases",
         cents_to_money("revenue_cents").alias("revenue"))

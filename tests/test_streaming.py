@@ -95,13 +95,13 @@ def _drive(spark, scratch, paths, with_sessions):
     from pyspark.sql import functions as F
     inbox, lake = os.path.join(scratch, "inbox"), os.path.join(scratch, "lake")
     funnel_out, hourly_out = os.path.join(scratch, "funnel"), os.path.join(scratch, "hourly")
-    table = sj.VersionedTable(spark, os.path.join(scratch, "sessions"), sj.SESSION_SCHEMA)
+    sink = os.path.join(scratch, "sessions")
     for path in paths:
         arrive(path, inbox)
         sj.run_clean_to_lake(spark, inbox, lake, os.path.join(scratch, "ck_lake"))
         if with_sessions:
             sj._run(sj.user_session_stream(sj.lake_stream(spark, lake)).writeStream.outputMode("update")
-                    .foreachBatch(sj._merge_into(table)), os.path.join(scratch, "ck_s"), None)
+                    .foreachBatch(sj.append_emitted_sessions(sink)), os.path.join(scratch, "ck_s"), None)
         else:
             sj._run(sj.product_funnel_stream(sj.lake_stream(spark, lake)).writeStream.outputMode("complete")
                     .foreachBatch(sj._overwrite(funnel_out)), os.path.join(scratch, "ck_f"), None)
@@ -109,7 +109,8 @@ def _drive(spark, scratch, paths, with_sessions):
                     .foreachBatch(sj._overwrite(hourly_out)), os.path.join(scratch, "ck_h"), None)
     cents = (F.col("revenue_cents") / 100.0).alias("revenue")
     if with_sessions:
-        return table.read().select("user_id", "session_start", "session_end", "events", "purchases", cents)
+        resolved = sj.resolve_sessions(spark.read.parquet(sink))
+        return resolved.select("user_id", "session_start", "session_end", "events", "purchases", cents)
     funnel = spark.read.parquet(funnel_out).select("product_id", "view", "cart", "purchase", cents)
     hourly = spark.read.parquet(hourly_out).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
@@ -126,3 +127,20 @@ def test_funnel_and_hourly_in_any_arrival_order(spark, sf0001, arrivals, scratch
 def test_sessions_over_arrivals_in_time_order(spark, sf0001, in_order, scratch):
     sessions = _drive(spark, scratch, in_order, with_sessions=True)
     assert oracle.diff(sessions, reference_sql.STREAM_USER_SESSIONS, sf0001) is None
+
+
+def test_resolve_keeps_latest_and_widest_versions(spark):
+    from datetime import datetime
+    def t(minute):
+        return datetime(2024, 1, 1, 10, minute)
+    # Made-up emitted versions: a session re-emitted with one more event at the
+    # same span, a session absorbed by a later, wider one, and an untouched one.
+    emitted = spark.createDataFrame([
+        ("u", t(0), t(10), 2, 0, 0, 0), ("u", t(0), t(10), 3, 0, 0, 1),
+        ("v", t(20), t(25), 1, 0, 0, 0), ("v", t(5), t(30), 4, 0, 0, 2),
+        ("w", t(1), t(1), 1, 0, 0, 0),
+    ], "user_id string, session_start timestamp, session_end timestamp, events long, purchases long, "
+       "revenue_cents long, batch_id int")
+    got = sorted((r.user_id, r.session_start.minute, r.session_end.minute, r.events)
+                 for r in sj.resolve_sessions(emitted).collect())
+    assert got == [("u", 0, 10, 3), ("v", 5, 30, 4), ("w", 1, 1, 1)]
