@@ -4,7 +4,7 @@ Two stages, each with its own checkpoint:
 
 1. **Extract.** New export files are read as a stream. Each micro-batch is
    cleaned against its files' months and appended to a stream lake after an
-   anti-join with the lake's affected months, so a copy arriving in a later
+   anti-join with the lake's affected days, so a copy arriving in a later
    batch, or a batch replayed after a crash, is not written twice. The lake
    keeps ``source_file`` and ``category_code`` beside the clean columns to
    make that comparison exact.
@@ -81,15 +81,16 @@ def append_new_clean_rows(batch: DataFrame, lake: str) -> None:
     spark = batch.sparkSession
     staged = clean_batch(batch).persist()
     try:
-        months = [(r.year, r.month) for r in staged.select("year", "month").distinct().collect()]
-        if not months:
+        days = [(r.year, r.month, r.day) for r in staged.select("year", "month", "day").distinct().collect()]
+        if not days:
             return
         fresh = staged
         existing = read_parquet_if_exists(spark, lake)
         if existing is not None:
-            in_months = reduce(lambda a, b: a | b,
-                               [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
-            held = existing.where(in_months).select(*LAKE_KEYS)
+            # Only the day partitions this batch touches are read (partition pruning).
+            in_days = reduce(lambda a, b: a | b, [
+                (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) for y, m, d in days])
+            held = existing.where(in_days).select(*LAKE_KEYS)
             fresh = staged.alias("n").join(held.alias("o"), _same_row("n", "o", LAKE_KEYS), "left_anti")
         (fresh.select(*LAKE_KEYS, *CATEGORY_LEVELS, "year", "month", "day")
          .hint("rebalance", "year", "month", "day")
