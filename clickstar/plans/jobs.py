@@ -20,7 +20,7 @@ from clickstar.functions.money import money_sum
 from clickstar.operators import dimensions, forecast, history, lines
 from clickstar.plans import monthly, schedule
 from clickstar.plans.reports import REPORT_MONTH, REPORT_YEAR, month_clean, month_fact, span_clean
-from clickstar.session import ensure_checkpoint_dir, new_run_dir
+from clickstar.session import materialize, new_run_dir
 from clickstar.sources.events import read_export, read_shop_events, read_table
 from clickstar.sources.lake import read_event_lake, read_event_month
 from clickstar.sources.warehouse import ParquetWarehouse
@@ -151,16 +151,16 @@ def parse_event_lines(spark, tables_dir):
 def quarantine_event_lines(spark, tables_dir, run_dir=None):
     """Split parsed lines into accepted rows and a quarantine of rejected lines with reasons.
 
-    Both are written under the run folder; the quarantine is returned.
+    One pass over the lines writes both, as the ``status=accepted`` and
+    ``status=quarantine`` partitions of the run folder; the quarantine is
+    returned.
     """
     run_dir = run_dir or new_run_dir(spark, "quarantine")
-    parsed = lines.parse_lines(read_table(spark, tables_dir, "event_lines"))
-    checked = lines.check_lines(parsed)
-    checked.where(F.size("reasons") == 0).drop("reasons", "n_fields") \
-        .write.mode("overwrite").parquet(os.path.join(run_dir, "accepted"))
-    checked.where(F.size("reasons") > 0).select("file_name", "line_no", "reasons") \
-        .write.mode("overwrite").parquet(os.path.join(run_dir, "quarantine"))
-    return spark.read.parquet(os.path.join(run_dir, "quarantine"))
+    checked = lines.check_lines(lines.parse_lines(read_table(spark, tables_dir, "event_lines")))
+    status = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("quarantine"))
+    out = os.path.join(run_dir, "lines")
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
+    return spark.read.parquet(os.path.join(out, "status=quarantine")).select("file_name", "line_no", "reasons")
 
 
 # --- forecasts -----------------------------------------------------------
@@ -186,14 +186,13 @@ def forecast_backtest(spark, tables_dir, first=(2023, 10), last=(2024, 2)):
     """For each training month from ``first`` to ``last``, the error of its forecast
     over the next month's observed days.
 
-    Daily revenue of every month is computed in one pass and checkpointed to
-    the shared folder, so each of the small fits reads a few hundred rows.
+    Daily revenue of every month is computed in one pass and written to the
+    shared folder, so each of the small fits reads a few hundred rows.
     """
-    ensure_checkpoint_dir(spark)
-    daily = (span_clean(spark, tables_dir)
-             .groupBy(utc_date("event_time").alias("date_id"))
-             .agg(money_sum("price", where=F.col("event_type") == "purchase").alias("total_revenue"))
-             .checkpoint())
+    daily = materialize(spark, span_clean(spark, tables_dir)
+                        .groupBy(utc_date("event_time").alias("date_id"))
+                        .agg(money_sum("price", where=F.col("event_type") == "purchase").alias("total_revenue")),
+                        "daily_revenue")
     results = []
     y, m = first
     while (y, m) <= last:

@@ -191,3 +191,16 @@ def test_gap_sessions_on_sample_month(spark, sf001):
            for r in sessions.user_sessions_by_gap(cleaned).collect()}
     assert got == brute_gap_sessions(rows)
     assert sessions.user_sessions_by_gap(cleaned).agg(F.sum("events")).first()[0] == len(rows)
+
+
+def test_quarantine_job_keeps_every_rejected_line(spark, sf001, scratch):
+    from clickstar.plans import jobs
+    table = pq.read_table(os.path.join(sf001, "event_lines.parquet")).to_pylist()
+    parsed = brute_parse([(r["file_name"], r["line_no"], r["line"]) for r in table])
+    expected = {key: brute_reasons(key[0], values, n) for key, (values, n) in parsed.items()}
+    rejected = {key: reasons for key, reasons in expected.items() if reasons}
+    got = {(r.file_name, r.line_no): list(r.reasons)
+           for r in jobs.quarantine_event_lines(spark, sf001, run_dir=scratch).collect()}
+    assert got == rejected
+    accepted = spark.read.parquet(os.path.join(scratch, "lines", "status=accepted"))
+    assert accepted.count() == len(parsed) - len(rejected)
