@@ -166,19 +166,23 @@ def quarantine_event_lines(spark, tables_dir, run_dir=None):
 # --- forecasts -----------------------------------------------------------
 
 def daily_revenue_features(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Training rows of the daily revenue model for the month."""
     return forecast.daily_revenue_features(month_fact(spark, tables_dir, year, month))
 
 
 def fit_daily_revenue_model(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Coefficients of the month's daily revenue model."""
     model = forecast.fit_revenue_model(daily_revenue_features(spark, tables_dir, year, month))
     return forecast.model_coefficients(spark, model)
 
 
 def forecast_daily_revenue(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Predicted revenue for each day of the next month."""
     return forecast.forecast_daily_revenue(spark, month_fact(spark, tables_dir, year, month), year, month)
 
 
 def forecast_hourly_revenue(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Hourly revenue model predictions for hours 0 to 23."""
     return forecast.forecast_hourly_revenue(spark, month_fact(spark, tables_dir, year, month))
 
 

@@ -81,26 +81,32 @@ def purchase_events(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
 # --- dimensions and facts -------------------------------------------------
 
 def dim_date(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Date dimension of the month: one row per UTC date with events."""
     return dimensions.dim_date(month_clean(spark, tables_dir, year, month))
 
 
 def dim_time(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Hour dimension of the month: one row per UTC hour with events, with day parts."""
     return dimensions.dim_time(month_clean(spark, tables_dir, year, month))
 
 
 def dim_category(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Category dimension of the month: each id with its four path levels."""
     return dimensions.dim_category(month_clean(spark, tables_dir, year, month))
 
 
 def dim_product(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Product dimension of the month: least brand and its mean distinct price per product and category."""
     return dimensions.dim_product(month_clean(spark, tables_dir, year, month))
 
 
 def product_avg_price(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Mean of the distinct prices per product, category and brand in the month."""
     return dimensions.product_avg_price(month_clean(spark, tables_dir, year, month))
 
 
 def product_price_list(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Every distinct (product, brand, category, price) of the month."""
     return dimensions.product_price_list(month_clean(spark, tables_dir, year, month))
 
 
@@ -111,14 +117,17 @@ def lookup_product(spark, tables_dir, product_id="1000013", year=REPORT_YEAR, mo
 
 
 def fact_events(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Event fact of the month: one row per clean event."""
     return month_fact(spark, tables_dir, year, month)
 
 
 def fact_summary(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Per-product funnel, conversion and exact revenue of the month."""
     return facts.fact_summary(month_clean(spark, tables_dir, year, month))
 
 
 def star_join_events(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Fact rows widened with product, category, hour and date attributes, without multiplying rows."""
     # The fact and all four dimensions come from the same clean month: clean it once.
     cleaned = materialize(spark, month_clean(spark, tables_dir, year, month), "clean_month")
     return facts.star_join(facts.fact_events(cleaned), dimensions.dim_product(cleaned),
@@ -129,34 +138,42 @@ def star_join_events(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
 # --- per product ---------------------------------------------------------
 
 def product_event_counts(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Long-form event counts per product and event type as written."""
     return metrics.product_event_counts(month_clean(spark, tables_dir, year, month))
 
 
 def product_funnel(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Per-product view, cart and purchase counts."""
     return metrics.product_funnel(month_clean(spark, tables_dir, year, month))
 
 
 def product_conversion(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Per-product funnel with total events and purchase conversion."""
     return metrics.product_conversion(product_funnel(spark, tables_dir, year, month))
 
 
 def product_revenue(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Exact purchase revenue per product bought in the month."""
     return metrics.product_revenue(month_clean(spark, tables_dir, year, month))
 
 
 def categories_per_product(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Key audit: distinct categories per product."""
     return metrics.categories_per_product(month_clean(spark, tables_dir, year, month))
 
 
 def brand_rows_per_product(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Key audit: product dimension rows with a brand, per product."""
     return metrics.brand_rows_per_product(dim_product(spark, tables_dir, year, month))
 
 
 def top_products_by_events(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """The twenty products with the most recognised events."""
     return metrics.top_products(fact_summary(spark, tables_dir, year, month), 20)
 
 
 def top_key_conflicts(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """The twenty products under the most distinct categories."""
     audit = categories_per_product(spark, tables_dir, year, month)
     return metrics.top_key_conflicts(audit, "count", 20, "n_categories")
 
@@ -164,52 +181,64 @@ def top_key_conflicts(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
 # --- series ----------------------------------------------------------------
 
 def daily_revenue(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Exact purchase revenue per UTC date of the month."""
     return metrics.daily_revenue(month_fact(spark, tables_dir, year, month))
 
 
 def hourly_revenue(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Exact purchase revenue per UTC hour of day over the month."""
     return metrics.hourly_revenue(month_fact(spark, tables_dir, year, month))
 
 
 def daily_event_counts(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Events of any type per UTC date of the month."""
     return metrics.daily_event_counts(month_fact(spark, tables_dir, year, month))
 
 
 # --- categories, brands and segments -------------------------------------------
 
 def category_event_counts(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Long-form event counts per category and event type."""
     return metrics.category_event_counts(month_clean(spark, tables_dir, year, month))
 
 
 def category_view_cart(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Views and carts per category, NULL where none."""
     return metrics.category_view_cart(month_clean(spark, tables_dir, year, month))
 
 
 def brand_event_counts(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Events of any type per brand as written."""
     return metrics.brand_event_counts(month_clean(spark, tables_dir, year, month))
 
 
 def top_brands(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """The twenty brands with the most events."""
     return metrics.top_brands(month_clean(spark, tables_dir, year, month), 20)
 
 
 def segment_funnel(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Counts and purchase revenue per date, hour, brand and top category level."""
     return metrics.segment_funnel(star_join_events(spark, tables_dir, year, month))
 
 
 def segment_conversion(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Segment funnel with view- and cart-to-purchase rates."""
     return metrics.segment_conversion(segment_funnel(spark, tables_dir, year, month))
 
 
 def category_revenue_rollup(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Events, purchases and revenue rolled up the category tree with a grand total."""
     return metrics.category_revenue_rollup(month_clean(spark, tables_dir, year, month))
 
 
 def brand_revenue_share(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Each brand's purchase revenue, share of the month and rank."""
     return metrics.brand_revenue_share(month_clean(spark, tables_dir, year, month))
 
 
 def top_products_per_category(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """The five best-selling products of each top-level category."""
     cleaned = (month_raw(spark, tables_dir, year, month)
                .transform(clean.dedup_events)
                .transform(clean.drop_incomplete)
@@ -218,55 +247,67 @@ def top_products_per_category(spark, tables_dir, year=REPORT_YEAR, month=REPORT_
 
 
 def conversion_by_price_band(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Funnel counts, revenue and purchase-per-view rate per price band."""
     return metrics.conversion_by_price_band(month_clean(spark, tables_dir, year, month))
 
 
 # --- whole span --------------------------------------------------------------
 
 def monthly_kpis(spark, tables_dir):
+    """Headline figures per month of the span."""
     return metrics.monthly_kpis(span_clean(spark, tables_dir))
 
 
 def weekday_hour_heatmap(spark, tables_dir):
+    """Events, purchases and revenue by weekday and hour over the span."""
     return metrics.weekday_hour_heatmap(span_clean(spark, tables_dir))
 
 
 def daily_active_users(spark, tables_dir):
+    """Distinct shoppers, sessions and buyers per date over the span."""
     return metrics.daily_active_users(span_clean(spark, tables_dir))
 
 
 def new_vs_returning_users(spark, tables_dir):
+    """Each date's shoppers split into first-time and returning."""
     return metrics.new_vs_returning_users(span_clean(spark, tables_dir))
 
 
 def user_purchase_summary(spark, tables_dir):
+    """Per buyer over the span: purchases, revenue, first and last purchase, sessions."""
     return metrics.user_purchase_summary(span_clean(spark, tables_dir))
 
 
 def price_change_events(spark, tables_dir):
+    """Day-to-day changes of each product's lowest daily price over the span."""
     return metrics.price_change_events(span_clean(spark, tables_dir))
 
 
 # --- sessions ----------------------------------------------------------------
 
 def session_summary(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """One summary row per logged session of the month."""
     return sessions.session_summary(month_clean(spark, tables_dir, year, month))
 
 
 def session_funnel(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Sessions that viewed, carted and bought per date of their first event."""
     return sessions.session_funnel(month_clean(spark, tables_dir, year, month))
 
 
 def cart_abandonment(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Per product, carted sessions that did not buy it."""
     return sessions.cart_abandonment(month_clean(spark, tables_dir, year, month))
 
 
 def user_sessions_by_gap(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Activity sessions rebuilt by a 30-minute inactivity gap."""
     return sessions.user_sessions_by_gap(month_clean(spark, tables_dir, year, month),
                                          stage=lambda rows: materialize(spark, rows, "gap_rows"))
 
 
 def time_to_purchase(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Seconds from first viewing a product in the session to each purchase."""
     # Views and purchases are read in two branches: clean the month once.
     relevant = (month_clean(spark, tables_dir, year, month)
                 .where(F.col("event_type").isin("view", "purchase"))
@@ -275,20 +316,24 @@ def time_to_purchase(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
 
 
 def sampled_session_funnel(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Session funnel shares estimated from a 20% hash sample of sessions."""
     return sessions.sampled_session_funnel(month_clean(spark, tables_dir, year, month), fraction=0.2)
 
 
 # --- approximate ------------------------------------------------------------
 
 def approx_daily_unique_users(spark, tables_dir):
+    """Approximate distinct shoppers per date over the span (HyperLogLog++)."""
     return approx.approx_daily_unique_users(span_clean(spark, tables_dir))
 
 
 def approx_price_quantiles(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
+    """Approximate median, 90th and 99th percentile price per top-level category."""
     return approx.approx_price_quantiles(month_clean(spark, tables_dir, year, month))
 
 
 def approx_heavy_products(spark, tables_dir):
+    """Products with at least 1% of all views, found with a frequent-items summary."""
     # The summary pass and the counting pass both read the views: clean once.
     views = span_clean(spark, tables_dir).where(F.col("event_type") == "view").select("event_type", "product_id")
     return approx.approx_heavy_products(materialize(spark, views, "views"))
@@ -297,18 +342,22 @@ def approx_heavy_products(spark, tables_dir):
 # --- audits ------------------------------------------------------------------
 
 def category_id_conflicts(spark, tables_dir):
+    """Key audit over all exports: category ids with several paths."""
     return audits.category_id_conflicts(read_shop_events(spark, tables_dir))
 
 
 def brand_conflicts(spark, tables_dir):
+    """Key audit over all exports: products with several brand spellings."""
     return audits.brand_conflicts(read_shop_events(spark, tables_dir))
 
 
 def late_event_report(spark, tables_dir):
+    """Rows outside their file's month, per file and kind."""
     return audits.late_event_report(read_shop_events(spark, tables_dir))
 
 
 def data_quality_report(spark, tables_dir):
+    """Per export file and column: rows, copies, NULLs and distinct values."""
     return audits.data_quality_report(read_shop_events(spark, tables_dir))
 
 
