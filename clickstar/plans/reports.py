@@ -39,6 +39,7 @@ def span_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_fact(spark: SparkSession, tables_dir: str, year: int = REPORT_YEAR,
                month: int = REPORT_MONTH) -> DataFrame:
+    """The event fact of one month's clean rows."""
     return facts.fact_events(month_clean(spark, tables_dir, year, month))
 
 
