@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, written for DuckDB over the same tables.
+"""SQL statements of what the reports return, written for DuckDB over the same tables.
 
 Each constant states independently, in plain SQL, what one report returns.
 The tables are visible as views named ``shop_events``, ``event_lines`` and

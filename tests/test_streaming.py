@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import oracle
-from clickstar.plans import reference_sql
+from clickstar.plans import report_sql
 from clickstar.streaming import jobs as sj
 
 
@@ -64,11 +64,11 @@ def test_lake_from_several_arrivals_and_restart(spark, sf0001, arrivals, scratch
     # A restart with nothing new, and a batch replayed by hand, change nothing.
     sj.run_clean_to_lake(spark, inbox, lake, ckpt)
     sj.append_new_clean_rows(spark.read.parquet(arrivals[1]), lake)
-    got = spark.read.parquet(lake).select(*reference_sql_columns())
-    assert oracle.diff(got, reference_sql.CLEAN_EVENTS, sf0001) is None
+    got = spark.read.parquet(lake).select(*report_sql_columns())
+    assert oracle.diff(got, report_sql.CLEAN_EVENTS, sf0001) is None
 
 
-def reference_sql_columns():
+def report_sql_columns():
     from clickstar.schemas import CLEAN_COLUMNS
     return list(CLEAN_COLUMNS)
 
@@ -88,7 +88,7 @@ def test_copy_arriving_later_is_written_once(spark, sf0001, scratch):
 def test_dedup_stream_restart(spark, sf0001, scratch):
     sj.stream_dedup_events(spark, sf0001, run_dir=scratch)
     got = sj.stream_dedup_events(spark, sf0001, run_dir=scratch)
-    assert oracle.diff(got, reference_sql.STREAM_DEDUP_EVENTS, sf0001) is None
+    assert oracle.diff(got, report_sql.STREAM_DEDUP_EVENTS, sf0001) is None
 
 
 def _drive(spark, scratch, paths, with_sessions):
@@ -120,13 +120,13 @@ def _drive(spark, scratch, paths, with_sessions):
 
 def test_funnel_and_hourly_in_any_arrival_order(spark, sf0001, arrivals, scratch):
     funnel, hourly = _drive(spark, scratch, arrivals, with_sessions=False)
-    assert oracle.diff(funnel, reference_sql.STREAM_PRODUCT_FUNNEL, sf0001) is None
-    assert oracle.diff(hourly, reference_sql.STREAM_HOURLY_REVENUE, sf0001) is None
+    assert oracle.diff(funnel, report_sql.STREAM_PRODUCT_FUNNEL, sf0001) is None
+    assert oracle.diff(hourly, report_sql.STREAM_HOURLY_REVENUE, sf0001) is None
 
 
 def test_sessions_over_arrivals_in_time_order(spark, sf0001, in_order, scratch):
     sessions = _drive(spark, scratch, in_order, with_sessions=True)
-    assert oracle.diff(sessions, reference_sql.STREAM_USER_SESSIONS, sf0001) is None
+    assert oracle.diff(sessions, report_sql.STREAM_USER_SESSIONS, sf0001) is None
 
 
 def test_resolve_keeps_latest_and_widest_versions(spark):
