@@ -788,3 +788,62 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS purchases, min(event_time) AS first_
             THEN (epoch_us(max(ts)) - epoch_us(min(ts))) / 86400000000.0 / (count(*) - 1) END AS mean_days_between
 FROM clean WHERE event_type = 'purchase' GROUP BY user_id
 """
+
+# Raw export lines split into fields (a leading comma is added so every field
+# follows one; a quoted field starts with a double quote and doubles inner
+# quotes), unquoted, and typed: two accepted time layouts read as UTC, and
+# plain decimal numbers as prices.
+_PARSED_LINES = r"""
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM event_lines
+), f AS (
+  SELECT file_name, line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fs
+  FROM l
+  WHERE line <> ''
+    AND line <> 'event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session'
+), u AS (
+  SELECT file_name, line_no, len(fs) AS n_fields,
+         list_transform(fs, lambda x: CASE WHEN x = '' THEN NULL
+                                      WHEN x LIKE '"%"' THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+                                      ELSE x END) AS v
+  FROM f
+), parsed AS (
+  SELECT file_name, line_no, n_fields,
+         CASE WHEN regexp_full_match(trim(v[1]), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')
+                OR regexp_full_match(trim(v[1]), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+              THEN try_strptime(substr(trim(v[1]), 1, 10) || ' ' || substr(trim(v[1]), 12, 8), '%Y-%m-%d %H:%M:%S')
+                   AT TIME ZONE 'UTC' END AS event_time,
+         v[2] AS event_type, v[3] AS product_id, v[4] AS category_id, v[5] AS category_code, v[6] AS brand,
+         CASE WHEN regexp_full_match(trim(v[7]), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+              THEN CAST(trim(v[7]) AS DOUBLE) END AS price,
+         v[8] AS user_id, v[9] AS user_session
+  FROM u
+)
+"""
+
+PARSE_EVENT_LINES = _PARSED_LINES + """
+SELECT file_name, line_no, event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session
+FROM parsed
+"""
+
+QUARANTINE_EVENT_LINES = _PARSED_LINES + r"""
+, checked AS (
+  SELECT file_name, line_no,
+         list_filter([
+           CASE WHEN n_fields <> 9 THEN 'field_count' END,
+           CASE WHEN event_time IS NULL THEN 'bad_time' END,
+           CASE WHEN price IS NULL OR isnan(price) THEN 'bad_price' END,
+           CASE WHEN product_id IS NULL OR category_id IS NULL OR category_code IS NULL OR brand IS NULL
+                  OR user_id IS NULL OR user_session IS NULL THEN 'missing_field' END,
+           CASE WHEN event_time IS NOT NULL AND NOT (
+                  year(event_time AT TIME ZONE 'UTC') = CAST(regexp_extract(file_name, '(\d{4})-([A-Za-z]{3})\.csv$', 1) AS INTEGER)
+                  AND month(event_time AT TIME ZONE 'UTC') = list_position(
+                        ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                        regexp_extract(file_name, '(\d{4})-([A-Za-z]{3})\.csv$', 2)))
+                THEN 'wrong_month' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM parsed
+)
+SELECT file_name, line_no, reasons FROM checked WHERE len(reasons) > 0
+"""

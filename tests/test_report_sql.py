@@ -70,6 +70,8 @@ CASES = {
     "cumulative_product_summary": (jobs.cumulative_product_summary, report_sql.CUMULATIVE_PRODUCT_SUMMARY),
     "category_conversion_trend": (reports.category_conversion_trend, report_sql.CATEGORY_CONVERSION_TREND),
     "repeat_purchase_interval": (reports.repeat_purchase_interval, report_sql.REPEAT_PURCHASE_INTERVAL),
+    "parse_event_lines": (jobs.parse_event_lines, report_sql.PARSE_EVENT_LINES),
+    "quarantine_event_lines": (jobs.quarantine_event_lines, report_sql.QUARANTINE_EVENT_LINES),
     "star_join_events": (reports.star_join_events, report_sql.STAR_JOIN_EVENTS),
     "load_month": (jobs.load_month, report_sql.LOAD_MONTH),
     "backfill_months": (jobs.backfill_months, report_sql.BACKFILL_MONTHS),
