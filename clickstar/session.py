@@ -13,14 +13,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Settings every clickstar job expects: UTC calendar, adaptive execution
-#: (coalesces small shuffles, splits skewed join partitions at run time).
+#: Settings clickstar jobs are planned for: UTC calendar; adaptive execution
+#: (coalesces small shuffle partitions towards the advisory size, splits
+#: skewed join partitions at run time); RocksDB for streaming state, so large
+#: state lives on local disk rather than the executor heap, with changelog
+#: checkpoints that upload only what changed per trigger.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
