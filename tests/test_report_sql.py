@@ -87,3 +87,17 @@ CASES = {
 def test_matches_report_sql(spark, sf001, name):
     run, sql = CASES[name]
     assert oracle.diff(run(spark, sf001), sql, sf001) is None
+
+
+ZONE_SENSITIVE = ["dim_date", "dim_time", "hourly_revenue", "weekday_hour_heatmap", "late_event_report",
+                  "parse_event_lines", "fact_summary", "session_funnel", "category_revenue_rollup",
+                  "forecast_daily_revenue", "clean_events"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_same_result_with_other_zone_and_ansi_off(spark, sf001, name):
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/New_York")
+    other.conf.set("spark.sql.ansi.enabled", "false")
+    run, sql = CASES[name]
+    assert oracle.diff(run(other, sf001), sql, sf001) is None
