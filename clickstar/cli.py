@@ -100,7 +100,8 @@ def main(argv: list[str] | None = None) -> int:
             kwargs = {"year": args.year, "month": args.month}
         df = run(spark, args.tables, **kwargs)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            # Never replace what is at a path the caller named: fail if it exists.
+            df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(50, truncate=False)
     return 0
