@@ -101,3 +101,17 @@ def test_same_result_with_other_zone_and_ansi_off(spark, sf001, name):
     other.conf.set("spark.sql.ansi.enabled", "false")
     run, sql = CASES[name]
     assert oracle.diff(run(other, sf001), sql, sf001) is None
+
+
+ON_ODD_TABLES = ["dedup_events", "drop_incomplete_events", "clean_events", "dim_product", "dim_category",
+                 "fact_summary", "star_join_events", "segment_conversion", "session_summary",
+                 "user_sessions_by_gap", "data_quality_report", "brand_conflicts", "parse_event_lines",
+                 "quarantine_event_lines", "months_to_restart", "pending_months"]
+
+
+@pytest.mark.parametrize("name", ON_ODD_TABLES)
+def test_matches_on_odd_tables(spark, name):
+    from conftest import data_dir
+    odd = data_dir("odd")
+    run, sql = CASES[name]
+    assert oracle.diff(run(spark, odd), sql, odd) is None
