@@ -176,24 +176,28 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
-def user_session_stream(clean: DataFrame, gap_seconds: int = 1800, lateness: str = "31 days",
+def user_session_stream(clean: DataFrame, gap_seconds: int = 1800, lateness: str | None = None,
                         buckets: int = 64) -> DataFrame:
     """Per-shopper activity sessions by an inactivity gap, kept in stream state.
 
-    Shoppers are hashed into ``buckets`` state groups. A group's state holds
-    only the sessions of its shoppers that can still grow (end plus gap after
-    the watermark), one summary row each, never the events. Each trigger
-    emits the sessions that changed; a session leaves the state once the
-    watermark passes its end plus the gap. Rows later than ``lateness``
-    behind the newest event time are outside the bound.
+    State is grouped by (shopper bucket, UTC day): each group holds the day's
+    session fragments of its shoppers, one summary row each, never the
+    events, and a trigger touches only the groups it has rows for. Each
+    trigger emits the fragments that changed; :func:`resolve_sessions` joins
+    fragments across midnight when reading. Without ``lateness`` nothing is
+    dropped, so the result is the same for any arrival order; with it, rows
+    later than that behind the newest event time are dropped and days whose
+    sessions can no longer grow leave the state.
     """
+    stream = clean.withWatermark("event_time", lateness) if lateness else clean
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")
-    tracked = (clean.withWatermark("event_time", lateness)
-               .select(bucket, "user_id", "event_time", F.unix_micros("event_time").alias("t_us"),
-                       "event_type", "price")
-               .groupBy("bucket")
-               .applyInPandasWithState(bucket_tracker(gap_seconds * 1_000_000), _EMITTED_SCHEMA,
-                                       _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))
+    timeout = GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout
+    tracked = (stream
+               .select(bucket, utc_date("event_time").alias("day"), "user_id", "event_time",
+                       F.unix_micros("event_time").alias("t_us"), "event_type", "price")
+               .groupBy("bucket", "day")
+               .applyInPandasWithState(bucket_tracker(gap_seconds * 1_000_000, evict=bool(lateness)),
+                                       _EMITTED_SCHEMA, _STATE_SCHEMA, "update", timeout))
     return tracked.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
                           F.timestamp_micros("end_us").alias("session_end"),
                           "events", "purchases", "revenue_cents")
@@ -211,21 +215,35 @@ def append_emitted_sessions(sink: str):
     return write
 
 
-def resolve_sessions(emitted: DataFrame) -> DataFrame:
-    """Current sessions from every emitted version.
+def resolve_sessions(emitted: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Current sessions from every emitted fragment version.
 
-    Sessions only grow: a later version of a session spans every earlier
-    version of it (and of sessions it absorbed). Per shopper, versions sorted
-    by start, longest and newest first, are kept only when they reach past
-    every version before them. The window holds one row per emitted version
-    of the shopper's sessions, not its events.
+    Fragments only grow: a later version spans every earlier version of it
+    (and of fragments it absorbed). Per shopper, versions sorted by start,
+    longest and newest first, are kept only when they reach past every
+    version before them. The surviving fragments, one per day part of a
+    session, are then joined when the gap between them is at most
+    ``gap_seconds`` (a session running over midnight). Both windows hold one
+    row per fragment of the shopper, not its events.
     """
     w = Window.partitionBy("user_id").orderBy(
         F.col("session_start").asc(), F.col("session_end").desc(), F.col("batch_id").desc())
     reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return (emitted.withColumn("_reach", reach)
-            .where(F.col("_reach").isNull() | (F.col("session_end") > F.col("_reach")))
-            .drop("_reach", "batch_id"))
+    fragments = (emitted.withColumn("_reach", reach)
+                 .where(F.col("_reach").isNull() | (F.col("session_end") > F.col("_reach")))
+                 .drop("_reach", "batch_id"))
+    ordered = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    before = F.max(F.unix_micros("session_end")).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = (before.isNull() | (F.unix_micros("session_start") - before > gap_seconds * 1_000_000)).cast("int")
+    numbered = (fragments.withColumn("_new", starts)
+                .withColumn("_sid", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
+    return numbered.groupBy("user_id", "_sid").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("revenue_cents").alias("revenue_cents"),
+    ).drop("_sid")
 
 
 # --- runnable queries ----------------------------------------------------------

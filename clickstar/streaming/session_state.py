@@ -1,10 +1,11 @@
 """Session state for the streaming sessioniser.
 
 Shoppers are hashed into a fixed number of buckets and the state is kept per
-bucket: the still-open sessions of the bucket's shoppers, one summary each
-(user, start, end, events, purchases, cents). One call merges a trigger's new
-events of all shoppers in the bucket with numpy, so the Python work is per
-bucket rather than per shopper.
+(bucket, UTC day): the session fragments of that day for the bucket's
+shoppers, one summary each (user, start, end, events, purchases, cents). One
+call merges a trigger's new events of all shoppers of the group with numpy,
+so the Python work is per group rather than per shopper, and a trigger
+touches only the groups it has rows for.
 
 The functions here run on executors inside ``applyInPandasWithState``. They
 need only numpy and pandas, and the module is registered with cloudpickle to
@@ -44,9 +45,11 @@ def merge_sessions_of_users(users, start, end, events, purchases, cents, changed
             np.maximum.reduceat(changed[order].astype(np.int8), idx).astype(bool))
 
 
-def bucket_tracker(gap_us: int):
-    """The state function: merges a bucket's new events into its open sessions,
-    emits the sessions that changed, and keeps only sessions that can still grow."""
+def bucket_tracker(gap_us: int, evict: bool = False):
+    """The state function: merges a group's new events into its sessions and emits
+    the sessions that changed. With ``evict``, sessions that can no longer grow
+    (end plus gap before the watermark) leave the state and an event-time
+    timeout clears idle groups; without it every session is kept."""
 
     def track(key, batches, state):
         if state.exists:
@@ -67,11 +70,15 @@ def bucket_tracker(gap_us: int):
             state.remove()
             return
         users, start, end, events, purchases, cents, changed = merge_sessions_of_users(*cols, gap_us)
-        still_open = end + gap_us >= state.getCurrentWatermarkMs() * 1000
+        if evict:
+            still_open = end + gap_us >= state.getCurrentWatermarkMs() * 1000
+        else:
+            still_open = np.ones(len(users), dtype=bool)
         if still_open.any():
             kept = (users, start, end, events, purchases, cents)
             state.update(tuple(a[still_open].tolist() for a in kept))
-            state.setTimeoutTimestamp(int(end[still_open].max() // 1000 + gap_us // 1000 + 1))
+            if evict:
+                state.setTimeoutTimestamp(int(end[still_open].max() // 1000 + gap_us // 1000 + 1))
         else:
             state.remove()
         if changed.any():

@@ -91,7 +91,7 @@ def test_dedup_stream_restart(spark, sf0001, scratch):
     assert oracle.diff(got, report_sql.STREAM_DEDUP_EVENTS, sf0001) is None
 
 
-def _drive(spark, scratch, paths, with_sessions):
+def _drive(spark, scratch, paths, with_sessions, lateness=None):
     from pyspark.sql import functions as F
     inbox, lake = os.path.join(scratch, "inbox"), os.path.join(scratch, "lake")
     funnel_out, hourly_out = os.path.join(scratch, "funnel"), os.path.join(scratch, "hourly")
@@ -100,7 +100,8 @@ def _drive(spark, scratch, paths, with_sessions):
         arrive(path, inbox)
         sj.run_clean_to_lake(spark, inbox, lake, os.path.join(scratch, "ck_lake"))
         if with_sessions:
-            sj._run(sj.user_session_stream(sj.lake_stream(spark, lake)).writeStream.outputMode("update")
+            sj._run(sj.user_session_stream(sj.lake_stream(spark, lake), lateness=lateness)
+                    .writeStream.outputMode("update")
                     .foreachBatch(sj.append_emitted_sessions(sink)), os.path.join(scratch, "ck_s"), None)
         else:
             sj._run(sj.product_funnel_stream(sj.lake_stream(spark, lake)).writeStream.outputMode("complete")
@@ -129,6 +130,16 @@ def test_sessions_over_arrivals_in_time_order(spark, sf0001, in_order, scratch):
     assert oracle.diff(sessions, report_sql.STREAM_USER_SESSIONS, sf0001) is None
 
 
+def test_sessions_with_a_lateness_bound_in_time_order(spark, sf0001, in_order, scratch):
+    sessions = _drive(spark, scratch, in_order, with_sessions=True, lateness="31 days")
+    assert oracle.diff(sessions, report_sql.STREAM_USER_SESSIONS, sf0001) is None
+
+
+def test_sessions_in_any_arrival_order(spark, sf0001, arrivals, scratch):
+    sessions = _drive(spark, scratch, arrivals, with_sessions=True)
+    assert oracle.diff(sessions, report_sql.STREAM_USER_SESSIONS, sf0001) is None
+
+
 def test_resolve_keeps_latest_and_widest_versions(spark):
     from datetime import datetime
     def t(minute):
@@ -144,3 +155,18 @@ def test_resolve_keeps_latest_and_widest_versions(spark):
     got = sorted((r.user_id, r.session_start.minute, r.session_end.minute, r.events)
                  for r in sj.resolve_sessions(emitted).collect())
     assert got == [("u", 0, 10, 3), ("v", 5, 30, 4), ("w", 1, 1, 1)]
+
+
+def test_resolve_joins_fragments_across_midnight(spark):
+    from datetime import datetime
+    # Made-up fragments of one session cut at midnight (10 minutes apart), and
+    # a separate session 31 minutes after the second fragment.
+    emitted = spark.createDataFrame([
+        ("u", datetime(2024, 1, 1, 23, 40), datetime(2024, 1, 1, 23, 55), 2, 1, 150, 0),
+        ("u", datetime(2024, 1, 2, 0, 5), datetime(2024, 1, 2, 0, 20), 3, 0, 0, 1),
+        ("u", datetime(2024, 1, 2, 0, 51), datetime(2024, 1, 2, 0, 51), 1, 0, 0, 1),
+    ], "user_id string, session_start timestamp, session_end timestamp, events long, purchases long, "
+       "revenue_cents long, batch_id int")
+    got = sorted((r.session_start.hour, r.session_end.minute, r.events, r.revenue_cents)
+                 for r in sj.resolve_sessions(emitted).collect())
+    assert got == [(0, 51, 1, 0), (23, 20, 5, 150)]
