@@ -24,6 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIELDS = ("users", "starts", "ends", "events", "purchases", "cents")
 
+#: Number of held fragments at which they are merged again while a group's
+#: rows are still arriving.
+_COMPACT_AT = 200_000
+
 
 def merge_sessions_of_users(users, start, end, events, purchases, cents, changed, gap_us: int):
     """Merge session pieces per user: consecutive pieces (by start) whose gap to
@@ -58,13 +62,24 @@ def bucket_tracker(gap_us: int, evict: bool = False):
         else:
             held = [np.zeros(0, dtype=object)] + [np.zeros(0, dtype=np.int64)] * 5
         pieces = [held + [np.zeros(len(held[0]), dtype=bool)]]
+        size = len(held[0])
         if not state.hasTimedOut:
+            # Each Arrow batch is reduced to session fragments as it arrives, and
+            # the fragments are compacted when they pile up, so memory follows
+            # the number of sessions, not the number of events.
             for pdf in batches:
                 t = pdf["t_us"].to_numpy(dtype=np.int64)
                 bought = pdf["event_type"].eq("purchase").fillna(False).to_numpy(dtype=bool)
                 cents = np.where(bought, np.rint(pdf["price"].to_numpy(dtype=float) * 100), 0).astype(np.int64)
-                pieces.append([pdf["user_id"].to_numpy(dtype=object), t, t, np.ones(len(t), dtype=np.int64),
-                               bought.astype(np.int64), cents, np.ones(len(t), dtype=bool)])
+                chunk = merge_sessions_of_users(pdf["user_id"].to_numpy(dtype=object), t, t,
+                                                np.ones(len(t), dtype=np.int64), bought.astype(np.int64),
+                                                cents, np.ones(len(t), dtype=bool), gap_us)
+                pieces.append(list(chunk))
+                size += len(chunk[0])
+                if size > _COMPACT_AT:
+                    cols = [np.concatenate([p[k] for p in pieces]) for k in range(7)]
+                    pieces = [list(merge_sessions_of_users(*cols, gap_us))]
+                    size = len(pieces[0][0])
         cols = [np.concatenate([p[k] for p in pieces]) for k in range(7)]
         if len(cols[0]) == 0:
             state.remove()
