@@ -56,3 +56,68 @@ def test_exact_gap_stays_together():
     ones = np.ones(3, dtype=np.int64)
     u, s, e, ev, _, _, _ = merge_sessions_of_users(users, t, t, ones, ones, ones, np.ones(3, bool), GAP)
     assert list(zip(s.tolist(), e.tolist(), ev.tolist())) == [(0, GAP, 2), (2 * GAP + 1, 2 * GAP + 1, 1)]
+
+
+class FakeState:
+    """A stand-in for Spark's group state, enough for the session tracker."""
+
+    def __init__(self):
+        self.value = None
+        self.hasTimedOut = False
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, _):
+        pass
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "bot"]), st.integers(0, 30_000), st.booleans()),
+                min_size=1, max_size=80),
+       st.integers(1, 4))
+def test_tracker_over_several_triggers_and_chunks(raw_events, triggers):
+    import pandas as pd
+
+    from clickstar.streaming import session_state
+    old = session_state._COMPACT_AT
+    session_state._COMPACT_AT = 5
+    try:
+        track = session_state.bucket_tracker(GAP)
+        state = FakeState()
+        emitted = []
+        events = [(u, t, bought) for u, t, bought in raw_events]
+        for i in range(triggers):
+            part = events[i::triggers]
+            chunks = [pd.DataFrame({"user_id": [u for u, _, _ in part[j:j + 7]],
+                                    "t_us": [t for _, t, _ in part[j:j + 7]],
+                                    "event_type": ["purchase" if b else "view" for _, _, b in part[j:j + 7]],
+                                    "price": [1.25 for _ in part[j:j + 7]]})
+                      for j in range(0, len(part), 7)]
+            for out in track(("k",), iter(chunks), state):
+                emitted.extend(out.itertuples(index=False))
+    finally:
+        session_state._COMPACT_AT = old
+    # The state now holds exactly the sessions a single pass over all events gives.
+    users, starts, ends, counts, purchases, cents = state.get
+    got = sorted(zip(users, starts, ends, counts, purchases, cents))
+    expected = sorted((u, s, e, n, 0, 0) for u, s, e, n, _ in
+                      brute([(u, t, t, False) for u, t, _ in events]))
+    assert [g[:4] for g in got] == [e[:4] for e in expected]
+    assert sum(g[4] for g in got) == sum(1 for *_, b in events if b)
+    assert sum(g[5] for g in got) == 125 * sum(1 for *_, b in events if b)
+    assert emitted, "a trigger with rows emits its changed sessions"
