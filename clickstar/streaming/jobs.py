@@ -11,7 +11,9 @@ Two stages, each with its own checkpoint:
 2. **Aggregate.** The lake's new files are read as a second stream feeding
    stateful aggregations (per product, per event-time hour, per shopper
    session). Their state lives in the checkpoint, so a restart resumes
-   without counting a file twice.
+   without counting a file twice. Each trigger appends only the keys it
+   changed (update mode) under its batch id; readers take each key's newest
+   row, so no trigger rewrites the history.
 
 Every query here runs with ``availableNow`` triggers (process what is there,
 then stop); pass ``trigger`` to keep them running.
@@ -117,12 +119,6 @@ def lake_stream(spark: SparkSession, lake: str) -> DataFrame:
 
 # --- stage 2: aggregations over the lake ---------------------------------------
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def product_funnel_stream(clean: DataFrame) -> DataFrame:
     """Running per-product view, cart and purchase counts and purchase revenue in cents."""
     return clean.groupBy("product_id").agg(
@@ -203,18 +199,28 @@ def user_session_stream(clean: DataFrame, gap_seconds: int = 1800, lateness: str
                           "events", "purchases", "revenue_cents")
 
 
-def append_emitted_sessions(sink: str):
-    """foreachBatch writer: store a trigger's emitted sessions under ``batch_id=<n>``.
+def append_per_batch(sink: str):
+    """foreachBatch writer: store what a trigger emitted under ``batch_id=<n>``.
 
-    Each trigger writes only what it emitted, so the cost does not grow with
-    the history; a replayed trigger overwrites its own folder, so it is
-    recorded exactly once.
+    Each trigger writes only what it emitted (update mode), so the cost does
+    not grow with the history; a replayed trigger overwrites its own folder,
+    so it is recorded exactly once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
     return write
 
 
+#: Sessions use the same per-batch sink.
+append_emitted_sessions = append_per_batch
+
+
+def latest_per_key(emitted: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest emitted row of each key (running aggregates re-emit a key whenever it changes)."""
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return emitted.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+
+
 def resolve_sessions(emitted: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Current sessions from every emitted fragment version.
 
@@ -296,9 +302,9 @@ def stream_product_funnel(spark, tables_dir, run_dir=None):
     lake = _stage_lake(spark, tables_dir, run_dir)
     sink = os.path.join(run_dir, "product_funnel")
     agg = product_funnel_stream(lake_stream(spark, lake))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(sink)),
+    _run(agg.writeStream.outputMode("update").foreachBatch(append_per_batch(sink)),
          os.path.join(run_dir, "checkpoints", "funnel"), None)
-    return spark.read.parquet(sink).select(
+    return latest_per_key(spark.read.parquet(sink), ["product_id"]).select(
         "product_id", "view", "cart", "purchase", cents_to_money("revenue_cents").alias("revenue"))
 
 
@@ -307,11 +313,13 @@ def stream_hourly_revenue(spark, tables_dir, run_dir=None):
     run_dir = run_dir or new_run_dir(spark, "stream_hourly")
     lake = _stage_lake(spark, tables_dir, run_dir)
     sink = os.path.join(run_dir, "hourly_revenue")
-    agg = hourly_revenue_stream(lake_stream(spark, lake))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(sink)),
-         os.path.join(run_dir, "checkpoints", "hourly"), None)
-    return spark.read.parquet(sink).select(
+    agg = hourly_revenue_stream(lake_stream(spark, lake)).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "events", "purchases", "revenue_cents")
+    _run(agg.writeStream.outputMode("update").foreachBatch(append_per_batch(sink)),
+         os.path.join(run_dir, "checkpoints", "hourly"), None)
+    return latest_per_key(spark.read.parquet(sink), ["window_start"]).select(
+        "window_start", "window_end",
         "events", "purchases", cents_to_money("revenue_cents").alias("revenue"))
 
 

@@ -104,18 +104,21 @@ def _drive(spark, scratch, paths, with_sessions, lateness=None):
                     .writeStream.outputMode("update")
                     .foreachBatch(sj.append_emitted_sessions(sink)), os.path.join(scratch, "ck_s"), None)
         else:
-            sj._run(sj.product_funnel_stream(sj.lake_stream(spark, lake)).writeStream.outputMode("complete")
-                    .foreachBatch(sj._overwrite(funnel_out)), os.path.join(scratch, "ck_f"), None)
-            sj._run(sj.hourly_revenue_stream(sj.lake_stream(spark, lake)).writeStream.outputMode("complete")
-                    .foreachBatch(sj._overwrite(hourly_out)), os.path.join(scratch, "ck_h"), None)
+            sj._run(sj.product_funnel_stream(sj.lake_stream(spark, lake)).writeStream.outputMode("update")
+                    .foreachBatch(sj.append_per_batch(funnel_out)), os.path.join(scratch, "ck_f"), None)
+            hourly = sj.hourly_revenue_stream(sj.lake_stream(spark, lake)).select(
+                F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                "events", "purchases", "revenue_cents")
+            sj._run(hourly.writeStream.outputMode("update").foreachBatch(sj.append_per_batch(hourly_out)),
+                    os.path.join(scratch, "ck_h"), None)
     cents = (F.col("revenue_cents") / 100.0).alias("revenue")
     if with_sessions:
         resolved = sj.resolve_sessions(spark.read.parquet(sink))
         return resolved.select("user_id", "session_start", "session_end", "events", "purchases", cents)
-    funnel = spark.read.parquet(funnel_out).select("product_id", "view", "cart", "purchase", cents)
-    hourly = spark.read.parquet(hourly_out).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "events", "purchases", cents)
+    funnel = sj.latest_per_key(spark.read.parquet(funnel_out), ["product_id"]).select(
+        "product_id", "view", "cart", "purchase", cents)
+    hourly = sj.latest_per_key(spark.read.parquet(hourly_out), ["window_start"]).select(
+        "window_start", "window_end", "events", "purchases", cents)
     return funnel, hourly
 
 
