@@ -847,3 +847,17 @@ QUARANTINE_EVENT_LINES = _PARSED_LINES + r"""
 )
 SELECT file_name, line_no, reasons FROM checked WHERE len(reasons) > 0
 """
+
+BOT_TRAFFIC_REPORT = CLEAN_ALL_MONTHS + f"""
+, u AS (SELECT user_id, count(*) AS events, count(DISTINCT user_session) AS sessions,
+               count(DISTINCT d) AS active_days FROM clean GROUP BY user_id),
+h AS (SELECT user_id, max(n) AS peak FROM (
+        SELECT user_id, epoch_us(ts) // 3600000000 AS hr, count(*) AS n FROM clean GROUP BY 1, 2) GROUP BY 1),
+t AS (SELECT sum(events) AS total FROM u)
+SELECT u.user_id, CAST(u.events AS BIGINT) AS events, CAST(u.sessions AS BIGINT) AS sessions,
+       CAST(u.active_days AS BIGINT) AS active_days, CAST(h.peak AS BIGINT) AS peak_hour_events,
+       {_pct('u.events', 't.total')} AS share_pct,
+       CAST(row_number() OVER (ORDER BY u.events DESC, u.user_id) AS INTEGER) AS rank
+FROM u JOIN h USING (user_id), t
+WHERE u.events >= t.total * 0.005
+"""

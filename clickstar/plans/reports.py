@@ -372,3 +372,8 @@ def category_conversion_trend(spark, tables_dir):
 def repeat_purchase_interval(spark, tables_dir):
     """Per buyer over the span: purchases and the mean days between them."""
     return metrics.repeat_purchase_interval(span_clean(spark, tables_dir))
+
+
+def bot_traffic_report(spark, tables_dir):
+    """Shoppers with at least 0.5% of all clean events over the span, likely automated."""
+    return metrics.bot_traffic_report(span_clean(spark, tables_dir))

@@ -68,6 +68,7 @@ CASES = {
     "pending_months": (jobs.pending_months, report_sql.PENDING_MONTHS),
     "months_to_restart": (jobs.months_to_restart, report_sql.MONTHS_TO_RESTART),
     "cumulative_product_summary": (jobs.cumulative_product_summary, report_sql.CUMULATIVE_PRODUCT_SUMMARY),
+    "bot_traffic_report": (reports.bot_traffic_report, report_sql.BOT_TRAFFIC_REPORT),
     "category_conversion_trend": (reports.category_conversion_trend, report_sql.CATEGORY_CONVERSION_TREND),
     "repeat_purchase_interval": (reports.repeat_purchase_interval, report_sql.REPEAT_PURCHASE_INTERVAL),
     "parse_event_lines": (jobs.parse_event_lines, report_sql.PARSE_EVENT_LINES),
