@@ -365,21 +365,24 @@ def bot_traffic_report(clean: DataFrame, min_share: float = 0.005) -> DataFrame:
 
     Per shopper: events, distinct sessions, active UTC days, the most events
     in one UTC clock hour, the share of all events (percent, half up, 2
-    places) and a rank by events (ties by id). Per-hour counts are
-    aggregated first, so a shopper with millions of events is reduced map-side
-    before anything is grouped per shopper; the grand total is a one-row table.
+    places) and a rank by events (ties by id). Everything comes from one
+    (shopper, hour, session) pre-aggregate, combined map-side, so a shopper
+    with millions of events is reduced before anything is grouped per
+    shopper; the grand total is a one-row table.
     """
     hour = F.call_function("div", F.unix_seconds("event_time"), F.lit(3600)).alias("_hour")
-    per_hour = clean.groupBy("user_id", hour).agg(F.count(F.lit(1)).alias("_n"))
+    base = clean.groupBy("user_id", hour, "user_session").agg(F.count(F.lit(1)).alias("_n"))
+    per_hour = base.groupBy("user_id", "_hour").agg(F.sum("_n").alias("_n"))
     per_user = per_hour.groupBy("user_id").agg(
-        F.sum("_n").alias("events"), F.max("_n").alias("peak_hour_events"))
-    detail = clean.groupBy("user_id").agg(
-        F.count_distinct("user_session").alias("sessions"),
-        F.count_distinct(utc_date("event_time")).alias("active_days"))
+        F.sum("_n").alias("events"),
+        F.max("_n").alias("peak_hour_events"),
+        F.count_distinct(F.call_function("div", F.col("_hour"), F.lit(24))).alias("active_days"))
+    sessions = (base.select("user_id", "user_session").distinct()
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions")))
     with_total = _with_grand_total(per_user, "events", "_total")
     heavy = with_total.where(F.col("events") >= F.col("_total") * min_share)
     w = Window.orderBy(F.col("events").desc(), F.col("user_id").asc())
-    return (heavy.join(detail, "user_id")
+    return (heavy.join(sessions, "user_id")
             .select("user_id", "events", "sessions", "active_days", "peak_hour_events",
                     ratio_half_up("events", "_total", percent=True).alias("share_pct"),
                     F.row_number().over(w).alias("rank")))

@@ -376,4 +376,6 @@ def repeat_purchase_interval(spark, tables_dir):
 
 def bot_traffic_report(spark, tables_dir):
     """Shoppers with at least 0.5% of all clean events over the span, likely automated."""
-    return metrics.bot_traffic_report(span_clean(spark, tables_dir))
+    # The report reads its input in several branches: clean the span once.
+    events = span_clean(spark, tables_dir).select("user_id", "user_session", "event_time")
+    return metrics.bot_traffic_report(materialize(spark, events, "shopper_events"))
