@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import content_sort, licenses, tokens, url_rules
+from clickstar.llm import content_sort, licenses, near_duplicates, repeated_passages, tokens, url_rules
 
 TOKEN_LIMIT = 512
 
@@ -21,6 +21,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over four words differ in at most four bits."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 13 words of an earlier one, and a digest of the rest."""
+    rest = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"), window=13)
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def keep_latest_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact copies among the documents; the one with the largest doc_id stays."""
     return content_sort.exact_duplicates(_table(spark, tables_dir, "documents"), keep="largest")
