@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import content_sort, licenses, near_duplicates, repeated_passages, tokens, url_rules
+from clickstar.llm import (
+    content_sort, decontamination, languages, licenses, line_quality, near_duplicates, repeated_passages, tokens, url_rules)
 
 TOKEN_LIMIT = 512
+#: Score from which a document counts as good.
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,6 +29,35 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, exact or nearly so."""
+    return decontamination.find_benchmark_passages(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def _remainder(divisor: int) -> Column:
+    """Splits documents into folds that don't depend on their order or number."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; one in five is held out from learning."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = line_quality.fit_quality(docs, labels.where(_remainder(5) != 0))
+    scored = docs.select("doc_id", line_quality.document_quality(model, F.col("text"))["score"].alias("score"))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; one in three is held out from learning."""
+    docs = _table(spark, tables_dir, "documents")
+    model = languages.fit_languages(docs.where(_remainder(3) != 1))
+    found = docs.select("doc_id", languages.language_spans(model, F.col("text")).alias("found"))
+    return found.select("doc_id", (_remainder(3) == 1).alias("held_out"),
+                        F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats 13 words of an earlier one, and a digest of the rest."""
     rest = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"), window=13)
