@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.words import WordHashes, shingle_hashes
+from clickstar.llm.words import Words, blocks, gather, shingle_hashes, sliding_min, span_hashes
 from clickstar.session import materialize
 
 #: Neighbouring words that choose a window's bucket.
@@ -19,70 +19,114 @@ SAMPLED_DOCUMENTS = 20_000
 #: Share of the sampled documents from which a minimiser counts as such.
 COMMON_SHARE = 0.002
 
-#: Rows that a task sends on together, and packed strings it compares with later ones.
-ROWS_AT_ONCE, REMEMBERED_STRINGS = 50_000, 500_000
-
-_PACKED = "bucket long, id long, first int, windows int, words binary"
-_PACKED_TYPES = {"bucket": pa.int64(), "id": pa.int64(), "first": pa.int32(), "windows": pa.int32(), "words": pa.binary()}
-
-
-def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * len(types)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
-
-
-def _packer(window: int, common: np.ndarray):
-    """Cut documents into runs of windows with the same minimiser, each packed as one string."""
+#: Bytes of text whose runs of windows are packed and compressed together.
+PACKED_BYTES = 16_000_000
+
+_RUNS = pa.schema([("bucket", pa.int32()), ("id", pa.int64()), ("first", pa.int32()), ("windows", pa.int32()),
+                   ("words", pa.binary())])
+_RUN_COLUMNS = "bucket int, id long, first int, windows int, words binary"
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+
+
+def _runs(ids: pa.Array, texts: pa.Array, window: int, common: np.ndarray) -> pa.RecordBatch:
+    """Runs of windows with the same minimiser, each with its words as one string."""
+    words = Words.of(texts)
+    hashes = words.hashes()
+    whole = words.whole(window)
+    if not whole.any():
+        return _batch([], _RUNS)
+    bucket = sliding_min(shingle_hashes(hashes, MINIMISER_WORDS), window - MINIMISER_WORDS + 1)
+    new = np.ones(len(whole), bool)
+    new[1:] = (bucket[1:] != bucket[:-1]) | ~whole[:-1]
+    if len(common):  # windows of a common minimiser travel alone, by their own hash
+        alone = np.isin(bucket, common)
+        new |= alone
+        new[1:] |= alone[:-1]
+        bucket = np.where(alone, shingle_hashes(hashes, window), bucket)
+    edge = np.flatnonzero(np.append(new | ~whole, True))
+    first, n = edge[:-1], np.diff(edge)
+    first, n = first[whole[first]], n[whole[first]]
+    order = np.argsort(bucket[first], kind="stable")  # like strings side by side compress well
+    first, n = first[order], n[order]
+
+    joined, at = words.spaced()
+    start, end = at[first], at[first + n + window - 1] - 1
+    text = np.searchsorted(words.first, first, side="right") - 1
+    doc = np.asarray(ids)[text]
+    # Of equal strings only the earliest document's travels; the others' windows are repeats.
+    by_doc = np.lexsort((doc, span_hashes(joined, start, end)))
+    same = span_hashes(joined, start, end)[by_doc]
+    head = np.maximum.accumulate(np.where(np.concatenate([[True], same[1:] != same[:-1]]), np.arange(len(same)), 0))
+    later = np.flatnonzero(doc[by_doc] != doc[by_doc[head]])
+    settled = np.zeros(len(first), bool)
+    for a, b in zip(by_doc[later].tolist(), by_doc[head[later]].tolist()):
+        settled[a] = np.array_equal(joined[start[a]:end[a]], joined[start[b]:end[b]])
+    to = np.concatenate([[0], np.cumsum(np.where(settled, 0, end - start))])
+    strings = pa.Array.from_buffers(pa.binary(), len(first), [
+        pa.py_buffer(np.packbits(~settled, bitorder="little")), pa.py_buffer(to.astype(np.int32)),
+        pa.py_buffer(joined[gather(start, to)])])
+    return pa.RecordBatch.from_arrays([
+        pa.array((bucket[first] >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(doc),
+        pa.array((first - words.first[text]).astype(np.int32)), pa.array(n.astype(np.int32)), strings], schema=_RUNS)
+
+
+def _packer(window: int, common: np.ndarray, parts: int):
+    """Runs of windows, packed by the part of all buckets that they go to."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        fast = pa.ipc.IpcWriteOptions(compression="zstd")
         for batch in batches:
-            docs = sorted(zip(batch["id"].to_pylist(), batch["text"].to_pylist()))
-            earliest: dict[bytes, int] = {}
-            rows: list[tuple] = []
-            for doc, text in docs:
-                words = text.encode().split()
-                if len(words) < window:
-                    continue
-                joined = b" ".join(words)
-                ends = np.cumsum([len(w) + 1 for w in words]) - 1
-                starts = np.concatenate([[0], ends[:-1] + 1])
-                parts = shingle_hashes(hashes.of(words), MINIMISER_WORDS)
-                lowest = np.lib.stride_tricks.sliding_window_view(parts, window - MINIMISER_WORDS + 1).min(axis=1)
-                new = np.concatenate([[True], lowest[1:] != lowest[:-1]])
-                if len(common):  # windows of a common minimiser travel alone, by their own hash
-                    alone = np.isin(lowest, common)
-                    if alone.any():
-                        new |= alone | np.concatenate([[False], alone[:-1]])
-                        lowest = np.where(alone, shingle_hashes(hashes.of(words), window), lowest)
-                first = np.flatnonzero(new)
-                last = np.append(first[1:], len(lowest)) - 1
-                for bucket, a, n, start, end in zip(lowest[first].view(np.int64).tolist(), first.tolist(),
-                                                    (last - first + 1).tolist(), starts[first].tolist(),
-                                                    ends[last + window - 1].tolist()):
-                    packed = joined[start:end]
-                    # An equal string of an earlier document in this batch settles all its windows.
-                    known = earliest.setdefault(packed, doc) != doc
-                    rows.append((doc if known else bucket, doc, a, n, None if known else packed))
-                if len(rows) > ROWS_AT_ONCE:
-                    yield _batch(rows, _PACKED_TYPES)
-                    rows = []
-                    if len(earliest) > REMEMBERED_STRINGS:
-                        earliest = {}
-            yield _batch(rows, _PACKED_TYPES)
+            for some in blocks(batch["text"], PACKED_BYTES):
+                ids, texts, rows = batch["id"][some], batch["text"][some], []
+                runs = pa.Table.from_batches([_runs(ids[p], texts[p], window, common) for p in blocks(texts)], _RUNS)
+                runs = runs.sort_by("bucket").combine_chunks()
+                part = np.asarray(runs["bucket"]) % parts
+                order = np.argsort(part, kind="stable")
+                at = np.searchsorted(part[order], np.arange(parts + 1))
+                for k in np.flatnonzero(np.diff(at)).tolist():
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, _RUNS, options=fast) as out:
+                        out.write_table(runs.take(order[at[k]:at[k + 1]]))
+                    rows.append((k, sink.getvalue().to_pybytes()))
+                yield _batch(rows, pa.schema([("part", pa.int32()), ("packed", pa.binary())]))
 
     return pack
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch["packed"]:
+            yield from pa.ipc.open_stream(packed.as_buffer())
+
+
 def _common_minimisers(docs: DataFrame, window: int) -> np.ndarray:
     """Minimisers that a notable share of sampled documents contain: a bounded list."""
     total = docs.count()
     if not total:
         return np.empty(0, np.uint64)
     sample = docs.sample(min(1.0, SAMPLED_DOCUMENTS / total), seed=1)
-    rows = (sample.mapInArrow(_packer(window, np.empty(0, np.uint64)), _PACKED).where("words is not null")
-            .groupBy("bucket").agg(F.countDistinct("id").alias("n"))
-            .where(F.col("n") > max(2, COMMON_SHARE * min(total, SAMPLED_DOCUMENTS))).select("bucket").collect())
-    return np.array([r.bucket for r in rows], np.int64).view(np.uint64)
+    minimisers = sample.mapInArrow(_minimisers(window), "minimiser long")
+    rows = (minimisers.groupBy("minimiser").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > max(2, COMMON_SHARE * min(total, SAMPLED_DOCUMENTS))).select("minimiser").collect())
+    return np.array([r.minimiser for r in rows], np.int64).view(np.uint64)
+
+
+def _minimisers(window: int):
+    """The distinct minimisers of each document."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch["text"]):
+                words = Words.of(batch["text"][part])
+                whole = words.whole(window)
+                low = sliding_min(shingle_hashes(words.hashes(), MINIMISER_WORDS), window - MINIMISER_WORDS + 1)[:len(whole)]
+                text = np.searchsorted(words.first, np.flatnonzero(whole), side="right")
+                pairs = np.unique(np.column_stack([text.astype(np.uint64), low[whole]]), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1].copy().view(np.int64))], ["minimiser"])
+
+    return find
 
 
 def _repeats(window: int):
@@ -96,7 +140,13 @@ def _repeats(window: int):
         bucket, waiting, seen = None, [], {}
         for batch in batches:
             found: list[tuple[int, int, int]] = []
-            for b, doc, first, n, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            b, doc = np.asarray(batch["bucket"]), np.asarray(batch["id"])
+            # Buckets that hold one document only say nothing, unless they go on in another batch.
+            edge = np.flatnonzero(np.concatenate([[True], b[1:] != b[:-1], [True]])) if len(b) else np.zeros(1, int)
+            alone = doc[edge[:-1]] == doc[edge[1:] - 1]
+            alone[:1] = alone[-1:] = False
+            some = batch.filter(pa.array(~np.repeat(alone, np.diff(edge)) | ~np.asarray(batch["words"].is_valid())))
+            for b, doc, first, n, packed in zip(*(c.to_pylist() for c in some.columns)):
                 if packed is None:
                     found.append((doc, first, n))
                     continue
@@ -118,7 +168,7 @@ def _repeats(window: int):
                         run = 0
                 if run:
                     found.append((doc, first + n - run, run))
-            yield _batch(found, {"id": pa.int64(), "first": pa.int32(), "windows": pa.int32()})
+            yield _batch(found, pa.schema([("id", pa.int64()), ("first", pa.int32()), ("windows", pa.int32())]))
 
     return repeats
 
@@ -138,7 +188,7 @@ def _rest(window: int):
                 else:
                     kept = words
                 out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            counts = _batch(out, {"n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()})
+            counts = _batch(out, pa.schema([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())]))
             yield pa.RecordBatch.from_arrays([batch["id"], *counts.columns], ["id", *counts.schema.names])
 
     return rest
@@ -153,8 +203,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     texts as given.
 
     The lowest hash among a window's runs of three words, its minimiser, names its bucket.
-    Consecutive windows with the same minimiser travel there as one packed string. A bucket is
-    sorted by document, so the first document with a window is met first, and every later one
+    Consecutive windows with the same minimiser travel there as one packed string, compressed
+    together with others for the same part of the buckets. A bucket is sorted by document, so the first document with a window is met first, and every later one
     is a repeat; windows are compared word for word. Copies within a batch are settled before
     the shuffle. Minimisers that very many documents share, found in a sample, do not fill a
     bucket: their windows travel singly, by their own hash. The sample changes no result.
@@ -167,8 +217,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = texts.where("id is not null")
-    packed = known.mapInArrow(_packer(window, _common_minimisers(known, window)), _PACKED)
-    ranges = (packed.repartition("bucket").sortWithinPartitions("bucket", "id")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = known.mapInArrow(_packer(window, _common_minimisers(known, window), parts), "part int, packed binary")
+    ranges = (packed.repartitionById(parts, "part").mapInArrow(_unpack, _RUN_COLUMNS)
+              .sortWithinPartitions("bucket", "id")
               .mapInArrow(_repeats(window), "id long, first int, windows int")
               .groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("ranges")))
     ranges = materialize(spark, ranges, "repeated-windows")
