@@ -16,7 +16,7 @@ from clickstar.llm.words import PUNCTUATION, Words, blocks, mix
 #: Labelled documents that a model is fitted on at most.
 FITTED_DOCUMENTS = 2_000
 #: Log-probability that is lost when the language changes between two words.
-SWITCH_PENALTY = 8.0
+SWITCH_PENALTY = 20.0
 
 #: First code point of each range of letters, and the script it belongs to.
 SCRIPT_RANGES = (
@@ -63,7 +63,7 @@ class LanguageModel:
     """Scores of letter groups by language, and the languages written in each script."""
 
     languages: list[str]
-    weights: np.ndarray  #: (features, languages), log-probabilities less their mean
+    weights: np.ndarray  #: (languages, features), log-probabilities less their mean
     written_in: np.ndarray  #: (scripts, languages)
     usual: int  #: most frequent language, for texts that say nothing
 
@@ -71,11 +71,12 @@ class LanguageModel:
         """Log-likelihood of each word in each language; impossible where its script rules a language out."""
         scores = np.zeros((len(words.start), len(self.languages)), np.float32)
         if len(scores):
-            for width in _WIDTHS:
+            groups = [_letter_groups(words, width) for width in _WIDTHS]
+            sums = np.zeros(len(words.data) + 2)
+            for i, weights in enumerate(self.weights):
                 # Each word's groups run from its first byte to the gap behind it.
-                sums = np.zeros((len(words.data) + 2, len(self.languages)))
-                np.cumsum(self.weights[_letter_groups(words, width)], axis=0, out=sums[1:])
-                scores += sums[words.end + 1] - sums[words.start]
+                np.cumsum(sum(weights[g] for g in groups), out=sums[1:], dtype=np.float64)
+                scores[:, i] = sums[words.end + 1] - sums[words.start]
             allowed = self.written_in[_scripts(words)]
             scores[~allowed & allowed.any(axis=1, keepdims=True)] = -1e4
             # A word without letters says nothing.
@@ -83,10 +84,30 @@ class LanguageModel:
             scores[digits[words.end] - digits[words.start] == words.end - words.start] = 0
         return scores
 
+    def _settled(self, scores: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's best language as a whole, and whether no change of language can pay.
+
+        That is so if no run of words speaks for another language by half the penalty.
+        """
+        so_far = np.zeros((len(scores) + 1, len(self.languages)))
+        np.cumsum(scores, axis=0, dtype=np.float64, out=so_far[1:])
+        top = (so_far[first[1:]] - so_far[first[:-1]]).argmax(axis=1)
+        text = np.repeat(np.arange(len(top)), np.diff(first))
+        gain = np.cumsum(scores - scores[np.arange(len(scores)), top[text]][:, None], axis=0, dtype=np.float64)
+        before = np.concatenate([np.zeros((1, len(self.languages))), gain])[:-1]
+        # Lowered text by text, so that the lowest point so far is always one of the same text.
+        lowered = text[:, None] * (np.ptp(before) + 1.0 if len(before) else 0.0)
+        most = gain - lowered - np.minimum.accumulate(before - lowered, axis=0)
+        restless = np.zeros(len(top), bool)
+        restless[text[(most > SWITCH_PENALTY / 2).any(axis=1)]] = True
+        return top.astype(np.int8), ~restless
+
     def paths(self, words: Words) -> np.ndarray:
         """The language of each word on its text's best path, by Viterbi over all texts side by side."""
         scores, n = self.word_scores(words), np.diff(words.first)
-        order = np.argsort(-n, kind="stable")
+        top, settled = self._settled(scores, words.first)
+        path = np.repeat(top, n)
+        order = np.argsort(np.where(settled, 0, -n), kind="stable")[:np.count_nonzero(~settled)]
         first, n = words.first[:-1][order], n[order]
         came = np.zeros(scores.shape, np.int8)
         stay = np.arange(len(self.languages), dtype=np.int8)
@@ -98,7 +119,6 @@ class LanguageModel:
             at = first[:m] + i
             came[at] = np.where(best[:m] >= change, stay, top[:, None])
             best[:m] = np.maximum(best[:m], change) + scores[at]
-        path = np.zeros(len(scores), np.int8)
         now = best.argmax(axis=1).astype(np.int8)
         for i in range(len(active) - 1, -1, -1):
             at = first[:active[i]] + i
@@ -121,7 +141,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     rows = rows or labelled.limit(documents).collect()
     languages = sorted({r.lang for r in rows})
     if not languages:
-        return LanguageModel([], np.zeros((_FEATURES, 0), np.float32), np.zeros((len(_SCRIPTS), 0), bool), 0)
+        return LanguageModel([], np.zeros((0, _FEATURES), np.float32), np.zeros((len(_SCRIPTS), 0), bool), 0)
     counts = {width: np.full((len(languages), _FEATURES), 0.1) for width in _WIDTHS}
     scripts = np.zeros((len(_SCRIPTS), len(languages)))
     for i, lang in enumerate(languages):
@@ -138,7 +158,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                 counts[width][i] += np.bincount(_letter_groups(words, width)[inside], minlength=_FEATURES)
             scripts[:, i] += np.bincount(_scripts(words), minlength=len(_SCRIPTS))
     logs = sum(np.log(c / c.sum(axis=1, keepdims=True)) for c in counts.values())
-    return LanguageModel(languages, (logs - logs.mean(axis=0)).T.astype(np.float32),
+    return LanguageModel(languages, (logs - logs.mean(axis=0)).astype(np.float32),
                          scripts > 0.01 * scripts.sum(axis=0),
                          int(np.argmax([sum(r.lang == lang for r in rows) for lang in languages])))
 
@@ -184,4 +204,5 @@ def language_spans(model: LanguageModel, text: Column) -> Column:
                                        for s, n in zip(new[at[i]:at[i + 1]], length[at[i]:at[i + 1]])]))
             yield pd.DataFrame(parts, columns=["lang", "score", "spans"])
 
-    return F.pandas_udf(predict, "struct<lang: string, score: double, spans: array<struct<lang: string, first_word: int, n_words: int>>>")(text)
+    return F.pandas_udf(predict, "struct<lang: string, score: double, spans: array<struct<lang: string, first_word: int, n_words: int>>>"
+                        ).asNondeterministic()(text)  # so that a filter on the result doesn't run it twice

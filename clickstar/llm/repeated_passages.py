@@ -20,7 +20,7 @@ SAMPLED_DOCUMENTS = 20_000
 COMMON_SHARE = 0.002
 
 #: Bytes of text whose runs of windows are packed and compressed together.
-PACKED_BYTES = 16_000_000
+PACKED_BYTES = 8_000_000
 
 _RUNS = pa.schema([("bucket", pa.int32()), ("id", pa.int64()), ("first", pa.int32()), ("windows", pa.int32()),
                    ("words", pa.binary())])

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 #: Bytes of text that are turned into arrays together (one longer text is taken alone).
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 500_000
 
 #: ASCII white space ends a word; or everything in ASCII but letters and digits does.
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
