@@ -6,12 +6,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from clickstar.llm.words import PUNCTUATION, Words, blocks, mix
+from clickstar.llm.words import PUNCTUATION, Words, blocks, by_blocks, mix
 
 #: Labelled documents that a model is fitted on at most.
 FITTED_DOCUMENTS = 2_000
@@ -30,6 +30,8 @@ _SCRIPTS = sorted({name for _, name in SCRIPT_RANGES})
 _RANGE_STARTS = np.array([start for start, _ in SCRIPT_RANGES])
 _RANGE_SCRIPTS = np.array([_SCRIPTS.index(name) for _, name in SCRIPT_RANGES])
 
+_FOUND = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct([
+    ("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())])))])
 _FEATURES = 1 << 17
 _WIDTHS = (2, 3)
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
@@ -178,31 +180,30 @@ def language_spans(model: LanguageModel, text: Column) -> Column:
     knows no language), score
     (its share of the letters), spans (lang, first word, number of words, in order).
     """
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(column: pa.Array) -> pa.Array:
+        if not model.languages:
+            return pa.array([(None if _has_letter(t) else "und", 0.0, []) for t in column.to_pylist()], _FOUND)
+        words = Words.of(column, PUNCTUATION, lower=True)
+        path, size, found = model.paths(words), words.end - words.start, []
+        new = np.flatnonzero(np.concatenate([[True], path[1:] != path[:-1]])) if len(path) else []
+        new = np.union1d(new, words.first[:-1][np.diff(words.first) > 0]).astype(np.int64)
+        length = np.diff(np.append(new, len(path)))
+        at = np.searchsorted(new, words.first)
+        for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
+            if not _has_letter(column[i].as_py()):
+                found.append(("und", 0.0, []))
+            elif a == b:
+                found.append((model.languages[model.usual], 0.0, []))
+            else:
+                share = np.bincount(path[a:b], size[a:b], len(model.languages))
+                found.append((model.languages[int(share.argmax())], float(share.max() / share.sum()),
+                              [(model.languages[path[s]], int(s - a), int(n))
+                               for s, n in zip(new[at[i]:at[i + 1]], length[at[i]:at[i + 1]])]))
+        return pa.array(found, _FOUND)
+
+    def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            column, parts = pa.array(texts, pa.string()), []
-            for part in blocks(column):
-                if not model.languages:
-                    parts += [(None if _has_letter(t) else "und", 0.0, []) for t in column[part].to_pylist()]
-                    continue
-                words = Words.of(column[part], PUNCTUATION, lower=True)
-                path, size = model.paths(words), words.end - words.start
-                new = np.flatnonzero(np.concatenate([[True], path[1:] != path[:-1]])) if len(path) else []
-                new = np.union1d(new, words.first[:-1][np.diff(words.first) > 0]).astype(np.int64)
-                length = np.diff(np.append(new, len(path)))
-                at = np.searchsorted(new, words.first)
-                for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
-                    plain = column[part][i].as_py()
-                    if not _has_letter(plain):
-                        parts.append(("und", 0.0, []))
-                    elif a == b:
-                        parts.append((model.languages[model.usual], 0.0, []))
-                    else:
-                        share = np.bincount(path[a:b], size[a:b], len(model.languages))
-                        parts.append((model.languages[int(share.argmax())], float(share.max() / share.sum()),
-                                      [(model.languages[path[s]], int(s - a), int(n))
-                                       for s, n in zip(new[at[i]:at[i + 1]], length[at[i]:at[i + 1]])]))
-            yield pd.DataFrame(parts, columns=["lang", "score", "spans"])
-
-    return F.pandas_udf(predict, "struct<lang: string, score: double, spans: array<struct<lang: string, first_word: int, n_words: int>>>"
-                        ).asNondeterministic()(text)  # so that a filter on the result doesn't run it twice
+            yield by_blocks(texts, predict, _FOUND)
+
+    # Not deterministic by name only: a filter on the result then doesn't run it twice.
+    return F.arrow_udf(predictions, from_arrow_type(_FOUND)).asNondeterministic()(text)

@@ -6,12 +6,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.words import Words, blocks
+from clickstar.llm.words import Words, by_blocks
 
 #: Labelled documents that a model is fitted on at most.
 FITTED_DOCUMENTS = 2_000
@@ -167,13 +166,13 @@ def document_quality(model: QualityModel, text: Column) -> Column:
     A struct: score (0 to 1), lines (chance of each line that is not empty, in order). A null
     text, or one of line breaks only, has no lines and the share of good labels as its score.
     """
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def score(column: pa.Array) -> pa.Array:
+        good, _, first = found = model.lines(column)
+        lines = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(good))
+        return pa.StructArray.from_arrays([pa.array(model.document(_weighted(*found))), lines], ["score", "lines"])
+
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            column, scores, lines = pa.array(texts, pa.string()), [], []
-            for part in blocks(column):
-                good, _, first = found = model.lines(column[part])
-                scores.append(model.document(_weighted(*found)))
-                lines += np.split(good, first[1:-1])
-            yield pd.DataFrame({"score": np.concatenate(scores) if scores else np.zeros(0), "lines": lines})
-
-    return F.pandas_udf(score, "struct<score: double, lines: array<double>>")(text)
+            yield by_blocks(texts, score, pa.struct([("score", pa.float64()), ("lines", pa.list_(pa.float64()))]))
+
+    return F.arrow_udf(scores, "struct<score: double, lines: array<double>>")(text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,6 +97,12 @@ def blocks(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(edges, edges[1:]) if a < b)
 
 
+def by_blocks(texts: pa.Array, of_block: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
+    """Apply a function to one block of texts after another, so that little is in memory at a time."""
+    done = [of_block(texts[part]).cast(kind) for part in blocks(texts)]
+    return pa.concat_arrays(done) if done else pa.array([], kind)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The lowest of every ``width`` neighbouring values."""
     low, covered = values, 1
