@@ -17,8 +17,9 @@ from clickstar.sources.events import EXPORT_HEADER
 
 # One CSV field after its comma (the line is given a leading comma, so every
 # field has one): a quoted field (a double quote as its first character,
-# doubled quotes inside) or any run of characters up to the next comma.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# doubled quotes inside) or any run of characters up to the next comma. The
+# possessive repetition keeps the match off the stack, however long the field.
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 # The two accepted time layouts and the accepted number layout.
 _TIME_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
 _TIME_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
@@ -60,11 +61,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line",
     A trailing carriage return is removed; empty lines and header lines are
     skipped. Fields bind by position: missing ones are NULL, surplus ones are
     ignored, empty ones are NULL. Text fields are kept exactly as written.
-    The output adds ``n_fields``, the number of fields the line split into.
+    The output adds ``n_fields``, the number of fields the line split into, and
+    ``raw_line``, the line as it came.
     """
     line = F.regexp_replace(F.col(line_col), "\r$", "")
     staged = (lines
-              .select(*keep, line.alias("_line"))
+              .select(*keep, line.alias("_line"), F.col(line_col).alias("raw_line"))
               .where((F.col("_line") != "") & (F.col("_line") != EXPORT_HEADER))
               .withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("_line")), F.lit(_FIELD), 1)))
     field = [_unquote(F.get(F.col("_fields"), i)) for i in range(len(EVENT_COLUMNS))]
@@ -77,7 +79,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line",
         else:
             value = field[i]
         typed.append(value.alias(spec.name))
-    return staged.select(*keep, *typed, F.size("_fields").alias("n_fields"))
+    return staged.select(*keep, *typed, F.size("_fields").alias("n_fields"), "raw_line")
 
 
 #: Checks applied to parsed lines, in reporting order.

@@ -145,15 +145,15 @@ def cumulative_product_summary(spark, tables_dir, root=None):
 
 def parse_event_lines(spark, tables_dir):
     """Typed event rows parsed from the raw regional export lines."""
-    return lines.parse_lines(read_table(spark, tables_dir, "event_lines")).drop("n_fields")
+    return lines.parse_lines(read_table(spark, tables_dir, "event_lines")).drop("n_fields", "raw_line")
 
 
 def quarantine_event_lines(spark, tables_dir, run_dir=None):
     """Split parsed lines into accepted rows and a quarantine of rejected lines with reasons.
 
     One pass over the lines writes both, as the ``status=accepted`` and
-    ``status=quarantine`` partitions of the run folder; the quarantine is
-    returned.
+    ``status=quarantine`` partitions of the run folder, each with the line as
+    it came; the quarantine is returned.
     """
     run_dir = run_dir or new_run_dir(spark, "quarantine")
     checked = lines.check_lines(lines.parse_lines(read_table(spark, tables_dir, "event_lines")))

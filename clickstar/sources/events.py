@@ -43,7 +43,8 @@ def read_events_csv(spark: SparkSession, root: str, year: int, month: int) -> Da
     """Read ``<root>/<year>-<Mon>.csv`` with a header and the fixed schema.
 
     Fields bind by position; unreadable fields become NULL, surplus fields
-    are ignored. Times such as ``2024-01-05 10:00:00 UTC`` are read as UTC.
+    are ignored. Times such as ``2024-01-05 10:00:00 UTC`` and
+    ``2024-01-05T10:00:00Z`` are read as the instants they name.
     """
     return (spark.read
             .schema(RAW_EVENT_SCHEMA)
@@ -52,5 +53,4 @@ def read_events_csv(spark: SparkSession, root: str, year: int, month: int) -> Da
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss z")
             .csv(os.path.join(root, export_file_name(year, month))))

@@ -56,15 +56,29 @@ def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:
         query.awaitTermination()
 
 
+#: Files read in one trigger, so that a backlog does not become one batch.
+FILES_PER_TRIGGER = 64
+
+
+def arriving_table(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file filter under which a table's files arrive.
+
+    A table kept as a folder of part files is streamed from that folder; one kept as a
+    single file is streamed from the folder that holds it.
+    """
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path, "*.parquet") if files.getFileStatus(jvm).isDirectory() else (tables_dir, os.path.basename(path))
+
+
 def event_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Raw event rows (nine columns and ``source_file``) from Parquet files arriving in
     ``source_dir``."""
     sample = spark.read.option("pathGlobFilter", glob).parquet(source_dir)
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return (spark.readStream.schema(sample.schema).option("pathGlobFilter", glob)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
 
 # --- stage 1: the stream lake ---------------------------------------------------
@@ -256,8 +270,8 @@ def resolve_sessions(emitted: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def _stage_lake(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
     lake = os.path.join(run_dir, "lake")
-    run_clean_to_lake(spark, tables_dir, lake, os.path.join(run_dir, "checkpoints", "lake"),
-                      glob=os.path.basename(table_path(tables_dir, "shop_events")))
+    folder, glob = arriving_table(spark, tables_dir, "shop_events")
+    run_clean_to_lake(spark, folder, lake, os.path.join(run_dir, "checkpoints", "lake"), glob=glob)
     return lake
 
 
@@ -290,7 +304,7 @@ def stream_dedup_events(spark, tables_dir, run_dir=None, trigger=None):
     """Emit each distinct event of the event stream once, across batches and restarts."""
     run_dir = run_dir or new_run_dir(spark, "stream_dedup")
     out = os.path.join(run_dir, "distinct_events")
-    stream = event_stream(spark, tables_dir, os.path.basename(table_path(tables_dir, "shop_events")))
+    stream = event_stream(spark, *arriving_table(spark, tables_dir, "shop_events"))
     _run(stream.writeStream.foreachBatch(lambda df, _: append_new_distinct(df, out)),
          os.path.join(run_dir, "checkpoints", "dedup"), trigger)
     return spark.read.parquet(out).select(*EVENT_COLUMNS)
