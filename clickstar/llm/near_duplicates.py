@@ -125,19 +125,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
     """Fingerprint and group of every document.
 
     Documents whose SimHash fingerprints differ in at most ``max_bits`` bits are linked; a
-    group is what links connect. Documents with the same fingerprint are one node from the
-    start, so copies cost nothing more. ``id_col`` holds longs.
+    group is what links connect. Every distinct fingerprint is one node, so copies cost
+    nothing more. ``id_col`` holds longs.
 
     Returns ``id_col``, fingerprint (16 hex digits), component_id (smallest identifier of the
-    group): one row per input row. Rows that repeat an identifier each get their own group;
-    null identifiers are never the smallest. An empty table gives an empty result.
+    group): one row per input row. Rows that repeat an identifier each get the group of their own
+    text; component_id is null only where no row of a group has an identifier. An empty table gives
+    an empty result.
     """
     spark = docs.sparkSession
     prints = materialize(spark, docs.select(
         F.col(id_col).cast("long").alias("id"), simhash(F.col(text_col), shingle_words).alias("fingerprint")), "simhash")
-    nodes = materialize(spark, prints.groupBy("fingerprint").agg(F.min("id").alias("node")), "simhash-nodes")
-    groups = (nodes.join(connected_components(close_pairs(nodes, max_bits)), "node", "left")
-              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
+    nodes = materialize(spark, prints.groupBy("fingerprint").agg(F.min("id").alias("lowest"))
+                        .withColumn("node", F.col("fingerprint")), "simhash-nodes")
+    grouped = (nodes.join(connected_components(close_pairs(nodes, max_bits)), "node", "left")
+               .select("fingerprint", "lowest", F.coalesce("component", "node").alias("component")))
+    groups = (grouped.join(grouped.groupBy("component").agg(F.min("lowest").alias("component_id")), "component")
+              .select("fingerprint", "component_id"))
     return (prints.join(groups, "fingerprint", "left")
             .select(F.col("id").alias(id_col),
                     F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))

@@ -23,19 +23,28 @@ def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with the same text, keep the one with the smallest doc_id."""
-    return docs.join(content_sort.exact_duplicates(docs).where("kept"), "doc_id", "left_semi")
+    return content_sort.distinct_documents(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of near copies, keep the document with the smallest doc_id."""
+    """Of near copies, keep the document with the smallest doc_id.
+
+    Documents without a doc_id can't be told apart: all stay if one of them has no near copy with a doc_id.
+    """
     groups = near_duplicates.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id <=> component_id"), "doc_id", "left_semi")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, or something very like it."""
+    """Drop documents that contain a benchmark item, or something very like it.
+
+    Documents are told apart by a digest of their text, so a null or repeated doc_id does no harm.
+    """
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return docs.join(decontamination.find_benchmark_passages(docs, benchmark), "doc_id", "left_anti")
+    digest = F.sha2("text", 256)
+    found = decontamination.find_benchmark_passages(docs.select("text", digest.alias("digest")), benchmark, id_col="digest")
+    return docs.join(found.select("digest"), digest == F.col("digest"), "left_anti")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

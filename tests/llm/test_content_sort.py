@@ -4,7 +4,7 @@ import hashlib
 import random
 
 import pytest
-from clickstar.llm.content_sort import exact_duplicates
+from clickstar.llm.content_sort import distinct_documents, exact_duplicates
 
 
 def expected(rows, pick):
@@ -38,3 +38,19 @@ def test_null_and_repeated_identifiers_and_no_rows(documents):
 def test_unknown_choice_is_an_error(documents):
     with pytest.raises(ValueError):
         exact_duplicates(documents([]), keep="newest")
+
+
+def test_distinct_documents_are_whole_rows(spark):
+    rng = random.Random(5)
+    rows = [(i if i % 7 else None, rng.choice(["hot", "Hot", "hot", None, "", "É", "é", "b" * 9000]), i) for i in range(1, 500)]
+    rows += [(900, "twice", 1), (900, "twice", 1), (900, "another", 2), (None, "unnamed", 3), (None, "unnamed", 4)]
+    # Column names that the sort uses itself must not clash.
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest long").repartition(4)
+    got = distinct_documents(docs)
+    assert got.columns == docs.columns
+    want = {}
+    for i, text, _ in rows:
+        fold = (text or "").replace("H", "h")
+        want[fold] = min(want.get(fold, 10**9), i or 10**9)
+    assert sorted(((r.text or "").replace("H", "h"), r.doc_id or 10**9) for r in got.collect()) == sorted(want.items())
+    assert distinct_documents(docs.limit(0)).count() == 0

@@ -12,11 +12,15 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, sf0001, scratch
     item = benchmark.where("length(text) > 100").first().text
     clean = [(i, " ".join(f"word{(i * 7919 + k * k) % 99_991}" for k in range(60)), "en", "s", 0) for i in range(20)]
     rows = [*clean, (100, clean[3][1].upper(), "en", "s", 0), (101, f"before {item} after", None, "s", 0), (102, None, None, None, None),
-            (103, "12 34", "en", "s", 0), (104, "a word", None, "s", 0)]
+            (103, "12 34", "en", "s", 0), (104, "a word", None, "s", 0),
+            (105, "seen twice", "en", "s", 0), (105, "seen twice", "en", "s", 0), (None, "no number here", "en", "s", 0),
+            (None, f"{item} once more", "en", "s", 0)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         os.path.join(scratch, "documents.parquet"))
-    got = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
-    assert set(got) == {*range(20), 104}
+    kept = corpus_pipeline.run(spark, scratch).collect()
+    got = {r.doc_id: r for r in kept}
+    assert len(kept) == len(got)
+    assert set(got) == {*range(20), 104, 105, None}
     assert all(r.intact and r.n_tokens == len(np.frombuffer(r.token_ids, "<u4")) > 0 for r in got.values())
     assert got[104].lang == "en"
 

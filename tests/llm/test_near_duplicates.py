@@ -48,6 +48,13 @@ def test_repeated_and_null_identifiers_and_no_rows(documents):
     assert near_duplicates(documents([]), 4, 4).count() == 0
 
 
+def test_close_documents_without_an_identifier(documents):
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(None, " ".join(words)), (None, " ".join([*words, "more"])), (None, "other"), (9, " ".join(["less", *words])), (9, "words")]
+    got = near_duplicates(documents(rows), 4, 4).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 9), (0, 9), (9, 9), (9, 9)]
+
+
 @pytest.mark.parametrize("batch_rows", [7, 10_000])
 def test_a_dense_group_is_joined_by_few_links(spark, batch_rows):
     rng = random.Random(4)
