@@ -9,9 +9,10 @@ Two stages, each with its own checkpoint:
    keeps ``source_file`` and ``category_code`` beside the clean columns to
    make that comparison exact.
 2. **Aggregate.** The lake's new files are read as a second stream feeding
-   stateful aggregations (per product, per event-time hour, per shopper
-   session). Their state lives in the checkpoint, so a restart resumes
-   without counting a file twice. Each trigger appends only the keys it
+   stateful aggregations (per product, per event-time hour). Their state
+   lives in the checkpoint, so a restart resumes without counting a file
+   twice; shopper sessions keep theirs in their own table
+   (:mod:`clickstar.streaming.sessions`). Each trigger appends only the keys it
    changed (update mode) under its batch id; readers take each key's newest
    row, so no trigger rewrites the history.
 
@@ -27,7 +28,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickstar.functions.calendar import in_file_month, utc_date
 from clickstar.functions.category import category_levels
@@ -36,8 +36,8 @@ from clickstar.operators.clean import add_date_parts, dedup_events, drop_incompl
 from clickstar.operators.facts import is_type
 from clickstar.schemas import CATEGORY_LEVELS, CLEAN_COLUMNS, EVENT_COLUMNS
 from clickstar.session import new_run_dir, read_parquet_if_exists
-from clickstar.streaming.session_state import bucket_tracker
 from clickstar.sources.events import table_path
+from clickstar.streaming.sessions import current_sessions, update_sessions
 
 #: Identity of a clean row in the stream lake.
 LAKE_KEYS = ("source_file", *EVENT_COLUMNS)
@@ -58,6 +58,8 @@ def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:
 
 #: Files read in one trigger, so that a backlog does not become one batch.
 FILES_PER_TRIGGER = 64
+#: Bytes of the stream lake, whose files can be small, read in one trigger.
+BYTES_PER_TRIGGER = 64 << 30
 
 
 def arriving_table(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -126,9 +128,10 @@ def lake_schema(spark: SparkSession, lake: str) -> T.StructType:
     return spark.read.parquet(lake).schema
 
 
-def lake_stream(spark: SparkSession, lake: str) -> DataFrame:
+def lake_stream(spark: SparkSession, lake: str, max_bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """New files of the stream lake as a stream of clean rows."""
-    return spark.readStream.schema(lake_schema(spark, lake)).parquet(lake)
+    return (spark.readStream.schema(lake_schema(spark, lake))
+            .option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(lake))
 
 
 # --- stage 2: aggregations over the lake ---------------------------------------
@@ -156,63 +159,6 @@ def hourly_revenue_stream(clean: DataFrame) -> DataFrame:
     )
 
 
-SESSION_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("session_start", T.TimestampType()),
-    T.StructField("session_end", T.TimestampType()),
-    T.StructField("events", T.LongType()),
-    T.StructField("purchases", T.LongType()),
-    T.StructField("revenue_cents", T.LongType()),
-])
-
-# What the session state function emits: times as epoch microseconds, so no
-# time zone is involved on the Python side.
-_EMITTED_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("start_us", T.LongType()),
-    T.StructField("end_us", T.LongType()),
-    T.StructField("events", T.LongType()),
-    T.StructField("purchases", T.LongType()),
-    T.StructField("revenue_cents", T.LongType()),
-])
-
-_STATE_SCHEMA = T.StructType([
-    T.StructField("users", T.ArrayType(T.StringType())),
-    T.StructField("starts", T.ArrayType(T.LongType())),
-    T.StructField("ends", T.ArrayType(T.LongType())),
-    T.StructField("events", T.ArrayType(T.LongType())),
-    T.StructField("purchases", T.ArrayType(T.LongType())),
-    T.StructField("cents", T.ArrayType(T.LongType())),
-])
-
-
-def user_session_stream(clean: DataFrame, gap_seconds: int = 1800, lateness: str | None = None,
-                        buckets: int = 64) -> DataFrame:
-    """Per-shopper activity sessions by an inactivity gap, kept in stream state.
-
-    State is grouped by (shopper bucket, UTC day): each group holds the day's
-    session fragments of its shoppers, one summary row each, never the
-    events, and a trigger touches only the groups it has rows for. Each
-    trigger emits the fragments that changed; :func:`resolve_sessions` joins
-    fragments across midnight when reading. Without ``lateness`` nothing is
-    dropped, so the result is the same for any arrival order; with it, rows
-    later than that behind the newest event time are dropped and days whose
-    sessions can no longer grow leave the state.
-    """
-    stream = clean.withWatermark("event_time", lateness) if lateness else clean
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")
-    timeout = GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout
-    tracked = (stream
-               .select(bucket, utc_date("event_time").alias("day"), "user_id", "event_time",
-                       F.unix_micros("event_time").alias("t_us"), "event_type", "price")
-               .groupBy("bucket", "day")
-               .applyInPandasWithState(bucket_tracker(gap_seconds * 1_000_000, evict=bool(lateness)),
-                                       _EMITTED_SCHEMA, _STATE_SCHEMA, "update", timeout))
-    return tracked.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
-                          F.timestamp_micros("end_us").alias("session_end"),
-                          "events", "purchases", "revenue_cents")
-
-
 def append_per_batch(sink: str):
     """foreachBatch writer: store what a trigger emitted under ``batch_id=<n>``.
 
@@ -225,47 +171,12 @@ def append_per_batch(sink: str):
     return write
 
 
-#: Sessions use the same per-batch sink.
-append_emitted_sessions = append_per_batch
-
-
 def latest_per_key(emitted: DataFrame, keys: list[str]) -> DataFrame:
     """The newest emitted row of each key (running aggregates re-emit a key whenever it changes)."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return emitted.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
 
 
-def resolve_sessions(emitted: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Current sessions from every emitted fragment version.
-
-    Fragments only grow: a later version spans every earlier version of it
-    (and of fragments it absorbed). Per shopper, versions sorted by start,
-    longest and newest first, are kept only when they reach past every
-    version before them. The surviving fragments, one per day part of a
-    session, are then joined when the gap between them is at most
-    ``gap_seconds`` (a session running over midnight). Both windows hold one
-    row per fragment of the shopper, not its events.
-    """
-    w = Window.partitionBy("user_id").orderBy(
-        F.col("session_start").asc(), F.col("session_end").desc(), F.col("batch_id").desc())
-    reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    fragments = (emitted.withColumn("_reach", reach)
-                 .where(F.col("_reach").isNull() | (F.col("session_end") > F.col("_reach")))
-                 .drop("_reach", "batch_id"))
-    ordered = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-    before = F.max(F.unix_micros("session_end")).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    starts = (before.isNull() | (F.unix_micros("session_start") - before > gap_seconds * 1_000_000)).cast("int")
-    numbered = (fragments.withColumn("_new", starts)
-                .withColumn("_sid", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
-    return numbered.groupBy("user_id", "_sid").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("events").alias("events"),
-        F.sum("purchases").alias("purchases"),
-        F.sum("revenue_cents").alias("revenue_cents"),
-    ).drop("_sid")
-
-
 # --- runnable queries ----------------------------------------------------------
 
 def _stage_lake(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
@@ -337,14 +248,17 @@ def stream_hourly_revenue(spark, tables_dir, run_dir=None):
         "events", "purchases", cents_to_money("revenue_cents").alias("revenue"))
 
 
+def run_user_sessions(spark: SparkSession, lake: str, table: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Keep the table of shopper sessions current with the stream lake's new rows."""
+    writer = lake_stream(spark, lake).writeStream.foreachBatch(lambda df, n: update_sessions(df, n, table))
+    _run(writer, checkpoint, trigger)
+
+
 def stream_user_sessions(spark, tables_dir, run_dir=None):
     """Gap-based shopper sessions over the clean event stream."""
     run_dir = run_dir or new_run_dir(spark, "stream_sessions")
-    lake = _stage_lake(spark, tables_dir, run_dir)
-    sink = os.path.join(run_dir, "sessions")
-    sessions = user_session_stream(lake_stream(spark, lake))
-    _run(sessions.writeStream.outputMode("update").foreachBatch(append_emitted_sessions(sink)),
-         os.path.join(run_dir, "checkpoints", "sessions"), None)
-    return resolve_sessions(spark.read.parquet(sink)).select(
+    lake, table = _stage_lake(spark, tables_dir, run_dir), os.path.join(run_dir, "sessions")
+    run_user_sessions(spark, lake, table, os.path.join(run_dir, "checkpoints", "sessions"))
+    return current_sessions(spark, table).select(
         "user_id", "session_start", "session_end", "events", "purchases",
         cents_to_money("revenue_cents").alias("revenue"))

@@ -11,6 +11,7 @@ import pytest
 import oracle
 from clickstar.plans import report_sql
 from clickstar.streaming import jobs as sj
+from clickstar.streaming.sessions import current_sessions
 
 
 def _split(sf_dir, folder, parts):
@@ -91,30 +92,21 @@ def test_dedup_stream_restart(spark, sf0001, scratch):
     assert oracle.diff(got, report_sql.STREAM_DEDUP_EVENTS, sf0001) is None
 
 
-def _drive(spark, scratch, paths, with_sessions, lateness=None):
+def _drive(spark, scratch, paths):
     from pyspark.sql import functions as F
     inbox, lake = os.path.join(scratch, "inbox"), os.path.join(scratch, "lake")
     funnel_out, hourly_out = os.path.join(scratch, "funnel"), os.path.join(scratch, "hourly")
-    sink = os.path.join(scratch, "sessions")
     for path in paths:
         arrive(path, inbox)
         sj.run_clean_to_lake(spark, inbox, lake, os.path.join(scratch, "ck_lake"))
-        if with_sessions:
-            sj._run(sj.user_session_stream(sj.lake_stream(spark, lake), lateness=lateness)
-                    .writeStream.outputMode("update")
-                    .foreachBatch(sj.append_emitted_sessions(sink)), os.path.join(scratch, "ck_s"), None)
-        else:
-            sj._run(sj.product_funnel_stream(sj.lake_stream(spark, lake)).writeStream.outputMode("update")
-                    .foreachBatch(sj.append_per_batch(funnel_out)), os.path.join(scratch, "ck_f"), None)
-            hourly = sj.hourly_revenue_stream(sj.lake_stream(spark, lake)).select(
-                F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "events", "purchases", "revenue_cents")
-            sj._run(hourly.writeStream.outputMode("update").foreachBatch(sj.append_per_batch(hourly_out)),
-                    os.path.join(scratch, "ck_h"), None)
+        sj._run(sj.product_funnel_stream(sj.lake_stream(spark, lake)).writeStream.outputMode("update")
+                .foreachBatch(sj.append_per_batch(funnel_out)), os.path.join(scratch, "ck_f"), None)
+        hourly = sj.hourly_revenue_stream(sj.lake_stream(spark, lake)).select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+            "events", "purchases", "revenue_cents")
+        sj._run(hourly.writeStream.outputMode("update").foreachBatch(sj.append_per_batch(hourly_out)),
+                os.path.join(scratch, "ck_h"), None)
     cents = (F.col("revenue_cents") / 100.0).alias("revenue")
-    if with_sessions:
-        resolved = sj.resolve_sessions(spark.read.parquet(sink))
-        return resolved.select("user_id", "session_start", "session_end", "events", "purchases", cents)
     funnel = sj.latest_per_key(spark.read.parquet(funnel_out), ["product_id"]).select(
         "product_id", "view", "cart", "purchase", cents)
     hourly = sj.latest_per_key(spark.read.parquet(hourly_out), ["window_start"]).select(
@@ -123,53 +115,18 @@ def _drive(spark, scratch, paths, with_sessions, lateness=None):
 
 
 def test_funnel_and_hourly_in_any_arrival_order(spark, sf0001, arrivals, scratch):
-    funnel, hourly = _drive(spark, scratch, arrivals, with_sessions=False)
+    funnel, hourly = _drive(spark, scratch, arrivals)
     assert oracle.diff(funnel, report_sql.STREAM_PRODUCT_FUNNEL, sf0001) is None
     assert oracle.diff(hourly, report_sql.STREAM_HOURLY_REVENUE, sf0001) is None
 
 
-def test_sessions_over_arrivals_in_time_order(spark, sf0001, in_order, scratch):
-    sessions = _drive(spark, scratch, in_order, with_sessions=True)
-    assert oracle.diff(sessions, report_sql.STREAM_USER_SESSIONS, sf0001) is None
-
-
-def test_sessions_with_a_lateness_bound_in_time_order(spark, sf0001, in_order, scratch):
-    sessions = _drive(spark, scratch, in_order, with_sessions=True, lateness="31 days")
-    assert oracle.diff(sessions, report_sql.STREAM_USER_SESSIONS, sf0001) is None
-
-
-def test_sessions_in_any_arrival_order(spark, sf0001, arrivals, scratch):
-    sessions = _drive(spark, scratch, arrivals, with_sessions=True)
-    assert oracle.diff(sessions, report_sql.STREAM_USER_SESSIONS, sf0001) is None
-
-
-def test_resolve_keeps_latest_and_widest_versions(spark):
-    from datetime import datetime
-    def t(minute):
-        return datetime(2024, 1, 1, 10, minute)
-    # Made-up emitted versions: a session re-emitted with one more event at the
-    # same span, a session absorbed by a later, wider one, and an untouched one.
-    emitted = spark.createDataFrame([
-        ("u", t(0), t(10), 2, 0, 0, 0), ("u", t(0), t(10), 3, 0, 0, 1),
-        ("v", t(20), t(25), 1, 0, 0, 0), ("v", t(5), t(30), 4, 0, 0, 2),
-        ("w", t(1), t(1), 1, 0, 0, 0),
-    ], "user_id string, session_start timestamp, session_end timestamp, events long, purchases long, "
-       "revenue_cents long, batch_id int")
-    got = sorted((r.user_id, r.session_start.minute, r.session_end.minute, r.events)
-                 for r in sj.resolve_sessions(emitted).collect())
-    assert got == [("u", 0, 10, 3), ("v", 5, 30, 4), ("w", 1, 1, 1)]
-
-
-def test_resolve_joins_fragments_across_midnight(spark):
-    from datetime import datetime
-    # Made-up fragments of one session cut at midnight (10 minutes apart), and
-    # a separate session 31 minutes after the second fragment.
-    emitted = spark.createDataFrame([
-        ("u", datetime(2024, 1, 1, 23, 40), datetime(2024, 1, 1, 23, 55), 2, 1, 150, 0),
-        ("u", datetime(2024, 1, 2, 0, 5), datetime(2024, 1, 2, 0, 20), 3, 0, 0, 1),
-        ("u", datetime(2024, 1, 2, 0, 51), datetime(2024, 1, 2, 0, 51), 1, 0, 0, 1),
-    ], "user_id string, session_start timestamp, session_end timestamp, events long, purchases long, "
-       "revenue_cents long, batch_id int")
-    got = sorted((r.session_start.hour, r.session_end.minute, r.events, r.revenue_cents)
-                 for r in sj.resolve_sessions(emitted).collect())
-    assert got == [(0, 51, 1, 0), (23, 20, 5, 150)]
+@pytest.mark.parametrize("order", ["in_order", "arrivals"])
+def test_sessions_in_any_arrival_order(spark, sf0001, order, request, scratch):
+    inbox, lake, table = (os.path.join(scratch, n) for n in ("inbox", "lake", "sessions"))
+    for path in request.getfixturevalue(order):
+        arrive(path, inbox)
+        sj.run_clean_to_lake(spark, inbox, lake, os.path.join(scratch, "ck_lake"))
+        sj.run_user_sessions(spark, lake, table, os.path.join(scratch, "ck_sessions"))
+    got = current_sessions(spark, table).selectExpr(
+        "user_id", "session_start", "session_end", "events", "purchases", "revenue_cents / 100.0D AS revenue")
+    assert oracle.diff(got, report_sql.STREAM_USER_SESSIONS, sf0001) is None
