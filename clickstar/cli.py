@@ -6,7 +6,8 @@
     python -m clickstar backfill --tables T --run-dir R
     python -m clickstar report fact_summary --tables T [--out DIR] [--year 2024 --month 1]
 
-``--jdbc-url`` (with ``--jdbc-property key=value``, repeatable) publishes to a
+``extract`` and ``load-month`` take ``--exports E``, a folder of monthly CSV
+exports, in place of ``--tables``. ``--jdbc-url`` (with ``--jdbc-property key=value``, repeatable) publishes to a
 database instead of the Parquet warehouse folder. A missing or invalid
 argument ends the program with status 2.
 """
@@ -19,7 +20,7 @@ import sys
 
 from clickstar.plans import jobs, monthly, reports
 from clickstar.session import build_session
-from clickstar.sources.events import read_export
+from clickstar.sources.events import read_events_csv, read_export
 from clickstar.sources.warehouse import JdbcWarehouse, ParquetWarehouse
 
 
@@ -39,6 +40,12 @@ def _sink(args):
     return ParquetWarehouse(args.warehouse)
 
 
+def _raw_month(spark, args):
+    """The month's raw rows, from the event table or from the CSV export that names the month."""
+    read, folder = (read_events_csv, args.exports) if args.exports else (read_export, args.tables)
+    return read(spark, folder, args.year, args.month)
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="clickstar", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="command", required=True)
@@ -47,13 +54,18 @@ def parser() -> argparse.ArgumentParser:
         q.add_argument("--year", type=int, required=required)
         q.add_argument("--month", type=_month, required=required)
 
+    def source(q):
+        either = q.add_mutually_exclusive_group(required=True)
+        either.add_argument("--tables")
+        either.add_argument("--exports", help="folder of CSV exports such as 2024-Jan.csv")
+
     def sink(q):
         q.add_argument("--warehouse")
         q.add_argument("--jdbc-url")
         q.add_argument("--jdbc-property", action="append", default=[])
 
     q = sub.add_parser("extract", help="clean one month's export into the lake")
-    q.add_argument("--tables", required=True)
+    source(q)
     q.add_argument("--lake", required=True)
     period(q)
     q = sub.add_parser("transform-load", help="build and publish the eight tables of a lake month")
@@ -61,7 +73,7 @@ def parser() -> argparse.ArgumentParser:
     sink(q)
     period(q)
     q = sub.add_parser("load-month", help="extract, transform and publish, then record the month")
-    q.add_argument("--tables", required=True)
+    source(q)
     q.add_argument("--lake", required=True)
     q.add_argument("--log", required=True)
     sink(q)
@@ -81,13 +93,12 @@ def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = build_session("clickstar-" + args.command)
     if args.command == "extract":
-        rows = monthly.extract_month(read_export(spark, args.tables, args.year, args.month),
-                                     args.lake, args.year, args.month)
+        rows = monthly.extract_month(_raw_month(spark, args), args.lake, args.year, args.month)
         print(f"wrote {rows} rows for {args.year}-{args.month:02d}")
     elif args.command == "transform-load":
         monthly.transform_load(spark, args.lake, _sink(args), args.year, args.month).show()
     elif args.command == "load-month":
-        monthly.load_month(spark, read_export(spark, args.tables, args.year, args.month), args.lake,
+        monthly.load_month(spark, _raw_month(spark, args), args.lake,
                            _sink(args), args.log, args.year, args.month).show()
     elif args.command == "backfill":
         jobs.backfill(spark, args.tables, args.run_dir).show()

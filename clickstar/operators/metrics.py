@@ -7,6 +7,8 @@ cents and ratios are rounded half up (see :mod:`clickstar.functions.money`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,12 +72,45 @@ def daily_event_counts(fact: DataFrame) -> DataFrame:
     return fact.groupBy("date_id").agg(F.count(F.lit(1)).alias("count"))
 
 
-def ordered_series(series: DataFrame, key: str, n: int | None = None) -> DataFrame:
+def ordered_series(series: DataFrame, key: str | list[str], n: int | None = None) -> DataFrame:
     """A series sorted by ``key`` ascending, optionally its first ``n`` rows."""
     ordered = series.orderBy(key)
     return ordered.limit(n) if n is not None else ordered
 
 
+def running_revenue(clean: DataFrame) -> DataFrame:
+    """Each month's revenue by day and by hour of day, in order and added up so far.
+
+    The windows hold a month's days or hours, at most 31 rows.
+    """
+    purchases = F.coalesce(F.sum(F.when(is_type("purchase"), to_cents("price"))), F.lit(0))
+    points = clean.groupBy("year", "month", "day", utc_hour("event_time").alias("hour")).agg(purchases.alias("cents"))
+    series = points.select("year", "month", "cents", F.explode(F.create_map(
+        F.lit("daily"), F.col("day"), F.lit("hourly"), F.col("hour"))).alias("series", "point"))
+    in_order = Window.partitionBy("year", "month", "series").orderBy("point")
+    totals = series.groupBy("year", "month", "series", "point").agg(F.sum("cents").alias("cents")).select(
+        "year", "month", "series", F.row_number().over(in_order).alias("position"), "point",
+        cents_to_money("cents").alias("total_revenue"),
+        cents_to_money(F.sum("cents").over(in_order)).alias("running_revenue"))
+    return ordered_series(totals, ["year", "month", "series", "position"])
+
+
+def dashboard_summary(clean: DataFrame) -> DataFrame:
+    """Per month: events by type and revenue, by date, hour, brand, category and product.
+
+    ``clean`` is scanned once for each dimension, reading that column and the measures only;
+    give a written table such as the event lake.
+    """
+    members = {"date": utc_date("event_time").cast("string"),
+               "hour": F.lpad(utc_hour("event_time").cast("string"), 2, "0"),
+               "brand": F.col("brand"), "category": F.col("category_id"), "product": F.col("product_id")}
+    parts = [clean.groupBy("year", "month", F.lit(name).alias("dimension"), member.alias("member")).agg(
+        F.count(F.lit(1)).alias("events"),
+        *(F.count_if(is_type(kind)).alias(f"{kind}s") for kind in ("view", "cart", "purchase")),
+        money_sum("price", where=is_type("purchase")).alias("revenue")) for name, member in members.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- categories and brands -----------------------------------------------
 
 def category_event_counts(clean: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.calendar import utc_date
 from clickstar.functions.money import money_sum
-from clickstar.operators import dimensions, forecast, history, lines
+from clickstar.operators import dimensions, forecast, history, lines, metrics
 from clickstar.plans import monthly, schedule
 from clickstar.plans.reports import REPORT_MONTH, REPORT_YEAR, month_clean, month_fact, span_clean
 from clickstar.session import materialize, new_run_dir
 from clickstar.sources.events import read_export, read_shop_events, read_table
-from clickstar.sources.lake import read_event_lake, read_event_month
+from clickstar.sources.lake import read_event_lake, read_event_month, write_event_lake
 from clickstar.sources.warehouse import ParquetWarehouse
 
 
@@ -105,6 +105,14 @@ def backfill_months(spark, tables_dir, run_dir=None):
     return backfill(spark, tables_dir, run_dir or new_run_dir(spark, "backfill"))
 
 
+def lake_dashboard_summary(spark, tables_dir, lake=None):
+    """Clean every export into a lake once, or take a loaded ``lake``; the dashboard's figures come from it alone."""
+    if lake is None:
+        lake = os.path.join(new_run_dir(spark, "dashboard"), "lake")
+        write_event_lake(span_clean(spark, tables_dir).drop("source_file"), lake)
+    return metrics.dashboard_summary(read_event_lake(spark, lake))
+
+
 # --- persistent histories --------------------------------------------------------
 
 def _month_dim_product(spark, tables_dir, year, month):

@@ -861,3 +861,62 @@ SELECT u.user_id, CAST(u.events AS BIGINT) AS events, CAST(u.sessions AS BIGINT)
 FROM u JOIN h USING (user_id), t
 WHERE u.events >= t.total * 0.005
 """
+
+ORDERED_REVENUE_SERIES = CLEAN_ALL_MONTHS + """
+, p AS (
+  SELECT year(d) AS y, month(d) AS m, 'daily' AS series, day(d) AS point, cents, event_type FROM clean
+  UNION ALL SELECT year(d), month(d), 'hourly', hour(ts), cents, event_type FROM clean
+), t AS (SELECT y, m, series, point, coalesce(sum(cents) FILTER (event_type = 'purchase'), 0) AS c FROM p GROUP BY ALL)
+SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, series,
+       CAST(row_number() OVER w AS INTEGER) AS position, CAST(point AS INTEGER) AS point,
+       c / 100.0 AS total_revenue, CAST(sum(c) OVER w AS DOUBLE) / 100 AS running_revenue
+FROM t WINDOW w AS (PARTITION BY y, m, series ORDER BY point)
+"""
+
+RFM_SCORES = CLEAN_ALL_MONTHS + """
+, b AS (SELECT user_id, (SELECT max(d) FROM clean) - max(d) AS recency, count(DISTINCT user_session) AS frequency,
+               sum(cents) AS c FROM clean WHERE event_type = 'purchase' GROUP BY user_id),
+r AS (SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY recency DESC) - 1 AS wr,
+             rank() OVER (ORDER BY frequency) - 1 AS wf, rank() OVER (ORDER BY c) - 1 AS wm FROM b)
+SELECT user_id, CAST(recency AS INTEGER) AS recency_days, frequency, CAST(c AS DOUBLE) / 100 AS monetary,
+       CAST(1 + 5 * wr // n AS INTEGER) AS r_score, CAST(1 + 5 * wf // n AS INTEGER) AS f_score,
+       CAST(1 + 5 * wm // n AS INTEGER) AS m_score
+FROM r
+"""
+
+COHORT_RETENTION = CLEAN_ALL_MONTHS + """
+, u AS (SELECT user_id, date_trunc('month', d)::DATE AS a, min(date_trunc('month', d)::DATE) OVER (PARTITION BY user_id) AS c,
+               cents, event_type FROM clean),
+s AS (SELECT c, count(DISTINCT user_id) AS size FROM u GROUP BY c),
+g AS (SELECT c, a, count(DISTINCT user_id) AS n, coalesce(sum(cents) FILTER (event_type = 'purchase'), 0) AS cents
+      FROM u GROUP BY c, a)
+SELECT c AS cohort_month, a AS active_month, CAST(date_diff('month', c, a) AS INTEGER) AS months_since,
+       size AS cohort_users, n AS active_users, ((n * 20000 + size) // (2 * size)) / 100.0 AS retention_pct,
+       CAST(g.cents AS DOUBLE) / 100 AS revenue
+FROM g JOIN s USING (c)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = CLEAN_ALL_MONTHS + """
+, b AS (SELECT DISTINCT user_session AS s, product_id AS p FROM clean WHERE event_type = 'purchase'),
+k AS (SELECT p, count(*) AS n FROM b GROUP BY p)
+SELECT x.p AS product_a, y.p AS product_b, count(*) AS sessions_together, any_value(kx.n) AS sessions_a,
+       any_value(ky.n) AS sessions_b,
+       CAST(count(*) * (SELECT count(DISTINCT s) FROM b) AS DOUBLE) / (any_value(kx.n) * any_value(ky.n)) AS lift
+FROM b x JOIN b y ON x.s = y.s AND x.p < y.p JOIN k kx ON kx.p = x.p JOIN k ky ON ky.p = y.p
+GROUP BY x.p, y.p
+"""
+
+LAKE_DASHBOARD_SUMMARY = CLEAN_ALL_MONTHS + """
+, m AS (
+  SELECT d, 'date' AS dimension, strftime(d, '%Y-%m-%d') AS member, event_type, cents FROM clean
+  UNION ALL SELECT d, 'hour', lpad(CAST(hour(ts) AS VARCHAR), 2, '0'), event_type, cents FROM clean
+  UNION ALL SELECT d, 'brand', brand, event_type, cents FROM clean
+  UNION ALL SELECT d, 'category', category_id, event_type, cents FROM clean
+  UNION ALL SELECT d, 'product', product_id, event_type, cents FROM clean
+)
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, dimension, member, count(*) AS events,
+       count(*) FILTER (event_type = 'view') AS views, count(*) FILTER (event_type = 'cart') AS carts,
+       count(*) FILTER (event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(cents) FILTER (event_type = 'purchase'), 0) AS DOUBLE) / 100 AS revenue
+FROM m GROUP BY year(d), month(d), dimension, member
+"""

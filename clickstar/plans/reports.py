@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.operators import approx, audits, clean, dimensions, facts, metrics, sessions
+from clickstar.operators import approx, audits, clean, customers, dimensions, facts, metrics, sessions
 from clickstar.schemas import EVENT_COLUMNS
 from clickstar.session import materialize
 from clickstar.sources.events import read_export, read_shop_events
@@ -379,3 +379,26 @@ def bot_traffic_report(spark, tables_dir):
     # The report reads its input in several branches: clean the span once.
     events = span_clean(spark, tables_dir).select("user_id", "user_session", "event_time")
     return metrics.bot_traffic_report(materialize(spark, events, "shopper_events"))
+
+
+def ordered_revenue_series(spark, tables_dir):
+    """Daily and hourly revenue of every month in time order, with running totals."""
+    return metrics.running_revenue(span_clean(spark, tables_dir))
+
+
+# --- buyers and baskets --------------------------------------------------------
+
+def rfm_scores(spark, tables_dir):
+    """Every buyer of the span scored by recency, frequency and revenue."""
+    return customers.rfm_scores(materialize(spark, customers.buyer_totals(span_clean(spark, tables_dir)), "buyers"))
+
+
+def cohort_retention(spark, tables_dir):
+    """Shoppers who come back, by the month they were first seen in."""
+    return customers.cohort_retention(span_clean(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir):
+    """Pairs of products bought in the same sessions over the span, with their lift."""
+    bought = customers.purchased_products(span_clean(spark, tables_dir))
+    return customers.products_bought_together(materialize(spark, bought, "baskets"))

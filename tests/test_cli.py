@@ -28,3 +28,18 @@ def test_report_to_parquet_and_extract(spark, sf0001, scratch):
     lake = os.path.join(scratch, "lake")
     assert cli.main(["extract", "--tables", sf0001, "--lake", lake, "--year", "2024", "--month", "1"]) == 0
     assert spark.read.parquet(lake).count() > 0
+
+
+def test_extract_from_a_csv_export(spark, sf0001, scratch):
+    """The same lake month comes from the event table and from its rows in a CSV file."""
+    from clickstar.sources.events import read_export
+    rows = read_export(spark, sf0001, 2024, 1).toPandas()
+    rows["event_time"] = rows["event_time"].dt.strftime("%Y-%m-%d %H:%M:%S UTC")
+    rows.to_csv(os.path.join(scratch, "2024-Jan.csv"), index=False)
+    month = ["--year", "2024", "--month", "1"]
+    lakes = [os.path.join(scratch, name) for name in ("from-table", "from-csv")]
+    assert cli.main(["extract", "--tables", sf0001, "--lake", lakes[0], *month]) == 0
+    assert cli.main(["extract", "--exports", scratch, "--lake", lakes[1], *month]) == 0
+    table, csv = map(spark.read.parquet, lakes)
+    assert table.count() == csv.count() > 0
+    assert table.exceptAll(csv).count() == 0

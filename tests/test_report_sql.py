@@ -81,6 +81,11 @@ CASES = {
     "stream_product_funnel": (stream_jobs.stream_product_funnel, report_sql.STREAM_PRODUCT_FUNNEL),
     "stream_hourly_revenue": (stream_jobs.stream_hourly_revenue, report_sql.STREAM_HOURLY_REVENUE),
     "stream_user_sessions": (stream_jobs.stream_user_sessions, report_sql.STREAM_USER_SESSIONS),
+    "ordered_revenue_series": (reports.ordered_revenue_series, report_sql.ORDERED_REVENUE_SERIES),
+    "rfm_scores": (reports.rfm_scores, report_sql.RFM_SCORES),
+    "cohort_retention": (reports.cohort_retention, report_sql.COHORT_RETENTION),
+    "products_bought_together": (reports.products_bought_together, report_sql.PRODUCTS_BOUGHT_TOGETHER),
+    "lake_dashboard_summary": (jobs.lake_dashboard_summary, report_sql.LAKE_DASHBOARD_SUMMARY),
 }
 
 
@@ -107,7 +112,9 @@ def test_same_result_with_other_zone_and_ansi_off(spark, sf001, name):
 ON_ODD_TABLES = ["dedup_events", "drop_incomplete_events", "clean_events", "dim_product", "dim_category",
                  "fact_summary", "star_join_events", "segment_conversion", "session_summary",
                  "user_sessions_by_gap", "data_quality_report", "brand_conflicts", "parse_event_lines",
-                 "quarantine_event_lines", "months_to_restart", "pending_months"]
+                 "quarantine_event_lines", "months_to_restart", "pending_months",
+                 "ordered_revenue_series", "rfm_scores", "cohort_retention", "products_bought_together",
+                 "lake_dashboard_summary"]
 
 
 @pytest.mark.parametrize("name", ON_ODD_TABLES)
