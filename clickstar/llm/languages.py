@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from clickstar.llm.words import PUNCTUATION, Words, blocks, by_blocks, mix
 FITTED_DOCUMENTS = 2_000
 #: Log-probability that is lost when the language changes between two words.
 SWITCH_PENALTY = 20.0
+#: Words of one text whose scores are turned into Python numbers together.
+WORDS_AT_ONCE = 10_000
 
 #: First code point of each range of letters, and the script it belongs to.
 SCRIPT_RANGES = (
@@ -105,30 +108,35 @@ class LanguageModel:
         return top.astype(np.int8), ~restless
 
     def paths(self, words: Words) -> np.ndarray:
-        """The language of each word on its text's best path, by Viterbi over all texts side by side."""
-        scores, n = self.word_scores(words), np.diff(words.first)
+        """The language of each word on its text's best path."""
+        scores = self.word_scores(words)
         top, settled = self._settled(scores, words.first)
-        path = np.repeat(top, n)
-        order = np.argsort(np.where(settled, 0, -n), kind="stable")[:np.count_nonzero(~settled)]
-        first, n = words.first[:-1][order], n[order]
-        came = np.zeros(scores.shape, np.int8)
-        stay = np.arange(len(self.languages), dtype=np.int8)
-        best = np.zeros((len(n), len(self.languages)), np.float32)
-        active = np.searchsorted(-n, -np.arange(n[0] if len(n) else 0), side="left")
-        for i, m in enumerate(active.tolist()):  # texts with a word i
-            top = best[:m].argmax(axis=1)
-            change = np.take_along_axis(best[:m], top[:, None], 1) - SWITCH_PENALTY
-            at = first[:m] + i
-            came[at] = np.where(best[:m] >= change, stay, top[:, None])
-            best[:m] = np.maximum(best[:m], change) + scores[at]
-        now = best.argmax(axis=1).astype(np.int8)
-        for i in range(len(active) - 1, -1, -1):
-            at = first[:active[i]] + i
-            path[at] = now[:active[i]]
-            now[:active[i]] = came[at, now[:active[i]]]
+        path = np.repeat(top, np.diff(words.first))
+        for i in np.flatnonzero(~settled).tolist():
+            own = slice(words.first[i], words.first[i + 1])
+            path[own] = _best_path(scores[own])
         return path
 
 
+def _best_path(scores: np.ndarray) -> np.ndarray:
+    """Viterbi over the words of one text: the language of each."""
+    best, past = [0.0] * scores.shape[1], array("d")
+    for start in range(0, len(scores), WORDS_AT_ONCE):
+        for word in scores[start:start + WORDS_AT_ONCE].tolist():
+            past.extend(best)
+            change = max(best) - SWITCH_PENALTY
+            best = [(b if b >= change else change) + s for b, s in zip(best, word)]
+    before = np.frombuffer(past).reshape(scores.shape)  # best scores ahead of each word
+    changed = before < before.max(axis=1, keepdims=True) - SWITCH_PENALTY
+    path, end, now = np.empty(len(scores), np.int8), len(scores), best.index(max(best))
+    while end:  # from the last span to the first: each begins where its language was changed to
+        starts = np.flatnonzero(changed[:end, now])
+        start = int(starts[-1]) if len(starts) else 0
+        path[start:end] = now
+        end, now = start, int(before[start].argmax())
+    return path
+
+
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   documents: int = FITTED_DOCUMENTS) -> LanguageModel:
     """Fit a model on a sample of at most ``documents`` labelled rows.
