@@ -6,6 +6,8 @@ what the monthly clean would hide or drop.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,38 +59,28 @@ def late_event_report(raw: DataFrame) -> DataFrame:
                  F.max("event_time").alias("max_event_time")))
 
 
-def _exact_text(name: str, dtype: str):
-    """A NULL-preserving exact text form of a column for distinct counting.
-
-    Times use their epoch microseconds (no zone rendering); NaN prices count
-    as missing.
-    """
-    c = F.col(name)
-    if dtype == "timestamp":
-        return F.unix_micros(c).cast("string")
-    if dtype == "double":
-        return F.when(~F.isnan(c), c.cast("string"))
-    return c.cast("string")
+def _column_profile(raw: DataFrame, name: str) -> DataFrame:
+    """Rows, NULLs and distinct values of one column per file; NaN counts as missing."""
+    value = F.col(name)
+    if dict(raw.dtypes)[name] == "double":
+        value = F.when(~F.isnan(value), value)
+    values = raw.groupBy("source_file", value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy("source_file").agg(
+        F.lit(name).alias("column_name"),
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+    )
 
 
 def data_quality_report(raw: DataFrame) -> DataFrame:
     """Per export file and event column: rows, exact copies, NULL and distinct-value counts.
 
-    The nine columns are unpivoted into (file, column, value) so one
-    aggregation with map-side combining counts rows, NULLs and distinct values
-    of all columns; a second pass counts distinct rows. Two scans in all.
+    Each column is counted by itself, in its own type: its scan reads that column
+    only, and equal values are added up before they are shuffled. One more pass
+    counts distinct rows.
     """
-    types = dict(raw.dtypes)
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), _exact_text(name, types[name]).alias("value"))
-        for name in EVENT_COLUMNS
-    ])).alias("cell")
-    long = raw.select("source_file", cells).select("source_file", "cell.column_name", "cell.value")
-    per_column = long.groupBy("source_file", "column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.count_distinct("value").alias("n_distinct"),
-    )
+    per_column = reduce(DataFrame.unionByName, [_column_profile(raw, name) for name in EVENT_COLUMNS])
     distinct_rows = (raw.select("source_file", *EVENT_COLUMNS).distinct()
                      .groupBy("source_file").agg(F.count(F.lit(1)).alias("_distinct_rows")))
     return (per_column.join(distinct_rows, "source_file")

@@ -273,17 +273,27 @@ def conversion_by_price_band(clean: DataFrame) -> DataFrame:
 
 def monthly_kpis(clean: DataFrame) -> DataFrame:
     """Headline figures per (year, month): events, distinct shoppers, sessions,
-    products and buyers, views, purchases, exact revenue and view-to-purchase rate."""
+    products and buyers, views, purchases, exact revenue and view-to-purchase rate.
+
+    Events are first added up per shopper, session and product, so the distinct
+    counts multiply those few rows and not every event.
+    """
     purchase = is_type("purchase")
-    agg = clean.groupBy("year", "month").agg(
+    visits = clean.groupBy("year", "month", "user_id", "user_session", "product_id").agg(
         F.count(F.lit(1)).alias("events"),
+        F.count_if(is_type("view")).alias("views"),
+        F.count_if(purchase).alias("purchases"),
+        F.sum(F.when(purchase, to_cents("price"))).alias("cents"),
+    )
+    agg = visits.groupBy("year", "month").agg(
+        F.sum("events").alias("events"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("user_session").alias("sessions"),
         F.count_distinct("product_id").alias("products"),
-        F.count_if(is_type("view")).alias("views"),
-        F.count_if(purchase).alias("purchases"),
-        F.count_distinct(F.when(purchase, F.col("user_id"))).alias("buyers"),
-        money_sum("price", where=purchase).alias("revenue"),
+        F.sum("views").alias("views"),
+        F.sum("purchases").alias("purchases"),
+        F.count_distinct(F.when(F.col("purchases") > 0, F.col("user_id"))).alias("buyers"),
+        F.coalesce(cents_to_money(F.sum("cents")), F.lit(0.0)).alias("revenue"),
     )
     return agg.withColumn("view_to_purchase_pct", ratio_half_up("purchases", "views", percent=True))
 

@@ -77,66 +77,53 @@ def cart_abandonment(clean: DataFrame) -> DataFrame:
     return per_product.withColumn("abandonment_pct", ratio_half_up("abandoned", "cart_sessions", percent=True))
 
 
-def assign_gap_sessions(events: DataFrame, user: str = "user_id", ts: str = "event_time",
-                        gap_seconds: int = 1800, slice_seconds: int = 3600,
-                        stage=None) -> DataFrame:
-    """Add ``session_start``: the start of the activity session each row belongs to.
+def user_sessions_by_gap(clean: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 3600,
+                         stage=None) -> DataFrame:
+    """Activity sessions rebuilt by an inactivity gap, compared with logged session ids.
 
-    A shopper's rows in time order are split wherever two consecutive times
+    A shopper's events in time order are split wherever two consecutive times
     are more than ``gap_seconds`` apart; equal times stay together.
 
-    Exact and skew-safe: rows are ordered only within (shopper, time slice)
-    window partitions, so a hot shopper is spread over many tasks. A second
-    window, over one summary row per (shopper, slice), carries the session in
-    effect across slice borders; that window holds at most one row per slice
-    of the span for each shopper, however many events the shopper has.
+    Exact and skew-safe: events are ordered only within (shopper, time slice)
+    window partitions, so a hot shopper is spread over many tasks. They are then
+    added up to one row per slice, break inside it and logged session. A second
+    window, over one row per (shopper, slice), carries the session in effect
+    across slice borders.
 
-    ``stage``, if given, receives the rows after the in-slice window and
-    returns the DataFrame both later branches read (for example a written
-    copy), so the window is computed once.
+    ``stage``, if given, receives the added-up rows and returns the DataFrame both
+    later branches read (for example a written copy), so the window is computed once.
     """
     gap = gap_seconds * _MICROS
-    width = slice_seconds * _MICROS
-    rows = events.withColumns({
-        "_m": F.unix_micros(F.col(ts)),
-        "_slice": F.call_function("div", F.unix_micros(F.col(ts)), F.lit(width)),
-    })
-    in_slice = Window.partitionBy(user, "_slice").orderBy("_m")
-    rows = rows.withColumn("_prev", F.lag("_m").over(in_slice))
-    # A break inside the slice: this row is more than the gap after the previous one.
-    rows = rows.withColumn("_inner_start", F.when(F.col("_m") - F.col("_prev") > gap, F.col("_m")))
+    in_slice = Window.partitionBy("user_id", "_slice").orderBy("_m")
     running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_last_inner", F.max("_inner_start").over(running))
+    previous = F.lag("_m").over(in_slice)
+    rows = (clean.select("user_id", "user_session", F.unix_micros("event_time").alias("_m"))
+            .withColumn("_slice", F.call_function("div", F.col("_m"), F.lit(slice_seconds * _MICROS)))
+            # A break inside the slice: this row is more than the gap after the previous one.
+            .withColumn("_break", F.when(F.col("_m") - previous > gap, F.col("_m")))
+            .withColumn("_inner", F.max("_break").over(running)))
+    parts = rows.groupBy("user_id", "_slice", "_inner", "user_session").agg(
+        F.min("_m").alias("_first"), F.max("_m").alias("_last"), F.count(F.lit(1)).alias("_events"))
     if stage is not None:
-        rows = stage(rows)
-
-    slices = rows.groupBy(user, "_slice").agg(
-        F.min("_m").alias("_first"), F.max("_m").alias("_last"),
-        F.max("_inner_start").alias("_slice_last_inner"))
-    across = Window.partitionBy(user).orderBy("_slice")
-    slices = slices.withColumn("_prev_last", F.lag("_last").over(across))
-    opens = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap)
-    slices = slices.withColumn("_opening", F.when(opens, F.col("_first")))
-    slices = slices.withColumn("_latest_start", F.coalesce("_slice_last_inner", "_opening"))
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_carried", F.last("_latest_start", ignorenulls=True).over(before))
-    slices = slices.select(user, "_slice", F.coalesce("_opening", "_carried").alias("_begin"))
-
-    joined = rows.join(slices, [user, "_slice"])
-    start = F.coalesce(F.col("_last_inner"), F.col("_begin"))
-    return (joined.withColumn("session_start", F.timestamp_micros(start))
-            .drop("_m", "_slice", "_prev", "_inner_start", "_last_inner", "_begin"))
-
+        parts = stage(parts)
 
-def user_sessions_by_gap(clean: DataFrame, gap_seconds: int = 1800, stage=None) -> DataFrame:
-    """Activity sessions rebuilt by an inactivity gap, compared with logged session ids."""
-    assigned = assign_gap_sessions(clean.select("user_id", "event_time", "user_session"),
-                                   gap_seconds=gap_seconds, stage=stage)
-    return assigned.groupBy("user_id", "session_start").agg(
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("user_session").alias("logged_sessions"),
-    )
+    across = Window.partitionBy("user_id").orderBy("_slice")
+    slices = (parts.groupBy("user_id", "_slice")
+              .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.max("_inner").alias("_inner"))
+              .withColumn("_previous", F.lag("_last").over(across)))
+    opens = F.col("_previous").isNull() | (F.col("_first") - F.col("_previous") > gap)
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    begins = (slices.withColumn("_opening", F.when(opens, F.col("_first")))
+              .withColumn("_latest", F.coalesce("_inner", "_opening"))
+              .withColumn("_carried", F.last("_latest", ignorenulls=True).over(before))
+              .select("user_id", "_slice", F.coalesce("_opening", "_carried").alias("_begin")))
+
+    start = F.timestamp_micros(F.coalesce("_inner", "_begin"))
+    return (parts.join(begins, ["user_id", "_slice"])
+            .groupBy("user_id", start.alias("session_start"))
+            .agg(F.timestamp_micros(F.max("_last")).alias("session_end"),
+                 F.sum("_events").alias("events"),
+                 F.count_distinct("user_session").alias("logged_sessions")))
 
 
 def time_to_purchase(clean: DataFrame) -> DataFrame:

@@ -920,3 +920,29 @@ SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, dim
        CAST(coalesce(sum(cents) FILTER (event_type = 'purchase'), 0) AS DOUBLE) / 100 AS revenue
 FROM m GROUP BY year(d), month(d), dimension, member
 """
+
+RECOVER_LATE_EVENTS = CLEAN_ALL_MONTHS + """
+, months AS (SELECT DISTINCT fy AS year, fm AS month FROM raw WHERE fy IS NOT NULL AND fm IS NOT NULL),
+on_time AS (
+  SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+  FROM clean
+), late AS (
+  SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+  FROM dedup
+  WHERE product_id IS NOT NULL AND category_id IS NOT NULL AND category_code IS NOT NULL AND brand IS NOT NULL
+    AND price IS NOT NULL AND NOT isnan(price) AND user_id IS NOT NULL AND user_session IS NOT NULL
+    AND year(event_time AT TIME ZONE 'UTC') * 12 + month(event_time AT TIME ZONE 'UTC') < fy * 12 + fm
+  EXCEPT SELECT * FROM on_time
+), lake AS (SELECT *, false AS recovered FROM on_time UNION ALL SELECT *, true FROM late),
+sums AS (
+  SELECT year(event_time AT TIME ZONE 'UTC') AS year, month(event_time AT TIME ZONE 'UTC') AS month,
+         count(*) FILTER (NOT recovered) AS rows_on_time, count(*) FILTER (recovered) AS rows_recovered,
+         sum(CAST(round(price * 100) AS BIGINT)) FILTER (NOT recovered AND event_type = 'purchase') AS on_time_cents,
+         sum(CAST(round(price * 100) AS BIGINT)) FILTER (recovered AND event_type = 'purchase') AS recovered_cents
+  FROM lake GROUP BY ALL
+)
+SELECT m.year, m.month, coalesce(rows_on_time, 0) AS rows_on_time, coalesce(rows_recovered, 0) AS rows_recovered,
+       CAST(coalesce(on_time_cents, 0) AS DOUBLE) / 100 AS revenue_on_time,
+       CAST(coalesce(recovered_cents, 0) AS DOUBLE) / 100 AS revenue_recovered
+FROM months m LEFT JOIN sums s ON s.year = m.year AND s.month = m.month
+"""

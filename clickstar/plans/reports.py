@@ -304,7 +304,7 @@ def cart_abandonment(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
 def user_sessions_by_gap(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):
     """Activity sessions rebuilt by a 30-minute inactivity gap."""
     return sessions.user_sessions_by_gap(month_clean(spark, tables_dir, year, month),
-                                         stage=lambda rows: materialize(spark, rows, "gap_rows"))
+                                         stage=lambda parts: materialize(spark, parts, "gap_parts"))
 
 
 def time_to_purchase(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MONTH):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from clickstar.plans import jobs, report_sql, reports
+from clickstar.plans import jobs, late_events, report_sql, reports
 from clickstar.streaming import jobs as stream_jobs
 
 CASES = {
@@ -85,6 +85,7 @@ CASES = {
     "rfm_scores": (reports.rfm_scores, report_sql.RFM_SCORES),
     "cohort_retention": (reports.cohort_retention, report_sql.COHORT_RETENTION),
     "products_bought_together": (reports.products_bought_together, report_sql.PRODUCTS_BOUGHT_TOGETHER),
+    "recover_late_events": (late_events.recover_late_events, report_sql.RECOVER_LATE_EVENTS),
     "lake_dashboard_summary": (jobs.lake_dashboard_summary, report_sql.LAKE_DASHBOARD_SUMMARY),
 }
 
@@ -114,7 +115,7 @@ ON_ODD_TABLES = ["dedup_events", "drop_incomplete_events", "clean_events", "dim_
                  "user_sessions_by_gap", "data_quality_report", "brand_conflicts", "parse_event_lines",
                  "quarantine_event_lines", "months_to_restart", "pending_months",
                  "ordered_revenue_series", "rfm_scores", "cohort_retention", "products_bought_together",
-                 "lake_dashboard_summary"]
+                 "lake_dashboard_summary", "recover_late_events", "monthly_kpis"]
 
 
 @pytest.mark.parametrize("name", ON_ODD_TABLES)
