@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from clickstar.llm.words import PUNCTUATION, Words, blocks, by_blocks, mix
 
-#: Labelled documents that a model is fitted on at most.
-FITTED_DOCUMENTS = 2_000
+#: Different labelled texts of each language that a model is fitted on, about; all of a language that has far fewer.
+FITTED_PER_LANGUAGE = 500
 #: Log-probability that is lost when the language changes between two words.
 SWITCH_PENALTY = 20.0
 #: Words of one text whose scores are turned into Python numbers together.
@@ -138,20 +138,26 @@ def _best_path(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                  documents: int = FITTED_DOCUMENTS) -> LanguageModel:
-    """Fit a model on a sample of at most ``documents`` labelled rows.
+                  per_language: int = FITTED_PER_LANGUAGE) -> LanguageModel:
+    """Fit a model on about ``per_language`` different texts of every language in the table.
 
+    Those with the lowest hashes are taken, so the choice covers the whole table and depends neither
+    on its order nor on its files, and a rare language is learned as well as a frequent one.
     Rows without text or language are not used. Other columns are not read. Fewer than
     128 languages fit into a model. Without any labelled row the model knows no language.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    total = labelled.count()
-    rows = labelled.sample(min(1.0, 1.2 * documents / max(1, total)), seed=7).limit(documents).collect()
-    rows = rows or labelled.limit(documents).collect()
-    languages = sorted({r.lang for r in rows})
+    hashed = F.xxhash64("text")
+    known = sorted(labelled.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct(hashed).alias("texts"), F.min(hashed).alias("lowest")).collect())
+    languages = [r.lang for r in known]
     if not languages:
         return LanguageModel([], np.zeros((0, _FEATURES), np.float32), np.zeros((len(_SCRIPTS), 0), bool), 0)
+    # Hashes are spread evenly over 64 bits; the lowest one keeps every language in.
+    highest = [max(r.lowest, min((1 << 63) - 1, (per_language << 64) // max(1, r.texts) - (1 << 63))) for r in known]
+    limits = F.create_map(*(F.lit(x) for pair in zip(languages, highest) for x in pair))
+    rows = labelled.where(hashed <= limits[F.col("lang")]).distinct().collect()
     counts = {width: np.full((len(languages), _FEATURES), 0.1) for width in _WIDTHS}
     scripts = np.zeros((len(_SCRIPTS), len(languages)))
     for i, lang in enumerate(languages):
@@ -170,7 +176,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     logs = sum(np.log(c / c.sum(axis=1, keepdims=True)) for c in counts.values())
     return LanguageModel(languages, (logs - logs.mean(axis=0)).astype(np.float32),
                          scripts > 0.01 * scripts.sum(axis=0),
-                         int(np.argmax([sum(r.lang == lang for r in rows) for lang in languages])))
+                         int(np.argmax([r.n for r in known])))
 
 
 def _has_letter(text: str | None) -> bool:

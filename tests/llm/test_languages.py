@@ -45,6 +45,17 @@ def test_paths_are_the_best_of_all(model):
         assert worth(path[a:b], scores[a:b]) == pytest.approx(max(worth(p, scores[a:b]) for p in every), abs=1e-2)
 
 
+def test_a_rare_language_at_the_end_of_the_table_is_learned(spark, documents):
+    rng = random.Random(3)
+    made = lambda lang, n: [(" ".join(rng.choices(WORDS[lang], k=30)), lang) for _ in range(n)]
+    rows = [*made("en", 3_000), *[("the same text", "en")] * 500, *made("de", 20)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
+    docs = documents([(1, " ".join(WORDS["de"])), (2, " ".join(WORDS["en"])), (3, "...x")])
+    got = {r.doc_id: r.lang for r in docs.select("doc_id", language_spans(model, docs["text"])["lang"].alias("lang")).collect()}
+    assert model.languages == ["de", "en"] and model.languages[model.usual] == "en"
+    assert (got[1], got[2]) == ("de", "en")
+
+
 def test_nothing_to_learn_from(spark, documents):
     unlabelled = fit_languages(spark.createDataFrame([("x", None)], "text string, lang string"))
     docs = documents([(1, "x"), (2, "7")])
