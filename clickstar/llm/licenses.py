@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,11 +13,20 @@ from clickstar.llm.text import lower_ascii
 
 #: Everything in ASCII but digits and lower-case letters.
 _BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words from the start of a licence's name to the last place where its notice may give a version.
+NOTICE_WORDS = 30
+#: Words before "of the <name>" that may give its version if no other notice is near: "version 2 or any later version of the".
+LEAD_WORDS = 12
+#: The same right behind another notice: "version 2 0 of the".
+SHORT_LEAD_WORDS = 5
 
 
 @dataclass(frozen=True)
 class LicenseTemplate:
-    """A licence label and the key phrases that a file must all contain to get it."""
+    """A licence label and the key phrases that one notice must all contain to give it.
+
+    The first phrase is the licence's name; the others stand in its notice, see :func:`scan_licenses`.
+    """
 
     label: str
     phrases: tuple[str, ...]
@@ -54,12 +63,17 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Words are runs of digits, letters and non-ASCII characters after lower-casing
     A to Z. Each key phrase is indexed by the one of its words that the fewest files
     contain. A file looks up the positions of those words only; from each, the
-    phrase's other words are compared at their relative positions. A template's label
-    is given when all its phrases are found.
+    phrase's other words are compared at their relative positions.
+
+    A template's label is given when all its phrases are found in one notice. A notice
+    reaches from a licence's name to the next name, ``NOTICE_WORDS`` at most, and back over
+    a few words that lead to the name with "of" ("version 2 of the GNU General Public License").
+    So no word counts for two names, and a version belongs to the licence it is given for.
 
     Returns ``id_col``, n_words, n_notices (all places of ``notices`` phrases), first_word
     and last_word (smallest and largest place, null without any), notice_labels and
-    labels (sorted, comma-joined), score (largest share of a template's phrases found).
+    labels (sorted, comma-joined), score (largest share of a template's phrases
+    found in one notice; a phrase outside of any counts alone).
     One row per input row; a null or empty text has no words, labels '' and score 0.
     """
     phrases = {p: p.split() for t in (*notices, *variants) for p in t.phrases}
@@ -86,22 +100,53 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return F.filter(starts, lambda start: (start >= 0) & (
             F.slice("words", start + 1, len(words)) == F.lit(words)))
 
-    names = {p: f"p{i}" for i, p in enumerate(phrases)}
-    found = found.select("id", F.size("words").cast("long").alias("n_words"),
-                         *(places(p).alias(name) for p, name in names.items()))
-
-    has = {p: F.size(name) > 0 for p, name in names.items()}
+    def stands(phrase: str) -> Callable[[Column], Column]:
+        words = phrases[phrase]
+        return lambda start: F.slice("words", start + 1, len(words)) == F.lit(words)
 
-    def labels(templates: Sequence[LicenseTemplate]) -> Column:
-        given = [F.when(reduce(Column.__and__, [has[p] for p in t.phrases]), t.label) for t in templates]
+    names = {p: f"p{i}" for i, p in enumerate(phrases)}
+    found = found.select("id", "words", *(places(p).alias(name) for p, name in names.items()))
+
+    templates = (*notices, *variants)
+    firsts = sorted({names[t.phrases[0]] for t in templates})
+    found = found.withColumn("starts", F.array_sort(F.array_distinct(F.concat(*firsts))))
+
+    def first_word(start: Column, i: Column) -> Column:
+        """Where the notice of the i-th name begins."""
+        led = F.array_contains(F.slice("words", F.greatest(start - 1, F.lit(1)), F.least(start, F.lit(2))), "of")
+        free = F.coalesce(F.get("starts", i - 1) + NOTICE_WORDS + 1, F.lit(0))
+        return F.when(led, F.greatest(start - LEAD_WORDS, F.least(start - SHORT_LEAD_WORDS, free), F.lit(0))).otherwise(start)
+
+    found = found.withColumn("begins", F.transform("starts", first_word))
+    found = found.withColumn("notices", F.transform("starts", lambda start, i: F.struct(
+        start.alias("name"), F.col("begins")[i].alias("first"),
+        F.least(start + NOTICE_WORDS, F.greatest(start, F.coalesce(F.get("begins", i + 1) - 1, start + NOTICE_WORDS)))
+        .alias("last"))))
+
+    def together(template: LicenseTemplate) -> Column:
+        """Most phrases of a template that one notice has."""
+        name, *others = template.phrases
+        anywhere = reduce(Column.__or__, [F.size(names[p]) > 0 for p in template.phrases]).cast("int")
+        if not others:
+            return anywhere
+        own = F.filter("notices", lambda notice: stands(name)(notice["name"]))
+        return F.greatest(anywhere, F.array_max(F.transform(own, lambda notice: sum(
+            (F.exists(F.sequence(notice["first"], notice["last"]), stands(p)).cast("int") for p in others),
+            F.lit(1)))))
+
+    found = found.select(
+        "id", F.size("words").cast("long").alias("n_words"),
+        F.concat(*(F.col(names[p]) for t in notices for p in t.phrases)).alias("places"),
+        *(together(t).alias(f"t{i}") for i, t in enumerate(templates)))
+
+    def labels(n: int) -> Column:
+        """Labels given by the first n templates."""
+        given = [F.when(F.col(f"t{i}") == len(t.phrases), t.label) for i, t in enumerate(templates[:n])]
         return F.concat_ws(",", F.array_sort(F.array_distinct(F.array_compact(F.array(*given)))))
 
-    shares = [sum((has[p].cast("double") for p in t.phrases), F.lit(0.0)) / len(t.phrases)
-              for t in (*notices, *variants)]
-    found = found.withColumn("places", F.concat(*(F.col(names[p]) for t in notices for p in t.phrases)))
     return found.select(
         F.col("id").alias(id_col), "n_words", F.size("places").cast("long").alias("n_notices"),
         F.array_min("places").cast("long").alias("first_word"),
         F.array_max("places").cast("long").alias("last_word"),
-        labels(notices).alias("notice_labels"), labels((*notices, *variants)).alias("labels"),
-        F.greatest(*shares).alias("score"))
+        labels(len(notices)).alias("notice_labels"), labels(len(templates)).alias("labels"),
+        F.greatest(*(F.col(f"t{i}") / len(t.phrases) for i, t in enumerate(templates))).alias("score"))

@@ -31,3 +31,20 @@ def test_labels_need_all_key_phrases(documents):
     assert got == {1: ("apache,apache-2.0", 1.0), 2: ("apache", 1.0), 3: ("cc-by,cc-by-nc", 1.0),
                    4: ("", 0.5), 5: ("", 0.0)}
     assert scan_licenses(documents([])).count() == 0
+
+
+def test_a_version_counts_for_its_own_licence_only(documents):
+    gpl, apache = "GNU General Public License", "Apache License"
+    fsf = "as published by the Free Software Foundation; either"
+    cases = [
+        (f"{gpl} version 3 and, elsewhere, the {apache}, Version 2.0", {"gpl-3.0", "apache-2.0"}),
+        (f"{apache}, Version 2.0, and version 3 of the {gpl}", {"gpl-3.0", "apache-2.0"}),
+        (f"{apache}, Version 2.0 and the {gpl}, version 3", {"gpl-3.0", "apache-2.0"}),
+        (f"the {gpl} " + "x " * 100 + f"{apache}, version 2.0", {"apache-2.0"}),
+        (f"the {gpl} {fsf} version 2 of the License, or (at your option) version 3", {"gpl-2.0", "gpl-3.0"}),
+        (f"version 2 or (at your option) any later version of the {gpl}", {"gpl-2.0"}),
+        (f"version 2.0 of the {apache}", {"apache-2.0"}), (f"of {gpl}, version 2.0", {"gpl-2.0"}),
+        (f"{gpl} " + "x " * 100 + "version 2", set())]
+    got = {r.doc_id: r.labels for r in scan_licenses(documents(enumerate(text for text, _ in cases))).collect()}
+    versions = [{x for x in got[i].split(",") if x.endswith(".0")} for i in range(len(cases))]
+    assert versions == [wanted for _, wanted in cases]
