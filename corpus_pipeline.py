@@ -14,11 +14,11 @@ from clickstar.session import materialize
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any language; fill in the language where none was given."""
+    """Drop documents without any language; the others get the language found in their text, whatever was given."""
     model = languages.fit_languages(docs)
     found = docs.withColumn("_found", languages.language_spans(model, F.col("text"))["lang"])
     return (found.where(~F.col("_found").eqNullSafe("und"))
-            .withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns))
+            .withColumn("lang", F.coalesce("_found", "lang")).select(docs.columns))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

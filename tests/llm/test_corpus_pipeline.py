@@ -25,6 +25,14 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, sf0001, scratch
     assert got[104].lang == "en"
 
 
+def test_a_wrong_language_is_corrected(spark):
+    words = {"en": "the of and to in that was with for this from have", "de": "der die und das nicht mit von den ist auch werden eine"}
+    rows = [(i, f"{words[lang]} {i}", lang) for i, lang in enumerate(["en", "de"] * 20)]
+    docs = spark.createDataFrame([*rows, (100, words["de"], "en"), (101, words["en"], None)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identified(spark, docs, "").collect()}
+    assert got == {**{i: lang for i, _, lang in rows}, 100: "de", 101: "en"}
+
+
 def test_stages_accept_an_empty_table(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
