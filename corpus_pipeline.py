@@ -12,6 +12,9 @@ from clickstar.llm import content_sort, decontamination, languages, near_duplica
 from clickstar.llm.jobs import tokenizer_file
 from clickstar.session import materialize
 
+#: Words of a benchmark item from which finding it drops a document: one whole shingle.
+LEAST_ITEM_WORDS = 5
+
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any language; the others get the language found in their text, whatever was given."""
@@ -39,12 +42,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, or something very like it.
 
+    Items of fewer than ``LEAST_ITEM_WORDS`` words, such as "yes", occur in any text and drop nothing.
     Documents are told apart by a digest of their text, so a null or repeated doc_id does no harm.
     """
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     digest = F.sha2("text", 256)
     found = decontamination.find_benchmark_passages(docs.select("text", digest.alias("digest")), benchmark, id_col="digest")
-    return docs.join(found.select("digest"), digest == F.col("digest"), "left_anti")
+    return docs.join(found.where(F.col("n_words") >= LEAST_ITEM_WORDS).select("digest"), digest == F.col("digest"), "left_anti")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

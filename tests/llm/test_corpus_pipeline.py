@@ -33,6 +33,13 @@ def test_a_wrong_language_is_corrected(spark):
     assert got == {**{i: lang for i, _, lang in rows}, 100: "de", 101: "en"}
 
 
+def test_very_short_benchmark_items_drop_nothing(spark, documents, scratch):
+    items = [(1, "Yes"), (2, "one two three four"), (3, "five words make an item")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    docs = documents([(1, "yes it is"), (2, "one two three four five"), (3, "here five words make an item too"), (4, "other")])
+    assert {r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, scratch).collect()} == {1, 2, 4}
+
+
 def test_stages_accept_an_empty_table(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
