@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm import (
-    content_sort, decontamination, languages, licenses, line_quality, near_duplicates, repeated_passages, tokens, url_rules)
+    content_sort, decontamination, languages, lexical_search, licenses, line_quality, near_duplicates, repeated_passages,
+    source_mix, tokens, url_rules)
 
 TOKEN_LIMIT = 512
 #: Score from which a document counts as good.
 GOOD_SCORE = 0.3
+#: Weights of sources at the start and the end of a training run, dealt out in turn; they average 3, 1 and 2.
+WEIGHT_CURVES = ((4.0, 2.0), (1.0, 1.0), (1.0, 3.0))
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -101,3 +104,20 @@ def token_round_trip(spark: SparkSession, tables_dir: str, folder: str | None =
             .select("doc_id", "ids", decode("ids").alias("decoded"))
             .select("doc_id", tokens.n_tokens(F.col("ids")).alias("n_tokens"),
                     F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a run of 1.5 times all words takes, with sources weighted in turn."""
+    sizes = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")).alias("size"))
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(WEIGHT_CURVES)  # one row a source
+    curve = F.get(F.array(*(F.array(*map(F.lit, points)) for points in WEIGHT_CURVES)), turn)
+    schedule = (sizes.select("source").distinct().select("source", curve.alias("curve"))
+                .select("source", F.posexplode("curve").alias("at", "weight")))
+    mixed = source_mix.mix_sources(sizes, schedule, share=1.5, repeats=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", F.col("readings.position").alias("positions"))
