@@ -20,7 +20,9 @@ SAMPLED_DOCUMENTS = 20_000
 COMMON_SHARE = 0.002
 
 #: Bytes of text whose runs of windows are packed and compressed together.
-PACKED_BYTES = 8_000_000
+PACKED_BYTES = 2_000_000
+#: Different windows of one bucket that a task remembers; what exceeds them is sorted by the windows themselves.
+WINDOWS_AT_ONCE = 200_000
 
 _RUNS = pa.schema([("bucket", pa.int32()), ("id", pa.int64()), ("first", pa.int32()), ("windows", pa.int32()),
                    ("words", pa.binary())])
@@ -130,7 +132,10 @@ def _minimisers(window: int):
 
 
 def _repeats(window: int):
-    """Which windows an earlier document has too, for rows sorted by bucket and document."""
+    """Which windows an earlier document has too, for rows sorted by bucket and document.
+
+    A row with ``words`` is a window that a full bucket could not remember: nothing is known about it yet.
+    """
     def cut(packed: bytes) -> list[bytes]:
         ends = np.cumsum([len(w) + 1 for w in packed.split(b" ")]) - 1
         starts = [0, *(ends[:-1] + 1).tolist()]
@@ -139,7 +144,7 @@ def _repeats(window: int):
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, waiting, seen = None, [], {}
         for batch in batches:
-            found: list[tuple[int, int, int]] = []
+            found: list[tuple] = []
             b, doc = np.asarray(batch["bucket"]), np.asarray(batch["id"])
             # Buckets that hold one document only say nothing, unless they go on in another batch.
             edge = np.flatnonzero(np.concatenate([[True], b[1:] != b[:-1], [True]])) if len(b) else np.zeros(1, int)
@@ -148,27 +153,30 @@ def _repeats(window: int):
             some = batch.filter(pa.array(~np.repeat(alone, np.diff(edge)) | ~np.asarray(batch["words"].is_valid())))
             for b, doc, first, n, packed in zip(*(c.to_pylist() for c in some.columns)):
                 if packed is None:
-                    found.append((doc, first, n))
+                    found.append((doc, first, n, None))
                     continue
                 if b != bucket:
                     bucket, waiting, seen = b, [], {}
-                if not seen and (not waiting or waiting[0][0] == doc):
-                    waiting.append((doc, packed))  # cut only when another document shares the bucket
-                    continue
-                for earlier, words in waiting:
-                    for w in cut(words):
-                        seen.setdefault(w, earlier)
+                waiting.append((doc, first, packed))
+                if not seen and waiting[0][0] == doc:
+                    continue  # cut only when another document shares the bucket
+                for doc, first, packed in waiting:
+                    run = 0
+                    for i, w in enumerate(cut(packed)):
+                        earlier = seen.get(w)
+                        if earlier is None and len(seen) < WINDOWS_AT_ONCE:
+                            seen[w] = doc
+                        elif earlier is None:
+                            found.append((doc, first + i, 1, w))
+                        if earlier is not None and earlier != doc:
+                            run += 1
+                        elif run:
+                            found.append((doc, first + i - run, run, None))
+                            run = 0
+                    if run:
+                        found.append((doc, first + i + 1 - run, run, None))
                 waiting = []
-                run = 0
-                for i, w in enumerate(cut(packed)):
-                    if seen.setdefault(w, doc) != doc:
-                        run += 1
-                    elif run:
-                        found.append((doc, first + i - run, run))
-                        run = 0
-                if run:
-                    found.append((doc, first + n - run, run))
-            yield _batch(found, pa.schema([("id", pa.int64()), ("first", pa.int32()), ("windows", pa.int32())]))
+            yield _batch(found, pa.schema([("id", pa.int64()), ("first", pa.int32()), ("windows", pa.int32()), ("words", pa.binary())]))
 
     return repeats
 
@@ -207,7 +215,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     together with others for the same part of the buckets. A bucket is sorted by document, so the first document with a window is met first, and every later one
     is a repeat; windows are compared word for word. Copies within a batch are settled before
     the shuffle. Minimisers that very many documents share, found in a sample, do not fill a
-    bucket: their windows travel singly, by their own hash. The sample changes no result.
+    bucket: their windows travel singly, by their own hash. The sample changes no result. A task remembers
+    ``WINDOWS_AT_ONCE`` windows of a bucket; any others are joined on the windows themselves.
 
     ``id_col`` holds unique longs. Returns it with n_words, n_removed, kept_text (kept words
     joined by a space): one row per input row. A null text counts as empty; rows that share an
@@ -219,11 +228,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     known = texts.where("id is not null")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = known.mapInArrow(_packer(window, _common_minimisers(known, window), parts), "part int, packed binary")
-    ranges = (packed.repartitionById(parts, "part").mapInArrow(_unpack, _RUN_COLUMNS)
+    judged = (packed.repartitionById(parts, "part").mapInArrow(_unpack, _RUN_COLUMNS)
               .sortWithinPartitions("bucket", "id")
-              .mapInArrow(_repeats(window), "id long, first int, windows int")
+              .mapInArrow(_repeats(window), "id long, first int, windows int, words binary"))
+    judged = materialize(spark, judged, "repeated-windows")
+    unknown = judged.where("words is not null")
+    late = (unknown.join(unknown.groupBy("words").agg(F.min("id").alias("earliest")), "words").where("id > earliest")
+            .select("id", "first", "windows"))
+    ranges = (judged.where("words is null").select("id", "first", "windows").unionByName(late)
               .groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("ranges")))
-    ranges = materialize(spark, ranges, "repeated-windows")
     return (texts.join(ranges, "id", "left")
             .mapInArrow(_rest(window), "id long, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_col))

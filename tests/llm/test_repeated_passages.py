@@ -48,6 +48,11 @@ def test_common_minimisers_change_no_result(documents, monkeypatch):
     check(documents, passages(2, 150))
 
 
+def test_full_buckets_change_no_result(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "WINDOWS_AT_ONCE", 3)
+    check(documents, passages(4, 150))
+
+
 def test_repeated_and_null_identifiers_and_no_rows(documents):
     text = " ".join(map(str, range(15)))
     got = remove_repeated_passages(documents([(None, text), (4, text), (4, text), (5, "y " + text)])).collect()
