@@ -7,7 +7,10 @@ summary (at most ``1/support`` counters) to find heavy hitters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.calendar import utc_date
@@ -61,3 +64,32 @@ def approx_heavy_products(clean: DataFrame, report_share: float = 0.01,
     with_total = counted.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return (with_total.where(F.col("_n") >= F.col("_views") * report_share)
             .select("product_id", F.col("_n").cast("double").alias("est_views")))
+
+
+# --- stored summaries of each day's shoppers ------------------------------------
+
+#: Size of a day's summary as a power of two: 16 KB, with a standard error below 1%.
+SKETCH_BITS = 14
+
+
+def store_daily_users(clean: DataFrame, path: str) -> None:
+    """Store one summary of the shoppers of each day in ``clean``, replacing these days only."""
+    (clean.groupBy(utc_date("event_time").alias("date_id")).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+     .repartition("date_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_id").parquet(path))
+
+
+def users_between(stored: DataFrame, first: date, last: date) -> float:
+    """Approximate number of distinct shoppers from ``first`` to ``last``, from the stored summaries alone."""
+    days = stored.where(F.col("date_id").between(F.lit(first), F.lit(last)))
+    return float(days.agg(F.hll_sketch_estimate(F.hll_union_agg("users"))).first()[0] or 0)
+
+
+def rolling_users(stored: DataFrame, spans: Iterable[int] = (1, 7, 30)) -> DataFrame:
+    """For each stored day, the approximate number of shoppers of the days that end with it (``users_<span>d``).
+
+    The window runs over one row per day.
+    """
+    by_day = Window.orderBy(F.unix_date("date_id"))
+    return stored.select("date_id", *(
+        F.hll_sketch_estimate(F.hll_union_agg("users").over(by_day.rangeBetween(1 - days, 0))).cast("double").alias(f"users_{days}d")
+        for days in spans))

@@ -54,6 +54,11 @@ def parse_price_text(text: Column) -> Column:
     return F.when(t.rlike(_NUMBER), t.cast("double"))
 
 
+def is_skipped(line: Column) -> Column:
+    """Whether a line holds no event: it is empty or repeats the header, a trailing carriage return aside."""
+    return F.regexp_replace(line, "\r$", "").isin("", EXPORT_HEADER)
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line",
                 keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Turn raw export lines into typed event rows under the fixed schema.

@@ -10,7 +10,7 @@ stitches the slices together on a table with one row per slice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.calendar import utc_date
@@ -186,3 +186,27 @@ def sampled_session_funnel(clean: DataFrame, fraction: float = 0.1, seed: int =
         F.when(n > 0, F.sqrt(share("with_purchase") * (1 - share("with_purchase")) / n))
         .alias("purchase_share_stderr"),
     )
+
+
+def ordered_product_funnel(clean: DataFrame, within_seconds: int = 1800) -> DataFrame:
+    """Per product, sessions that viewed it, then carted it, then bought it, in that order and soon after the view.
+
+    For each cart the latest view before it counts, and for each purchase the latest cart: if these come too
+    late, earlier ones do too. Events at the same time may follow each other either way.
+    """
+    so_far = (Window.partitionBy("user_session", "product_id").orderBy("event_time")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def soon(since: str) -> Column:
+        return F.unix_micros("event_time") - F.unix_micros(since) <= within_seconds * 1_000_000
+
+    steps = (clean.where(F.col("event_type").isin("view", "cart", "purchase"))
+             .select("user_session", "product_id", "event_type", "event_time").distinct()
+             .withColumn("viewed_at", F.max(F.when(is_type("view"), F.col("event_time"))).over(so_far))
+             .withColumn("carted_after", F.max(F.when(is_type("cart"), F.col("viewed_at"))).over(so_far)))
+    sessions = steps.groupBy("user_session", "product_id").agg(
+        F.bool_or(is_type("view")).alias("viewed"),
+        F.coalesce(F.bool_or(is_type("cart") & soon("viewed_at")), F.lit(False)).alias("carted"),
+        F.coalesce(F.bool_or(is_type("purchase") & soon("carted_after")), F.lit(False)).alias("bought"))
+    counts = sessions.where("viewed").groupBy("product_id").agg(*(F.count_if(c).alias(c) for c in ("viewed", "carted", "bought")))
+    return counts.withColumn("completion_pct", ratio_half_up("bought", "viewed", percent=True))

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.calendar import utc_date
-from clickstar.functions.money import money_sum
+from clickstar.functions.money import to_cents
 from clickstar.operators import dimensions, forecast, history, lines, metrics
 from clickstar.plans import monthly, schedule
+from clickstar.plans.late_events import recover_late_events
 from clickstar.plans.reports import REPORT_MONTH, REPORT_YEAR, month_clean, month_fact, span_clean
 from clickstar.session import materialize, new_run_dir
 from clickstar.sources.events import read_export, read_shop_events, read_table
@@ -121,25 +122,30 @@ def _month_dim_product(spark, tables_dir, year, month):
 
 def upsert_product_dimension(spark, tables_dir, root=None):
     """Merge each export month's product dimension into a persistent table, in month order."""
-    table = history.VersionedTable(spark, root or new_run_dir(spark, "dim_product"),
-                                   history.PRODUCT_DIMENSION_SCHEMA)
+    table = history.BucketedTable(spark, root or new_run_dir(spark, "dim_product"), history.PRODUCT_DIMENSION_SCHEMA)
     for year, month in _export_months(spark, tables_dir):
-        rows = _month_dim_product(spark, tables_dir, year, month)
-        table.merge_month(year, month, lambda cur, r=rows, y=year, m=month: history.upsert_products(cur, r, y, m))
+        history.upsert_products(table, _month_dim_product(spark, tables_dir, year, month), year, month)
     return table.read()
 
 
 def product_history_scd2(spark, tables_dir, root=None):
     """Versioned product history built by merging each export month in order."""
-    table = history.VersionedTable(spark, root or new_run_dir(spark, "product_history"),
-                                   history.PRODUCT_HISTORY_SCHEMA)
+    table = history.BucketedTable(spark, root or new_run_dir(spark, "product_history"), history.PRODUCT_HISTORY_SCHEMA)
     for year, month in _export_months(spark, tables_dir):
-        rows = _month_dim_product(spark, tables_dir, year, month)
-        table.merge_month(year, month,
-                          lambda cur, r=rows, y=year, m=month: history.merge_product_history(cur, r, y, m))
+        history.merge_product_history(table, _month_dim_product(spark, tables_dir, year, month), year, month)
     return table.read()
 
 
+def star_join_as_of_event(spark, tables_dir):
+    """Every lake event, late ones included, with the product's brand and list price valid on its day."""
+    lake = os.path.join(new_run_dir(spark, "as_of"), "lake")
+    recover_late_events(spark, tables_dir, lake)
+    versions = product_history_scd2(spark, tables_dir).select(
+        *history.PRODUCT_KEYS, F.col("brand").alias("listed_brand"), F.col("price").alias("listed_price"), "valid_from", "valid_to")
+    events = spark.read.parquet(lake).select("event_time", "event_type", *history.PRODUCT_KEYS, "user_id", "user_session", "price")
+    return history.join_as_of(events, versions, utc_date("event_time")).drop("valid_to")
+
+
 def cumulative_product_summary(spark, tables_dir, root=None):
     """Running per-product funnel over all export months; reloading a month replaces it."""
     root = root or os.path.join(new_run_dir(spark, "cumulative"), "monthly")
@@ -194,24 +200,25 @@ def forecast_hourly_revenue(spark, tables_dir, year=REPORT_YEAR, month=REPORT_MO
     return forecast.forecast_hourly_revenue(spark, month_fact(spark, tables_dir, year, month))
 
 
+def _daily_revenue_cents(spark, tables_dir, *by):
+    """Purchase revenue in cents of every day of the span, also by category if named; written once."""
+    purchase = F.when(F.col("event_type") == "purchase", to_cents("price"))
+    return materialize(spark, span_clean(spark, tables_dir).groupBy(*by, utc_date("event_time").alias("date_id"))
+                       .agg(F.coalesce(F.sum(purchase), F.lit(0)).alias("cents")), "daily_revenue")
+
+
 def forecast_backtest(spark, tables_dir, first=(2023, 10), last=(2024, 2)):
     """For each training month from ``first`` to ``last``, the error of its forecast
-    over the next month's observed days.
-
-    Daily revenue of every month is computed in one pass and written to the
-    shared folder, so each of the small fits reads a few hundred rows.
+    over the next month's observed days. One aggregation fits all months.
     """
-    daily = materialize(spark, span_clean(spark, tables_dir)
-                        .groupBy(utc_date("event_time").alias("date_id"))
-                        .agg(money_sum("price", where=F.col("event_type") == "purchase").alias("total_revenue")),
-                        "daily_revenue")
-    results = []
-    y, m = first
-    while (y, m) <= last:
-        results.append(forecast.backtest_month(spark, daily, y, m))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    daily = _daily_revenue_cents(spark, tables_dir)
+    month = F.col("year") * 12 + F.col("month")
+    models = forecast.fit_months(daily).where(month.between(first[0] * 12 + first[1], last[0] * 12 + last[1]))
+    return forecast.backtest(forecast.predict_next_month(models), daily)
+
 
+def forecast_category_revenue(spark, tables_dir):
+    """Daily revenue of every top-level category, forecast for the month after each loaded month."""
+    daily = _daily_revenue_cents(spark, tables_dir, "category_level_1")
+    return forecast.predict_next_month(forecast.fit_months(daily, "category_level_1")).select(
+        "category_level_1", "forecast_date", "predicted_revenue")

@@ -19,6 +19,7 @@ from clickstar.operators.clean import add_date_parts, drop_incomplete
 from clickstar.operators.facts import is_type
 from clickstar.schemas import EVENT_COLUMNS
 from clickstar.session import new_run_dir, read_parquet_if_exists
+from clickstar.sources.day_rewrite import DAY, in_days
 from clickstar.sources.events import read_shop_events
 
 
@@ -38,6 +39,8 @@ def add_missing_events(events: DataFrame, lake: str, recovered: bool) -> None:
     fresh = events.select(*EVENT_COLUMNS).distinct()
     held = read_parquet_if_exists(events.sparkSession, lake)
     if held is not None:
+        days = events.select("event_time").transform(add_date_parts).select(*DAY).distinct().collect()
+        held = held.where(in_days(map(tuple, days)))
         same = reduce(Column.__and__, [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in EVENT_COLUMNS])
         fresh = fresh.alias("n").join(held.select(*EVENT_COLUMNS).alias("o"), same, "left_anti")
     (fresh.select(*EVENT_COLUMNS, *category_levels("category_code"), F.lit(recovered).alias("recovered"))

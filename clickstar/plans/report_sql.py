@@ -921,7 +921,8 @@ SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, dim
 FROM m GROUP BY year(d), month(d), dimension, member
 """
 
-RECOVER_LATE_EVENTS = CLEAN_ALL_MONTHS + """
+# The lake once late rows have joined the month they belong to.
+_LAKE_WITH_LATE_EVENTS = CLEAN_ALL_MONTHS + """
 , months AS (SELECT DISTINCT fy AS year, fm AS month FROM raw WHERE fy IS NOT NULL AND fm IS NOT NULL),
 on_time AS (
   SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
@@ -933,8 +934,11 @@ on_time AS (
     AND price IS NOT NULL AND NOT isnan(price) AND user_id IS NOT NULL AND user_session IS NOT NULL
     AND year(event_time AT TIME ZONE 'UTC') * 12 + month(event_time AT TIME ZONE 'UTC') < fy * 12 + fm
   EXCEPT SELECT * FROM on_time
-), lake AS (SELECT *, false AS recovered FROM on_time UNION ALL SELECT *, true FROM late),
-sums AS (
+), lake AS (SELECT *, false AS recovered FROM on_time UNION ALL SELECT *, true FROM late)
+"""
+
+RECOVER_LATE_EVENTS = _LAKE_WITH_LATE_EVENTS + """
+, sums AS (
   SELECT year(event_time AT TIME ZONE 'UTC') AS year, month(event_time AT TIME ZONE 'UTC') AS month,
          count(*) FILTER (NOT recovered) AS rows_on_time, count(*) FILTER (recovered) AS rows_recovered,
          sum(CAST(round(price * 100) AS BIGINT)) FILTER (NOT recovered AND event_type = 'purchase') AS on_time_cents,
@@ -946,3 +950,89 @@ SELECT m.year, m.month, coalesce(rows_on_time, 0) AS rows_on_time, coalesce(rows
        CAST(coalesce(recovered_cents, 0) AS DOUBLE) / 100 AS revenue_recovered
 FROM months m LEFT JOIN sums s ON s.year = m.year AND s.month = m.month
 """
+
+EXTRACT_CSV_EXPORTS = _PARSED_LINES + """
+, judged AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name, event_time, event_type, product_id, category_id, category_code, brand,
+                                            price, user_id, user_session, complete, own_month) AS nth
+  FROM (SELECT *,
+          event_time IS NOT NULL AND product_id IS NOT NULL AND category_id IS NOT NULL AND category_code IS NOT NULL
+            AND brand IS NOT NULL AND price IS NOT NULL AND user_id IS NOT NULL AND user_session IS NOT NULL AS complete,
+          coalesce(strftime(event_time AT TIME ZONE 'UTC', '%Y-%b') = regexp_extract(file_name, '([^/]+)[.]csv$', 1), false) AS own_month
+        FROM parsed)
+), files AS (SELECT file_name, count(*) AS lines FROM event_lines GROUP BY file_name),
+fates AS (
+  SELECT file_name, count(*) AS parsed, count(*) FILTER (NOT complete) AS incomplete,
+         count(*) FILTER (complete AND NOT own_month) AS other_month,
+         count(*) FILTER (complete AND own_month AND nth > 1) AS copies,
+         count(*) FILTER (complete AND own_month AND nth = 1) AS loaded,
+         coalesce(sum(CAST(round(price * 100) AS BIGINT)) FILTER (complete AND own_month AND nth = 1 AND event_type = 'purchase'), 0)
+           / 100.0 AS revenue
+  FROM judged GROUP BY file_name
+)
+SELECT file_name, lines, lines - coalesce(parsed, 0) AS skipped, coalesce(incomplete, 0) AS incomplete,
+       coalesce(other_month, 0) AS other_month, coalesce(copies, 0) AS copies, coalesce(loaded, 0) AS loaded,
+       coalesce(revenue, 0.0) AS revenue
+FROM files LEFT JOIN fates USING (file_name)
+"""
+
+ERASE_SHOPPERS = CLEAN_ALL_MONTHS + """
+, judged AS (SELECT *, user_id IN ('512000041', '512000093', '512000177') AS erased FROM clean)
+SELECT fy AS year, fm AS month, count(*) FILTER (erased) AS rows_erased, count(*) FILTER (NOT erased) AS rows_left,
+       count(DISTINCT user_id) FILTER (NOT erased) AS users_left,
+       coalesce(sum(cents) FILTER (NOT erased AND event_type = 'purchase'), 0) / 100.0 AS revenue_left
+FROM judged GROUP BY fy, fm
+"""
+
+ORDERED_PRODUCT_FUNNEL = CLEAN_ALL_MONTHS + f"""
+, steps AS (SELECT DISTINCT user_session, product_id, event_type, ts FROM clean),
+pairs AS (
+  SELECT v.user_session, v.product_id, c.ts IS NOT NULL AS carted,
+         EXISTS (SELECT 1 FROM steps p WHERE p.user_session = v.user_session AND p.product_id = v.product_id
+                 AND p.event_type = 'purchase' AND p.ts >= c.ts AND p.ts <= v.ts + INTERVAL 30 MINUTE) AS bought
+  FROM steps v LEFT JOIN steps c ON c.user_session = v.user_session AND c.product_id = v.product_id
+    AND c.event_type = 'cart' AND c.ts >= v.ts AND c.ts <= v.ts + INTERVAL 30 MINUTE
+  WHERE v.event_type = 'view'
+), counts AS (
+  SELECT product_id, count(*) AS viewed, count(*) FILTER (carted) AS carted, count(*) FILTER (bought) AS bought
+  FROM (SELECT user_session, product_id, bool_or(carted) AS carted, bool_or(bought) AS bought FROM pairs GROUP BY ALL)
+  GROUP BY product_id
+)
+SELECT *, (bought * 20000 + viewed) // (2 * viewed) / 100.0 AS completion_pct FROM counts
+"""
+
+# Each month's product dimension, and the months in which a product's brand or price changed.
+_PRODUCT_VERSIONS = """
+, p AS (SELECT DISTINCT make_date(fy, fm, 1) AS m, product_id, category_id, brand, cents FROM clean),
+g AS (SELECT m, product_id, category_id, brand, sum(cents) AS s, count(*) AS n FROM p GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, row_number() OVER (PARTITION BY m, product_id, category_id ORDER BY brand) AS rn FROM g),
+monthly_dim AS (
+  SELECT m, product_id, category_id, brand, CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100 AS price
+  FROM r WHERE rn = 1
+), opened AS (
+  SELECT * FROM monthly_dim
+  QUALIFY (brand, price) IS DISTINCT FROM lag((brand, price)) OVER (PARTITION BY product_id, category_id ORDER BY m)
+), versions AS (
+  SELECT product_id, category_id, brand, price, m AS valid_from,
+         lead(m) OVER (PARTITION BY product_id, category_id ORDER BY m) AS valid_to
+  FROM opened
+)
+"""
+
+PRODUCT_HISTORY_SCD2 = CLEAN_ALL_MONTHS + _PRODUCT_VERSIONS + """
+SELECT *, valid_to IS NULL AS is_current FROM versions
+"""
+
+UPSERT_PRODUCT_DIMENSION = CLEAN_ALL_MONTHS + _PRODUCT_VERSIONS + """
+SELECT product_id, category_id, brand, price, CAST(year(m) AS INTEGER) AS last_year, CAST(month(m) AS INTEGER) AS last_month
+FROM monthly_dim QUALIFY row_number() OVER (PARTITION BY product_id, category_id ORDER BY m DESC) = 1
+"""
+
+STAR_JOIN_AS_OF_EVENT = _LAKE_WITH_LATE_EVENTS + _PRODUCT_VERSIONS + """
+SELECT event_time, event_type, l.product_id, l.category_id, user_id, user_session, l.price,
+       v.brand AS listed_brand, v.price AS listed_price, valid_from
+FROM lake l LEFT JOIN versions v ON v.product_id = l.product_id AND v.category_id = l.category_id
+  AND valid_from <= CAST(event_time AT TIME ZONE 'UTC' AS DATE)
+  AND (valid_to IS NULL OR valid_to > CAST(event_time AT TIME ZONE 'UTC' AS DATE))
+WHERE (year(event_time AT TIME ZONE 'UTC'), month(event_time AT TIME ZONE 'UTC')) IN (SELECT (year, month) FROM months)
+"""

@@ -8,12 +8,14 @@ span reports clean every export file against the month it names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.operators import approx, audits, clean, customers, dimensions, facts, metrics, sessions
 from clickstar.schemas import EVENT_COLUMNS
-from clickstar.session import materialize
+from clickstar.session import materialize, new_run_dir
 from clickstar.sources.events import read_export, read_shop_events
 
 #: The month the monthly reports describe unless told otherwise.
@@ -402,3 +404,17 @@ def products_bought_together(spark, tables_dir):
     """Pairs of products bought in the same sessions over the span, with their lift."""
     bought = customers.purchased_products(span_clean(spark, tables_dir))
     return customers.products_bought_together(materialize(spark, bought, "baskets"))
+
+
+# --- ordered funnel and active shoppers ------------------------------------------
+
+def ordered_product_funnel(spark, tables_dir):
+    """Per product, sessions that viewed, then carted, then bought it within half an hour."""
+    return sessions.ordered_product_funnel(span_clean(spark, tables_dir))
+
+
+def approx_rolling_users(spark, tables_dir, path=None):
+    """Approximate shoppers of the 1, 7 and 30 days up to each day, from stored daily summaries."""
+    path = path or os.path.join(new_run_dir(spark, "daily_users"), "users")
+    approx.store_daily_users(span_clean(spark, tables_dir), path)
+    return approx.rolling_users(spark.read.parquet(path))

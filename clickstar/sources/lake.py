@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.schemas import CLEAN_COLUMNS
+from clickstar.session import read_parquet_if_exists
 
 
 def cluster_for_write(clean: DataFrame) -> DataFrame:
@@ -35,16 +36,14 @@ def replace_lake_month(clean_month: DataFrame, root: str, year: int, month: int)
     """Replace month ``(year, month)`` of the lake with ``clean_month``; return rows written.
 
     ``clean_month`` must hold only rows of that month (as
-    :func:`clickstar.operators.clean.clean_events` with a year gives). The row
-    count is observed during the write, not by a second pass.
+    :func:`clickstar.operators.clean.clean_events` with a year gives). The rows
+    are counted from the written files' footers.
     """
-    observed = Observation(f"lake_{year}_{month}")
-    rows = (clean_month.where((F.col("year") == year) & (F.col("month") == month))
-            .drop("year", "month")
-            .observe(observed, F.count(F.lit(1)).alias("rows")))
+    rows = clean_month.where((F.col("year") == year) & (F.col("month") == month)).drop("year", "month")
     (cluster_for_write(rows).write.mode("overwrite").partitionBy("day")
      .parquet(month_path(root, year, month)))
-    return int(observed.get["rows"])
+    written = read_parquet_if_exists(clean_month.sparkSession, month_path(root, year, month))
+    return 0 if written is None else written.count()
 
 
 def read_event_month(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:

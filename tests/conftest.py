@@ -49,6 +49,15 @@ def sf0001() -> str:
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """The tables with nulls, repeated rows and repeated keys."""
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no folder with odd tables beside the others")
+    return folder
+
+
 @pytest.fixture
 def scratch():
     """A fresh scratch folder for one test."""

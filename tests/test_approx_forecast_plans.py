@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +134,64 @@ def test_reports_stay_on_the_jvm(spark, sf001):
 def test_top_level_matches_first_level(spark):
     df = spark.createDataFrame([("a.b.c",), ("solo",), (".x",), (None,)], "code string")
     assert [r[0] for r in df.select(top_level("code")).collect()] == ["a", "solo", "", None]
+
+
+def test_one_aggregation_fits_like_single_models(spark, sf001):
+    daily = jobs._daily_revenue_cents(spark, sf001)
+    months = {(r.year, r.month): r for r in forecast.fit_months(daily).collect()}
+    assert len(months) == 6
+    for (year, month), got in months.items():
+        series = daily.where((F.year("date_id") == year) & (F.month("date_id") == month))
+        model = forecast.fit_revenue_model(forecast.calendar_features(series), label="cents").stages[-1]
+        assert [got.w0, got.w1, got.w2, got.intercept] == pytest.approx([*model.coefficients, model.intercept], rel=1e-6)
+
+
+def test_category_forecasts_add_up_to_the_shop(spark, sf001):
+    by_day = {r.forecast_date: r.total for r in jobs.forecast_category_revenue(spark, sf001)
+              .groupBy("forecast_date").agg(F.sum("predicted_revenue").alias("total")).collect()}
+    whole = forecast.predict_next_month(forecast.fit_months(jobs._daily_revenue_cents(spark, sf001))).collect()
+    assert by_day == {r.forecast_date: pytest.approx(r.predicted_revenue, abs=1e-6) for r in whole}
+
+
+def test_few_days_and_idle_groups_have_a_model(spark):
+    rows = [("a", date(2024, 1, 6), 500), ("b", date(2024, 1, 6), 0), ("a", date(2024, 1, 8), 300)]
+    daily = spark.createDataFrame(rows, "shelf string, date_id date, cents long")
+    got = forecast.predict_next_month(forecast.fit_months(daily, "shelf")).where("shelf = 'b'").collect()
+    assert len(got) == 29 and {r.predicted_revenue for r in got} == {0.0}
+    fitted = forecast.fit_months(daily, "shelf").where("shelf = 'a'").first()
+    assert fitted.intercept + 6 * fitted.w0 + 7 * fitted.w1 + fitted.w2 == pytest.approx(500)
+    assert fitted.intercept + 8 * fitted.w0 + 2 * fitted.w1 == pytest.approx(300)
+
+
+def test_stored_summaries_answer_any_range(spark, sf001, scratch):
+    path = f"{scratch}/users"
+    rolling = {r.date_id: r for r in reports.approx_rolling_users(spark, sf001, path).collect()}
+    seen = {}
+    for r in reports.span_clean(spark, sf001).select(F.to_date("event_time").alias("d"), "user_id").distinct().collect():
+        seen.setdefault(r.d, set()).add(r.user_id)
+    exact = lambda first, last: len(set().union(*(users for d, users in seen.items() if first <= d <= last)))
+    assert set(rolling) == set(seen)
+    for d, r in rolling.items():
+        for days, got in ((1, r.users_1d), (7, r.users_7d), (30, r.users_30d)):
+            assert got == pytest.approx(exact(d - timedelta(days - 1), d), rel=0.05)
+    stored = spark.read.parquet(path)
+    first, last = date(2023, 11, 3), date(2024, 2, 9)
+    assert approx.users_between(stored, first, last) == pytest.approx(exact(first, last), rel=0.05)
+    assert approx.users_between(stored, date(2020, 1, 1), date(2020, 2, 1)) == 0
+    # A day is replaced without touching the others.
+    one = spark.createDataFrame([(datetime(2023, 11, 3, 12), "only")], "event_time timestamp, user_id string")
+    approx.store_daily_users(one, path)
+    again = spark.read.parquet(path)
+    assert again.count() == len(seen) and approx.users_between(again, first, first) == 1
+
+
+def test_ordered_funnel_ties_and_time_limit(spark):
+    # Made-up sessions: (session, event type, minute).
+    rows = [("a", "view", 0), ("a", "cart", 0), ("a", "purchase", 30),  # all in time
+            ("b", "cart", 0), ("b", "view", 1), ("b", "purchase", 2),  # carted before viewed
+            ("c", "view", 0), ("c", "cart", 20), ("c", "purchase", 31),  # bought too late
+            ("d", "view", 0), ("d", "view", 40), ("d", "cart", 50), ("d", "purchase", 70),  # the second view counts
+            ("e", "cart", 0), ("e", "purchase", 1)]
+    events = spark.createDataFrame([(s, "p", t, datetime(2024, 1, 1, m // 60, m % 60)) for s, t, m in rows],
+                                   "user_session string, product_id string, event_type string, event_time timestamp")
+    assert tuple(sessions.ordered_product_funnel(events).first()) == ("p", 4, 3, 2, 50.0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from clickstar.plans import jobs, late_events, report_sql, reports
+from clickstar.plans import jobs, lake_care, late_events, report_sql, reports
 from clickstar.streaming import jobs as stream_jobs
 
 CASES = {
@@ -87,6 +87,11 @@ CASES = {
     "products_bought_together": (reports.products_bought_together, report_sql.PRODUCTS_BOUGHT_TOGETHER),
     "recover_late_events": (late_events.recover_late_events, report_sql.RECOVER_LATE_EVENTS),
     "lake_dashboard_summary": (jobs.lake_dashboard_summary, report_sql.LAKE_DASHBOARD_SUMMARY),
+    "upsert_product_dimension": (jobs.upsert_product_dimension, report_sql.UPSERT_PRODUCT_DIMENSION),
+    "product_history_scd2": (jobs.product_history_scd2, report_sql.PRODUCT_HISTORY_SCD2),
+    "star_join_as_of_event": (jobs.star_join_as_of_event, report_sql.STAR_JOIN_AS_OF_EVENT),
+    "erase_shoppers": (lake_care.erase_shoppers, report_sql.ERASE_SHOPPERS),
+    "ordered_product_funnel": (reports.ordered_product_funnel, report_sql.ORDERED_PRODUCT_FUNNEL),
 }
 
 
@@ -115,12 +120,11 @@ ON_ODD_TABLES = ["dedup_events", "drop_incomplete_events", "clean_events", "dim_
                  "user_sessions_by_gap", "data_quality_report", "brand_conflicts", "parse_event_lines",
                  "quarantine_event_lines", "months_to_restart", "pending_months",
                  "ordered_revenue_series", "rfm_scores", "cohort_retention", "products_bought_together",
-                 "lake_dashboard_summary", "recover_late_events", "monthly_kpis"]
+                 "lake_dashboard_summary", "recover_late_events", "monthly_kpis",
+                 "star_join_as_of_event", "erase_shoppers", "ordered_product_funnel"]
 
 
 @pytest.mark.parametrize("name", ON_ODD_TABLES)
-def test_matches_on_odd_tables(spark, name):
-    from conftest import data_dir
-    odd = data_dir("odd")
+def test_matches_on_odd_tables(spark, odd_tables, name):
     run, sql = CASES[name]
-    assert oracle.diff(run(spark, odd), sql, odd) is None
+    assert oracle.diff(run(spark, odd_tables), sql, odd_tables) is None

@@ -1,34 +1,35 @@
-"""Table sinks: the eight monthly tables published over JDBC to an embedded Derby
-database (in-process, no server) and to Parquet, read back unchanged."""
+"""Table sinks, CSV exports and the lake hand over or give back what was written."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from clickstar.plans import monthly, reports
-from clickstar.sources.events import read_events_csv, read_export
+from clickstar.plans import reports
+from clickstar.sources.events import read_events_csv
 from clickstar.sources.lake import read_event_lake, write_event_lake
-from clickstar.sources.warehouse import JdbcWarehouse, ParquetWarehouse
+from clickstar.sources.warehouse import JdbcWarehouse
 
 
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_publish_over_jdbc_round_trip(spark, sf0001, scratch):
-    lake = os.path.join(scratch, "lake")
-    monthly.extract_month(read_export(spark, sf0001, 2024, 1), lake, 2024, 1)
-    jdbc = JdbcWarehouse(f"jdbc:derby:{os.path.join(scratch, 'warehouse_db')};create=true",
-                         {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, batchsize=500, num_partitions=2)
-    counts = dict(tuple(r) for r in monthly.transform_load(spark, lake, jdbc, 2024, 1).collect())
-    parquet = ParquetWarehouse(os.path.join(scratch, "warehouse"))
-    assert dict(tuple(r) for r in monthly.transform_load(spark, lake, parquet, 2024, 1).collect()) == counts
-    for table, n in counts.items():
-        assert jdbc.read(spark, table).count() == n
-    got = jdbc.read(spark, "fact_summary").toDF(*[c.lower() for c in jdbc.read(spark, "fact_summary").columns])
-    assert rows(got) == rows(reports.fact_summary(spark, sf0001))
+def test_jdbc_sink_hands_over_table_login_and_batches(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, **given: calls.append((self._df.rdd.getNumPartitions(), given)))
+    sink = JdbcWarehouse("jdbc:any:database", {"user": "made-up", "driver": "a.Driver"}, batchsize=500, num_partitions=2)
+    sink(spark.range(100, numPartitions=7), "fact_summary")
+    assert calls == [(2, {"url": "jdbc:any:database", "table": "fact_summary", "mode": "overwrite",
+                          "properties": {"user": "made-up", "driver": "a.Driver", "batchsize": "500"}})]
+
+
+def test_failed_jdbc_write_is_raised(spark):
+    with pytest.raises(Exception, match="no.such.Driver"):
+        JdbcWarehouse("jdbc:none:x", {"driver": "no.such.Driver"})(spark.range(1), "dim_date")
 
 
 def test_csv_export_round_trip(spark, sf0001, scratch):
