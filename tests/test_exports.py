@@ -27,7 +27,7 @@ def test_every_line_has_one_fate(spark, scratch):
         EXPORT_HEADER, "", "\r", EXPORT_HEADER + "\r",  # skipped
         line(), line() + "\r", line() + ",surplus", line(time=" 2024-01-05T10:00:00Z "),  # loaded, three copies
         line(kind=""), line(kind=""), line(kind="view", brand='"a ""b"", c"'),  # loaded, a copy, loaded
-        line(price="12,50"), line(price="oops"), line(user=""), "x", line(time="2024-01-32 10:00:00 UTC"),
+        line(price='"12,50"'), line(price="oops"), line(user=""), "x", line(time="2024-01-32 10:00:00 UTC"),
         line(time="2024-02-01 00:00:00 UTC"), line(time="2023-01-05 10:00:00 UTC")])
     write(exports, "south/2024-Jan.csv", [line()])  # a copy in another file counts
     write(exports, "south/2024-Feb.csv", [EXPORT_HEADER])
