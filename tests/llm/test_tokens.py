@@ -65,5 +65,25 @@ def test_every_word_prefix_has_its_exact_count(spark, documents):
             assert text.startswith(r.cut) and exact(r.cut) <= 8
 
 
+def test_a_text_without_spaces_is_cut_to_its_budget(spark, documents):
+    path = tokenizer_file("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        count = tokens.prefix_counter(spark, file.read())
+    text = "北京是中华人民共和国的首都和直辖市" * 30
+    p = documents([(1, text)]).select("text", count("text").alias("p"))
+    cut = p.select(tokens.longest_prefix(F.col("text"), F.col("p"), 50)).first()[0]
+    n = len(Tokenizer.from_file(path).encode(cut, add_special_tokens=False).ids)
+    assert text.startswith(cut) and 46 <= n <= 50
+
+
+def test_places_equal_the_library_offsets(spark, documents, ranks):
+    definition = tokens.tokenizer_json(ranks)
+    encode, places = tokens.token_encoder(spark, definition), tokens.token_places(spark, ranks)
+    whole = Tokenizer.from_str(definition)
+    for r in documents(enumerate(texts())).select("text", places(encode("text")).alias("places")).collect():
+        want = None if r.text is None else whole.encode(r.text, add_special_tokens=False).offsets
+        assert (r.places and [tuple(p) for p in r.places]) == (want or r.places), repr(r.text)
+
+
 def test_vocabulary_folder_may_be_given():
     assert tokenizer_file("x.json", "folder") == os.path.join("folder", "x.json")
