@@ -102,4 +102,4 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, share: float = 1.0, repeat
                           "source_size", "target", readings.alias("readings"))
             .select(id_col, source_col, size_col, "source_size", "target",
                     F.aggregate("readings", F.lit(0).cast("long"), lambda n, r: n + r["words"]).alias("taken"), "readings")
-            .orderBy(F.get("readings", F.lit(0))["position"].asc_nulls_last()))
+            .orderBy(F.get("readings", F.lit(0))["position"].asc_nulls_last(), id_col))
