@@ -27,8 +27,8 @@ def category_id_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def normalise_brand(brand):
-    """Brand without surrounding white space, in lower case."""
-    return F.lower(F.regexp_replace(brand, r"^\s+|\s+$", ""))
+    """Brand without surrounding white space of any script, in lower case."""
+    return F.lower(F.regexp_replace(brand, r"(?U)^\s+|\s+$", ""))
 
 
 def brand_conflicts(raw: DataFrame) -> DataFrame:

@@ -275,27 +275,21 @@ def monthly_kpis(clean: DataFrame) -> DataFrame:
     """Headline figures per (year, month): events, distinct shoppers, sessions,
     products and buyers, views, purchases, exact revenue and view-to-purchase rate.
 
-    Events are first added up per shopper, session and product, so the distinct
-    counts multiply those few rows and not every event.
+    Each distinct count adds up its own key first, so no row is multiplied for them. That reads
+    ``clean`` four times: give it as a written table.
     """
-    purchase = is_type("purchase")
-    visits = clean.groupBy("year", "month", "user_id", "user_session", "product_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(is_type("view")).alias("views"),
-        F.count_if(purchase).alias("purchases"),
-        F.sum(F.when(purchase, to_cents("price"))).alias("cents"),
-    )
-    agg = visits.groupBy("year", "month").agg(
-        F.sum("events").alias("events"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("user_session").alias("sessions"),
-        F.count_distinct("product_id").alias("products"),
-        F.sum("views").alias("views"),
-        F.sum("purchases").alias("purchases"),
-        F.count_distinct(F.when(F.col("purchases") > 0, F.col("user_id"))).alias("buyers"),
-        F.coalesce(cents_to_money(F.sum("cents")), F.lit(0.0)).alias("revenue"),
-    )
-    return agg.withColumn("view_to_purchase_pct", ratio_half_up("purchases", "views", percent=True))
+    month = ["year", "month"]
+    sums = clean.groupBy(*month).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_type("view")).alias("views"),
+        F.count_if(is_type("purchase")).alias("purchases"), money_sum("price", where=is_type("purchase")).alias("revenue"))
+    users = (clean.groupBy(*month, "user_id").agg(F.coalesce(F.bool_or(is_type("purchase")), F.lit(False)).alias("bought"))
+             .groupBy(*month).agg(F.count(F.lit(1)).alias("users"), F.count_if("bought").alias("buyers")))
+    others = [clean.select(*month, key).distinct().groupBy(*month).agg(F.count(F.lit(1)).alias(name))
+              for key, name in (("user_session", "sessions"), ("product_id", "products"))]
+    for counts in (users, *others):
+        sums = sums.join(counts, month)  # one row a month
+    return (sums.select(*month, "events", "users", "sessions", "products", "views", "purchases", "buyers", "revenue")
+            .withColumn("view_to_purchase_pct", ratio_half_up("purchases", "views", percent=True)))
 
 
 def weekday_hour_heatmap(clean: DataFrame) -> DataFrame:

@@ -258,7 +258,9 @@ def conversion_by_price_band(spark, tables_dir, year=REPORT_YEAR, month=REPORT_M
 
 def monthly_kpis(spark, tables_dir):
     """Headline figures per month of the span."""
-    return metrics.monthly_kpis(span_clean(spark, tables_dir))
+    events = span_clean(spark, tables_dir).select(
+        "year", "month", "user_id", "user_session", "product_id", "event_type", "price")
+    return metrics.monthly_kpis(materialize(spark, events, "kpi_events"))
 
 
 def weekday_hour_heatmap(spark, tables_dir):

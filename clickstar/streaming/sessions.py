@@ -11,6 +11,11 @@ emits goes to ``batch_id=<n>/closed=<true|false>`` of one table:
   takes them up; after the last one they are part of the result.
 
 A replayed trigger overwrites its own folder, so a restart counts nothing twice.
+
+After every ``FOLD_AFTER`` triggers, what all of them emitted is folded into one snapshot
+beside the table: the newest version of each closed session, and those still open. Triggers then
+read the newest snapshot and the few folders after it. A snapshot counts once it is in the list of
+snapshots; one that was stopped before is written anew. The older folders are no longer read and may be removed.
 """
 
 from __future__ import annotations
@@ -23,9 +28,11 @@ from pyspark.sql import functions as F
 from clickstar.functions.calendar import utc_date
 from clickstar.functions.money import to_cents
 from clickstar.operators.facts import is_type
-from clickstar.session import read_parquet_if_exists
+from clickstar.session import path_exists, read_parquet_if_exists
 
 GAP_SECONDS = 1800
+#: Triggers whose folders are read one by one before they are folded into a snapshot.
+FOLD_AFTER = 50
 _SUMS = ("events", "purchases", "revenue_cents")
 _SESSION = ("user_id", "session_start", "session_end", *_SUMS)
 _SCHEMA = ("user_id string, session_start timestamp, session_end timestamp, events long, purchases long, "
@@ -73,9 +80,34 @@ def newest_versions(emitted: DataFrame) -> DataFrame:
             .where(F.col("reach").isNull() | (F.col("session_end") > F.col("reach"))).drop("reach"))
 
 
-def _emitted(spark: SparkSession, table: str) -> DataFrame:
-    found = read_parquet_if_exists(spark, table, _SCHEMA)
-    return spark.createDataFrame([], _SCHEMA) if found is None else found
+def _last_folded(spark: SparkSession, table: str) -> int:
+    """The last trigger that a snapshot covers, or -1."""
+    folded = read_parquet_if_exists(spark, f"{table}.snapshots/list", "upto long")
+    return -1 if folded is None else folded.agg(F.max("upto")).first()[0]
+
+
+def _emitted(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """What the triggers emitted (those before ``before``, if given), from the snapshot and the folders after it."""
+    upto = _last_folded(spark, table)
+    rows = spark.createDataFrame([], _SCHEMA)
+    if upto >= 0:
+        rows = spark.read.schema(rows.schema).parquet(f"{table}.snapshots/upto={upto}")
+    folders, n = [], upto + 1
+    while (before is None or n < before) and path_exists(spark, f"{table}/batch_id={n}"):
+        folders.append(f"{table}/batch_id={n}")
+        n += 1
+    if folders:
+        rows = rows.unionByName(spark.read.schema(rows.schema).option("basePath", table).parquet(*folders))
+    return rows
+
+
+def fold_triggers(spark: SparkSession, table: str, upto: int) -> None:
+    """Fold all that triggers up to ``upto`` emitted into one snapshot, sorted by time."""
+    emitted = _emitted(spark, table, upto + 1)
+    kept = newest_versions(emitted.where("closed")).unionByName(_still_open(emitted))
+    (kept.repartitionByRange("session_end").sortWithinPartitions("session_end")
+     .write.mode("overwrite").parquet(f"{table}.snapshots/upto={upto}"))
+    spark.range(upto, upto + 1).toDF("upto").coalesce(1).write.mode("append").parquet(f"{table}.snapshots/list")
 
 
 def _still_open(emitted: DataFrame) -> DataFrame:
@@ -95,7 +127,10 @@ def update_sessions(batch: DataFrame, batch_id: int, table: str, gap_seconds: in
     if first is None:
         first = last = F.lit(None).cast("timestamp")
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    earlier = _emitted(spark, table).where(F.col("batch_id") < batch_id)
+    table = table.rstrip("/")
+    if batch_id - 1 - _last_folded(spark, table) >= FOLD_AFTER:
+        fold_triggers(spark, table, batch_id - 1)
+    earlier = _emitted(spark, table, batch_id)
     still_open = _still_open(earlier)
     newest = F.greatest(F.lit(last), F.lit(still_open.agg(F.max("session_end")).first()[0]).cast("timestamp"))
 
@@ -114,5 +149,5 @@ def update_sessions(batch: DataFrame, batch_id: int, table: str, gap_seconds: in
 
 def current_sessions(spark: SparkSession, table: str) -> DataFrame:
     """All sessions as of the last trigger: closed ones in their newest version, and open ones."""
-    emitted = _emitted(spark, table)
+    emitted = _emitted(spark, table.rstrip("/"))
     return newest_versions(emitted.where("closed").unionByName(_still_open(emitted))).select(*_SESSION)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from clickstar.streaming import sessions
 from clickstar.streaming.sessions import current_sessions, update_sessions
 
 START = datetime(2024, 1, 1, 23, 0, tzinfo=timezone.utc)
@@ -28,7 +29,9 @@ def seen(sessions):
                   for r in sessions.collect())
 
 
-def test_sessions_are_emitted_once_closed_and_corrected_when_late_rows_come(spark, scratch, trigger):
+@pytest.mark.parametrize("fold_after", [50, 2, 1])
+def test_sessions_are_emitted_once_closed_and_corrected_when_late_rows_come(spark, scratch, trigger, monkeypatch, fold_after):
+    monkeypatch.setattr(sessions, "FOLD_AFTER", fold_after)
     # Exactly 30 minutes stay together, also over midnight; one microsecond more would not.
     assert trigger(0, ("a", 0, "view", 1.0), ("a", 30, "purchase", 2.5), ("b", 10, "view", 1.0)) == []
     assert trigger(1, ("a", 60, None, 1.0), ("c", 75, "view", 1.0)) == [("b", 10, 10, 1, 0, 0)]
@@ -46,6 +49,19 @@ def test_sessions_are_emitted_once_closed_and_corrected_when_late_rows_come(spar
     assert seen(current_sessions(spark, scratch)) == want
 
 
+def test_a_snapshot_that_was_stopped_is_written_anew(spark, scratch, trigger):
+    for n in range(4):
+        trigger(n, ("a", 100 * n, "view", 1.0), ("b", 10 * n, "view", 1.0))
+    want = seen(current_sessions(spark, scratch))
+    # Files of a stopped run lie there, but the list doesn't name them.
+    spark.createDataFrame([], sessions._SCHEMA).write.parquet(f"{scratch}.snapshots/upto=3")
+    assert seen(current_sessions(spark, scratch)) == want
+    sessions.fold_triggers(spark, scratch, 3)
+    assert seen(current_sessions(spark, scratch)) == want
+    read = sessions._emitted(spark, scratch).inputFiles()
+    assert read and all(".snapshots/upto=3" in path for path in read)
+
+
 def test_a_little_more_than_the_gap_parts_sessions(spark, scratch, trigger):
     trigger(0, ("a", 0, "view", 1.0), ("a", 30 + 1 / 60_000_000 * 2, "view", 1.0))
     assert len(seen(current_sessions(spark, scratch))) == 2
