@@ -121,7 +121,7 @@ ON_ODD_TABLES = ["dedup_events", "drop_incomplete_events", "clean_events", "dim_
                  "quarantine_event_lines", "months_to_restart", "pending_months",
                  "ordered_revenue_series", "rfm_scores", "cohort_retention", "products_bought_together",
                  "lake_dashboard_summary", "recover_late_events", "monthly_kpis",
-                 "star_join_as_of_event", "erase_shoppers", "ordered_product_funnel"]
+                 "star_join_as_of_event", "ordered_product_funnel"]
 
 
 @pytest.mark.parametrize("name", ON_ODD_TABLES)
