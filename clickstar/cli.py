@@ -4,6 +4,9 @@
     python -m clickstar transform-load --lake L --warehouse W --year 2024 --month 1
     python -m clickstar load-month --tables T --lake L --warehouse W --log G --year 2024 --month 1
     python -m clickstar backfill --tables T --run-dir R
+    python -m clickstar extract-exports --exports E --lake L
+    python -m clickstar erase --lake L --user 512000041 [--user ...]
+    python -m clickstar compact --lake L
     python -m clickstar report fact_summary --tables T [--out DIR] [--year 2024 --month 1]
 
 ``extract`` and ``load-month`` take ``--exports E``, a folder of monthly CSV
@@ -18,7 +21,7 @@ import argparse
 import inspect
 import sys
 
-from clickstar.plans import jobs, monthly, reports
+from clickstar.plans import exports, jobs, lake_care, monthly, reports
 from clickstar.session import build_session
 from clickstar.sources.events import read_events_csv, read_export
 from clickstar.sources.warehouse import JdbcWarehouse, ParquetWarehouse
@@ -81,6 +84,14 @@ def parser() -> argparse.ArgumentParser:
     q = sub.add_parser("backfill", help="load every pending month in calendar order")
     q.add_argument("--tables", required=True)
     q.add_argument("--run-dir", required=True)
+    q = sub.add_parser("extract-exports", help="clean the exports of all regions into the lake; an account of every line")
+    q.add_argument("--exports", required=True, help="folder of exports such as north/2024-Jan.csv")
+    q.add_argument("--lake", required=True)
+    q = sub.add_parser("erase", help="erase every row of the named shoppers from the lake")
+    q.add_argument("--lake", required=True)
+    q.add_argument("--user", action="append", required=True)
+    q = sub.add_parser("compact", help="merge the small files of each day of the lake")
+    q.add_argument("--lake", required=True)
     q = sub.add_parser("report", help="run one report and show it or write it as Parquet")
     q.add_argument("name")
     q.add_argument("--tables", required=True)
@@ -102,6 +113,13 @@ def main(argv: list[str] | None = None) -> int:
                            _sink(args), args.log, args.year, args.month).show()
     elif args.command == "backfill":
         jobs.backfill(spark, args.tables, args.run_dir).show()
+    elif args.command == "extract-exports":
+        exports.extract_exports(spark, args.exports, args.lake).orderBy("file_name").show(1000, truncate=False)
+    elif args.command == "erase":
+        users = spark.createDataFrame([(u,) for u in args.user], "user_id string")
+        lake_care.erase_users(spark, args.lake, users).orderBy("year", "month", "day").show(1000)
+    elif args.command == "compact":
+        lake_care.compact_lake(spark, args.lake).where("files_after < files_before").orderBy("year", "month", "day").show(1000)
     else:
         run = getattr(reports, args.name, None) or getattr(jobs, args.name, None)
         if run is None or not callable(run):

@@ -43,3 +43,16 @@ def test_extract_from_a_csv_export(spark, sf0001, scratch):
     table, csv = map(spark.read.parquet, lakes)
     assert table.count() == csv.count() > 0
     assert table.exceptAll(csv).count() == 0
+
+
+def test_exports_are_loaded_and_a_shopper_is_erased(spark, scratch, capsys):
+    # One made-up export with two shoppers.
+    exports, lake = os.path.join(scratch, "exports"), os.path.join(scratch, "lake")
+    os.makedirs(os.path.join(exports, "north"))
+    with open(os.path.join(exports, "north", "2024-Jan.csv"), "w", encoding="utf-8") as file:
+        file.writelines(f"2024-01-0{d} 10:00:00 UTC,view,1,2,a.b,c,1.5,{u},s\n" for d, u in ((3, "x"), (4, "x"), (4, "y")))
+    assert cli.main(["extract-exports", "--exports", exports, "--lake", lake]) == 0
+    assert "north/2024-Jan.csv" in capsys.readouterr().out
+    assert cli.main(["erase", "--lake", lake, "--user", "x"]) == 0
+    assert cli.main(["compact", "--lake", lake]) == 0
+    assert [r.user_id for r in spark.read.parquet(lake).collect()] == ["y"]
