@@ -1036,3 +1036,19 @@ FROM lake l LEFT JOIN versions v ON v.product_id = l.product_id AND v.category_i
   AND (valid_to IS NULL OR valid_to > CAST(event_time AT TIME ZONE 'UTC' AS DATE))
 WHERE (year(event_time AT TIME ZONE 'UTC'), month(event_time AT TIME ZONE 'UTC')) IN (SELECT (year, month) FROM months)
 """
+
+# One warehouse of all months: rows of every table, and the revenue of the two facts.
+WAREHOUSE_HISTORY_LOAD = CLEAN_ALL_MONTHS + """, trained AS (
+  SELECT DISTINCT make_date(fy, fm, 1) + INTERVAL 1 MONTH AS next_month FROM clean
+), revenue AS (SELECT CAST(coalesce(sum(cents) FILTER (event_type = 'purchase'), 0) AS DOUBLE) / 100 AS revenue FROM clean)
+SELECT 'dim_date' AS table_name, count(DISTINCT d) AS row_count, CAST(NULL AS DOUBLE) AS revenue FROM clean
+UNION ALL SELECT 'dim_time', count(DISTINCT h), NULL FROM clean
+UNION ALL SELECT 'dim_event_type', 3, NULL
+UNION ALL SELECT 'dim_category', count(*), NULL FROM (
+  SELECT DISTINCT category_id, string_split(category_code, '.')[1], string_split(category_code, '.')[2],
+         string_split(category_code, '.')[3], string_split(category_code, '.')[4] FROM clean)
+UNION ALL SELECT 'dim_product', count(*), NULL FROM (SELECT DISTINCT product_id, category_id FROM clean)
+UNION ALL SELECT 'fact_events', (SELECT count(*) FROM clean), revenue FROM revenue
+UNION ALL SELECT 'fact_summary', (SELECT count(*) FROM (SELECT DISTINCT fy, fm, product_id FROM clean)), revenue FROM revenue
+UNION ALL SELECT 'predicted_revenue', CAST(coalesce(sum(day(last_day(next_month))), 0) AS BIGINT), NULL FROM trained
+"""
