@@ -1052,3 +1052,15 @@ UNION ALL SELECT 'fact_events', (SELECT count(*) FROM clean), revenue FROM reven
 UNION ALL SELECT 'fact_summary', (SELECT count(*) FROM (SELECT DISTINCT fy, fm, product_id FROM clean)), revenue FROM revenue
 UNION ALL SELECT 'predicted_revenue', CAST(coalesce(sum(day(last_day(next_month))), 0) AS BIGINT), NULL FROM trained
 """
+
+# Carts with neither a purchase nor a later cart of the same product within an hour.
+STREAM_ABANDONED_CARTS = CLEAN_ALL_MONTHS + """, carts AS (
+  SELECT user_id, product_id, event_time AS carted_at, min(price) AS price
+  FROM clean WHERE event_type = 'cart' GROUP BY ALL
+)
+SELECT * FROM carts c WHERE NOT EXISTS (
+  SELECT 1 FROM clean e
+  WHERE e.user_id = c.user_id AND e.product_id = c.product_id
+    AND e.event_time >= c.carted_at AND e.event_time <= c.carted_at + INTERVAL 60 MINUTE
+    AND (e.event_type = 'purchase' OR (e.event_type = 'cart' AND e.event_time > c.carted_at)))
+"""

@@ -37,6 +37,7 @@ from clickstar.operators.facts import is_type
 from clickstar.schemas import CATEGORY_LEVELS, CLEAN_COLUMNS, EVENT_COLUMNS
 from clickstar.session import new_run_dir, read_parquet_if_exists
 from clickstar.sources.events import table_path
+from clickstar.streaming.carts import all_left_carts, update_left_carts
 from clickstar.streaming.sessions import current_sessions, update_sessions
 
 #: Identity of a clean row in the stream lake.
@@ -262,3 +263,17 @@ def stream_user_sessions(spark, tables_dir, run_dir=None):
     return current_sessions(spark, table).select(
         "user_id", "session_start", "session_end", "events", "purchases",
         cents_to_money("revenue_cents").alias("revenue"))
+
+
+def run_left_carts(spark: SparkSession, lake: str, table: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Keep the table of carts left without a purchase current with the stream lake's new rows."""
+    writer = lake_stream(spark, lake).writeStream.foreachBatch(lambda df, n: update_left_carts(df, n, lake, table))
+    _run(writer, checkpoint, trigger)
+
+
+def stream_abandoned_carts(spark, tables_dir, run_dir=None):
+    """Products left in a cart for an hour without being bought, over the clean event stream."""
+    run_dir = run_dir or new_run_dir(spark, "stream_carts")
+    lake, table = _stage_lake(spark, tables_dir, run_dir), os.path.join(run_dir, "left_carts")
+    run_left_carts(spark, lake, table, os.path.join(run_dir, "checkpoints", "carts"))
+    return all_left_carts(spark, lake, table)
