@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from clickstar.llm.components import connected_components
@@ -55,23 +57,35 @@ def test_close_documents_without_an_identifier(documents):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 9), (0, 9), (9, 9), (9, 9)]
 
 
-@pytest.mark.parametrize("batch_rows", [7, 10_000])
-def test_a_dense_group_is_joined_by_few_links(spark, batch_rows):
+@pytest.mark.parametrize("batch_rows, crowded", [(7, 50_000), (10_000, 50_000), (7, 20), (50, 100), (10_000, 1)])
+@pytest.mark.parametrize("max_bits", [3, 4])
+def test_a_dense_group_is_joined_by_few_links(spark, batch_rows, crowded, max_bits):
     rng = random.Random(4)
     bits = {sum(1 << b for b in rng.sample(range(64), rng.randrange(6))) for _ in range(600)}
     signed = [b - (1 << 64) if b >> 63 else b for b in sorted(bits)]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     try:
         links = [tuple(r) for r in close_pairs(spark.createDataFrame(
-            list(enumerate(signed)), "node long, fingerprint long"), 3).collect()]
+            list(enumerate(signed)), "node long, fingerprint long"), max_bits, crowded).collect()]
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    close = lambda a, b: ((signed[a] ^ signed[b]) & (1 << 64) - 1).bit_count() <= 3
+    close = lambda a, b: ((signed[a] ^ signed[b]) & (1 << 64) - 1).bit_count() <= max_bits
     assert all(close(a, b) for a, b in links)
     pairs = {frozenset(p) for p in links}
     assert reach(range(len(signed)), lambda a, b: frozenset((a, b)) in pairs) == reach(range(len(signed)), close)
 
 
+def test_many_fingerprints_under_one_key(spark):
+    """Made-up fingerprints that agree in their low 28 bits: pairs one bit apart, and nothing else close."""
+    rng = np.random.default_rng(6)
+    high = np.unique(rng.integers(0, 1 << 34, 60_000)) << 29
+    bits = np.concatenate([high, high | 1 << 28])
+    frame = spark.createDataFrame(pd.DataFrame({"node": bits, "fingerprint": bits}))
+    links = {(min(r), max(r)) for r in close_pairs(frame, 1).collect()}
+    assert {(int(h), int(h | 1 << 28)) for h in high} <= links
+    assert all((a ^ b).bit_count() <= 1 for a, b in links)
+
+
 def test_components_of_paths_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(5, 5), (2, 3), (3, 2)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
