@@ -9,6 +9,7 @@ back from storage.
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.calendar import utc_date
 from clickstar.functions.money import to_cents
-from clickstar.operators import dimensions, forecast, history, lines, metrics
+from clickstar.operators import buyers, dimensions, forecast, history, lines, metrics
 from clickstar.plans import monthly, schedule
 from clickstar.plans.late_events import recover_late_events
 from clickstar.plans.reports import REPORT_MONTH, REPORT_YEAR, month_clean, month_fact, span_clean
@@ -26,6 +27,8 @@ from clickstar.sources.events import read_export, read_shop_events, read_table
 from clickstar.sources.lake import read_event_lake, read_event_month, write_event_lake
 from clickstar.sources.warehouse import ParquetWarehouse
 
+log = logging.getLogger(__name__)
+
 
 def _export_months(spark: SparkSession, tables_dir: str, start=(2023, 10)) -> list[tuple[int, int]]:
     """Export months named in the event table from ``start`` on, in calendar order."""
@@ -222,3 +225,14 @@ def forecast_category_revenue(spark, tables_dir):
     daily = _daily_revenue_cents(spark, tables_dir, "category_level_1")
     return forecast.predict_next_month(forecast.fit_months(daily, "category_level_1")).select(
         "category_level_1", "forecast_date", "predicted_revenue")
+
+
+def predict_next_month_buyers(spark, tables_dir, year=2024, month=3):
+    """Every shopper known before the month, with the probability to buy in it and whether they did.
+
+    How good the probabilities were goes to the log.
+    """
+    months = materialize(spark, buyers.shopper_months(span_clean(spark, tables_dir)), "shopper-months")
+    predicted = materialize(spark, buyers.predict_buyers(months, year, month), "buyers")
+    log.info("buyers of %d-%02d: %s", year, month, buyers.prediction_quality(predicted).first())
+    return predicted
