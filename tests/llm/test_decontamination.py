@@ -52,3 +52,12 @@ def test_no_rows(spark, documents):
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id int, text string")
     assert find_benchmark_passages(documents([]), benchmark).count() == 0
     assert find_benchmark_passages(documents([(1, "a b c")]), benchmark.limit(0)).count() == 0
+
+
+def test_more_groups_of_items_than_bits(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(8))) for i in range(180)]
+    rows = [(i, f"before it {text} behind it {text}") for i, text in items] + [(999, "nothing of that kind stands in here")]
+    got = find_benchmark_passages(documents(rows), spark.createDataFrame(items, "item_id int, text string")).collect()
+    # Of two equally good places the first is given.
+    assert sorted(map(tuple, got)) == [(i, i, 2, 8, 1.0) for i in range(180)]
