@@ -56,6 +56,16 @@ def test_only_days_with_erased_shoppers_are_written(spark, lake):
     assert sum(before[d] != after[d] for d in before) == 2
 
 
+def test_erasing_moves_no_rows_between_files(spark, lake):
+    """Each file that held a shopper's day is replaced by one at most: the rows are not dealt anew."""
+    before = {day: len(files) for day, files in files_by_day(lake).items()}
+    assert max(before.values()) > 1
+    everyone = spark.read.parquet(lake).groupBy("month", "day").agg(F.min("user_id").alias("user_id"))
+    lake_care.erase_users(spark, lake, lake_care.materialize(spark, everyone, "test-users"))
+    after = {day: len(files) for day, files in files_by_day(lake).items()}
+    assert all(after[day] <= before[day] for day in after) and max(after.values()) > 1
+
+
 def test_a_day_left_empty_holds_no_rows(spark, lake):
     table = spark.read.parquet(lake)
     day = table.where("month = 1 and day = 5").select("user_id").distinct()
