@@ -50,3 +50,13 @@ def test_rows_held_already_are_left_out(spark):
     held = raw.where("day(event_time) < 3").distinct()
     assert rows(clean.leave_out_held(raw, held)) == rows(raw.where("day(event_time) = 3"))
     assert rows(clean.leave_out_held(raw, held.limit(0))) == rows(raw)
+
+
+def test_rows_are_shuffled_before_they_are_compared(spark):
+    zeros = [events(spark).withColumn("price", F.lit(price)) for price in (-0.0, 0.0)]
+    raw = events(spark).union(zeros[0]).union(zeros[1])
+    distinct = clean.dedup_events(raw)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning"):]  # what is printed below runs before
+    assert rows(distinct) == rows(raw.select(*EVENT_COLUMNS).distinct())
