@@ -24,6 +24,14 @@ def test_streams_read_a_table_folder_in_several_triggers(spark, sf0001, scratch,
     assert oracle.diff(stream(spark, scratch), sql, sf0001) is None
 
 
+def test_many_small_exports_are_taken_together(spark, sf0001, scratch):
+    spark.read.parquet(os.path.join(sf0001, "shop_events.parquet")).limit(700).repartition(70).write.parquet(
+        os.path.join(scratch, "shop_events.parquet"))
+    sj.stream_dedup_events(spark, scratch, run_dir=os.path.join(scratch, "run"))
+    triggers = os.listdir(os.path.join(scratch, "run", "checkpoints", "dedup", "commits"))
+    assert [t for t in triggers if t.isdigit()] == ["0"]
+
+
 @pytest.mark.parametrize("closed", [True, False])
 def test_a_very_long_quoted_field(spark, closed):
     # Made-up line with a brand of 100,000 characters.

@@ -60,3 +60,10 @@ def test_rows_are_shuffled_before_they_are_compared(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning"):]  # what is printed below runs before
     assert rows(distinct) == rows(raw.select(*EVENT_COLUMNS).distinct())
+
+
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_AT_ONCE", 10)
+    days = [(datetime(2024, 1, 1 + i % 28, 1 + i // 28, tzinfo=timezone.utc), "view", "p", "c", "a.b", "b", 1.0, "u", "s") for i in range(252)]
+    raw = spark.createDataFrame(days, RAW_EVENT_SCHEMA)  # no day has more rows than a task takes
+    assert clean.distinct_by_day(raw).rdd.getNumPartitions() >= 25
