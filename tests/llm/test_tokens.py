@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import tiktoken
@@ -39,6 +40,15 @@ def test_encoding_equals_the_rank_encoder_and_decodes_back(spark, documents, ran
         assert r.n == len(r.ids) // 4 and r.decoded == r.text.encode()
 
 
+def test_encoding_and_checking_take_one_worker(spark, documents, ranks):
+    encode, checked = tokens.token_encoder(spark, tokens.tokenizer_json(ranks)), tokens.checked_encoder(spark, ranks)
+    docs = documents(enumerate(texts()))
+    got = docs.select("text", encode("text").alias("ids"), checked("text").alias("checked")).collect()
+    assert all(r.checked.ids == r.ids and r.checked.intact == (None if r.text is None else True) for r in got)
+    tokenized = corpus_pipeline.tokenized(spark, docs.selectExpr("doc_id", "text", "'en' AS lang", "'s' AS source"), "")
+    assert tokenized._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_a_character_cut_apart_is_left_out(spark, ranks):
     decode = tokens.token_decoder(spark, ranks)
     ids = np.array([ranks[bytes([b])] for b in "é日x🙂".encode()], "<u4").tobytes()
