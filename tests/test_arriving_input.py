@@ -9,6 +9,9 @@ import oracle
 import pytest
 from clickstar.operators.lines import parse_lines
 from clickstar.plans import jobs, report_sql
+from clickstar.schemas import EVENT_COLUMNS
+from clickstar.session import reading_in_pieces
+from clickstar.sources import events
 from clickstar.sources.events import EXPORT_HEADER, read_events_csv
 from clickstar.streaming import jobs as sj
 
@@ -32,6 +35,27 @@ def test_many_small_exports_are_taken_together(spark, sf0001, scratch):
     assert [t for t in triggers if t.isdigit()] == ["0"]
 
 
+@pytest.mark.parametrize("stream", [
+    sj.stream_clean_to_lake, sj.stream_abandoned_carts])
+def test_a_task_holds_few_exports_of_a_backlog(spark, scratch, monkeypatch, stream):
+    row = (dt.datetime(2024, 1, 5, 10, tzinfo=dt.timezone.utc), "cart", "p", "c", "x.y", "b", 1.5)
+    rows = spark.createDataFrame([(*row, f"u{i}", "s", "2024-Jan.csv") for i in range(24)], [*EVENT_COLUMNS, "source_file"])
+    rows.repartition(24).write.parquet(os.path.join(scratch, "shop_events.parquet"))
+    tasks, append = [], sj.append_new_clean_rows
+    monkeypatch.setattr(sj, "append_new_clean_rows", lambda batch, lake: (tasks.append(batch.rdd.getNumPartitions()), append(batch, lake)))
+    monkeypatch.setattr(events, "EXPORT_BYTES_PER_TASK", 1 << 20)  # less than Spark adds for opening a file
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert stream(spark, scratch).count() in (1, 24)
+    files = len([f for f in os.listdir(os.path.join(scratch, "shop_events.parquet")) if f.endswith(".parquet")])
+    assert tasks == [files] and spark.conf.get("spark.sql.files.maxPartitionBytes") == limit
+
+
+def test_a_smaller_limit_of_the_session_stays(spark):
+    own = reading_in_pieces(reading_in_pieces(spark, 1000), 5000)
+    assert int(own.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b")) == 1000
+    assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+
+
 @pytest.mark.parametrize("closed", [True, False])
 def test_a_very_long_quoted_field(spark, closed):
     # Made-up line with a brand of 100,000 characters.
