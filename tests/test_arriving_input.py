@@ -36,7 +36,7 @@ def test_many_small_exports_are_taken_together(spark, sf0001, scratch):
 
 
 @pytest.mark.parametrize("stream", [
-    sj.stream_clean_to_lake, sj.stream_product_funnel, sj.stream_user_sessions, sj.stream_abandoned_carts])
+    sj.stream_clean_to_lake, sj.stream_product_funnel, sj.stream_hourly_revenue, sj.stream_user_sessions, sj.stream_abandoned_carts])
 def test_a_task_holds_few_exports_of_a_backlog(spark, scratch, monkeypatch, stream):
     row = (dt.datetime(2024, 1, 5, 10, tzinfo=dt.timezone.utc), "cart", "p", "c", "x.y", "b", 1.5)
     rows = spark.createDataFrame([(*row, f"u{i}", "s", "2024-Jan.csv") for i in range(24)], [*EVENT_COLUMNS, "source_file"])
